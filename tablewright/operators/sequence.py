@@ -79,22 +79,34 @@ def max_before_in_key(
 ) -> DataFrame:
     """Add ``name``: the largest ``value`` over earlier rows of the same ``key`` by ``order``.
 
-    NULL for a key's first row. ``value`` may be a struct (compared field by field).
-    Equivalent to ``max(value) OVER (PARTITION BY key ORDER BY order ROWS BETWEEN
-    UNBOUNDED PRECEDING AND 1 PRECEDING)``. ``distinct_on`` is as in
+    NULL when no earlier row has a value. ``value`` may be a struct (compared field
+    by field). Equivalent to ``max(value) OVER (PARTITION BY key ORDER BY order ROWS
+    BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)``. ``distinct_on`` is as in
     :func:`previous_in_key`.
     """
+    return _before_in_key(df, key, order, value, bucket, name, distinct_on, F.max, F.greatest)
+
+
+def sum_before_in_key(
+    df: DataFrame, key: str, order: Sequence[str], value: Column, bucket: Column, name: str = "sum_before"
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over earlier rows of the same ``key`` by ``order`` (0 if none)."""
+    out = _before_in_key(df, key, order, value, bucket, name, None, F.sum, lambda a, b: a + b)
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+
+
+def _before_in_key(df, key, order, value, bucket, name, distinct_on, agg, combine) -> DataFrame:
     b = df.withColumn(BUCKET, bucket).repartition(key, BUCKET)
     if distinct_on is not None:
         b = b.dropDuplicates([key, BUCKET, distinct_on])
     b = b.withColumn("__v", value)
     w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = b.withColumn("__max_in", F.max("__v").over(w))
-    per_bucket = b.groupBy(key, BUCKET).agg(F.max("__v").alias("__bmax"))
+    inner = b.withColumn("__in", agg("__v").over(w))
+    per_bucket = b.groupBy(key, BUCKET).agg(agg("__v").alias("__b"))
     wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, BUCKET, F.max("__bmax").over(wb).alias("__carry"))
+    carried = per_bucket.select(key, BUCKET, agg("__b").over(wb).alias("__carry"))
     j = inner.join(carried, on=[key, BUCKET], how="inner")
-    best = F.when(F.col("__carry").isNull(), F.col("__max_in")).when(
-        F.col("__max_in").isNull(), F.col("__carry")
-    ).otherwise(F.greatest("__carry", "__max_in"))
-    return j.withColumn(name, best).drop("__v", "__max_in", "__carry", BUCKET)
+    both = F.when(F.col("__carry").isNull(), F.col("__in")).when(F.col("__in").isNull(), F.col("__carry"))
+    return j.withColumn(name, both.otherwise(combine(F.col("__carry"), F.col("__in")))).drop(
+        "__v", "__in", "__carry", BUCKET
+    )
