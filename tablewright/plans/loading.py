@@ -7,6 +7,8 @@ table and rejected records (with file, line number and reason) to a quarantine.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,20 +41,22 @@ def restaurant_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "restaurants")
 
 
-def reject_report(lines: DataFrame) -> DataFrame:
-    """Rejected records and distinct files per (dataset, reason) over all known datasets."""
-    checked = None
-    for name, schema in DATASETS.items():
-        part = csv.checked_records(lines, name, schema).select(F.lit(name).alias("dataset"), "file", "reason")
-        checked = part if checked is None else checked.unionByName(part)
-    rejected = checked.where(F.col("reason").isNotNull())
+def reject_report(lines: DataFrame, root: str) -> DataFrame:
+    """Rejected records and distinct files per (dataset, reason) over all known datasets.
+
+    The checked records are written once under ``root`` before counting: a filter on
+    the reason would otherwise be pushed into the parse and repeat it per check.
+    """
+    staged = os.path.join(root, "checked")
+    csv.checked_all(lines, DATASETS).select("dataset", "file", "line_no", "reason").write.parquet(staged)
+    rejected = lines.sparkSession.read.parquet(staged).where(F.col("reason").isNotNull())
     per_file = rejected.groupBy("dataset", "reason", "file").agg(F.count(F.lit(1)).alias("__n"))
     return per_file.groupBy("dataset", "reason").agg(F.sum("__n").alias("rejects"), F.count(F.lit(1)).alias("files"))
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many CSV records each loader rejects, by target table and reason."""
-    return reject_report(csv_lines(spark, data_dir))
+    return reject_report(csv_lines(spark, data_dir), run_dir(spark, "csv_reject_report"))
 
 
 def csv_header_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tablewright.functions.numeric import percent, round_ratio
 from tablewright.operators.grouping import conditional_share
 from tablewright.operators.ranking import best_per_group, dense_rank_within, top_k
 from tablewright.operators.trends import growth_streak, latest_period, period_means, sustained_growth
+from tablewright.session import run_dir
 from tablewright.sources.tables import SALARIES, salaries
 
 PAY = "salary_in_usd"
@@ -483,3 +484,40 @@ TOP_PAYING_TITLES_SQL = """
 SELECT job_title, avg(salary_in_usd) AS avg_salary, count(*)::BIGINT AS rows FROM salaries
 GROUP BY job_title ORDER BY avg_salary DESC, job_title LIMIT 10
 """
+
+
+# The salary questions answered together by the report bundle: output folder -> query.
+REPORT_QUESTIONS = {
+    "remote_manager_locations": remote_manager_locations,
+    "top_entry_level_locations": top_entry_level_locations,
+    "high_pay_remote_share": high_pay_remote_share,
+    "entry_pay_vs_title_mean": entry_pay_vs_title_mean,
+    "best_location_per_title": best_location_per_title,
+    "sustained_growth": sustained_growth_by_location,
+    "sustained_growth_as_of": sustained_growth_as_of,
+    "remote_mix_shift": remote_mix_shift,
+    "salary_yoy": salary_yoy,
+}
+
+
+def write_salary_reports(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Answer every salary question and write each answer to its own folder under ``root``.
+
+    Each answer is its own Spark job with its own pruned, filtered scan of the
+    table, so no question pays for columns or rows it does not use. Returns one row
+    per question: its name, output folder and row count, read back from the output.
+    """
+    summary = None
+    for name, query in REPORT_QUESTIONS.items():
+        path = f"{root}/{name}"
+        query(spark, data_dir).write.mode("errorifexists").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("question"), F.lit(path).alias("path"), "rows"
+        )
+        summary = part if summary is None else summary.unionByName(part)
+    return summary
+
+
+def salary_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all salary questions in one job, one output folder each; returns the summary."""
+    return write_salary_reports(spark, data_dir, run_dir(spark, "salary_report_bundle"))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.sequence import max_before_in_key, sum_before_in_key
+from tablewright.session import checkpoint_root
 
 NULL_TOKEN = "\\N"
 MAX_TEXT = 255
@@ -87,39 +88,69 @@ def records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> tuple
     Returns ``(records, unterminated)``: ``records`` has ``file, line_no, record``
     (``line_no`` of the record's first line, lines joined by line feeds);
     ``unterminated`` has ``file, line_no`` of records whose quote never closes.
+
+    Only lines that change the quote state (unbalanced quotes: rare) go through the
+    state scans. Every other line takes the state left by the last such line before
+    it, found with one bucketed scan over all lines and a join with the small set.
     """
     bucket = F.floor(F.col("line_no") / lines_per_bucket)
     end_out, end_in = _opens(F.col("line")), _opens(F.concat(F.lit('"'), F.col("line")))
     # A line maps the state it starts in to the state it ends in: keep (out->out, in->in),
     # flip (out->in, in->out) or force one state (both starts end alike).
-    typed = lines.withColumns({"__eo": end_out, "__ei": end_in}).withColumns(
+    typed = lines.withColumns({"__eo": end_out, "__ei": end_in})
+    keeps = ~F.col("__eo") & F.col("__ei")
+    marks = typed.where(~keeps).withColumns(
         {"__flip": (F.col("__eo") & ~F.col("__ei")).cast("int"), "__forces": F.col("__eo") == F.col("__ei")}
     )
-    a = sum_before_in_key(typed, "file", ["line_no"], F.col("__flip"), bucket, "__flips_before")
+    a = sum_before_in_key(marks, "file", ["line_no"], F.col("__flip"), bucket, "__flips_before")
     forced = F.when(F.col("__forces"), F.struct(F.col("line_no"), F.col("__eo"), F.col("__flips_before")))
     b = max_before_in_key(a, "file", ["line_no"], forced, bucket, "__last_force")
     since = F.col("__flips_before") - F.coalesce(F.col("__last_force.__flips_before"), F.lit(0))
     base_state = F.coalesce(F.col("__last_force.__eo"), F.lit(False))
-    start_in = base_state != ((since % 2) == 1)
-    c = b.withColumn("__start_in", start_in)
+    c = b.withColumn("__start_in", base_state != ((since % 2) == 1))
     c = c.withColumn("__end_in", F.when(F.col("__start_in"), F.col("__ei")).otherwise(F.col("__eo")))
-    c = c.withColumn("__starts", ~F.col("__start_in"))
-    starts = F.when(F.col("__starts"), F.col("line_no"))
+    starts = F.when(~F.col("__start_in"), F.col("line_no"))
     d = max_before_in_key(c, "file", ["line_no"], starts, bucket, "__prev_start")
-    d = d.withColumn("__rec", F.when(F.col("__starts"), F.col("line_no")).otherwise(F.col("__prev_start")))
+    marked = d.select(
+        "file",
+        F.col("line_no").alias("__mark"),
+        F.col("__end_in").alias("__mark_end_in"),
+        F.when(~F.col("__start_in"), F.col("line_no")).otherwise(F.col("__prev_start")).alias("__mark_rec"),
+    )
+    # The state-changing lines are few; materialise them once (reliable checkpoint in
+    # the shared checkpoint folder) so the plans below reference a scan, not three
+    # nested scans.
+    checkpoint_root(lines.sparkSession)
+    marked = marked.checkpoint(eager=True)
+    # every line: the last state-changing line at or before it decides its state and record
+    at_or_before = F.when(~keeps, F.col("line_no"))
+    e = max_before_in_key(typed, "file", ["line_no"], at_or_before, bucket, "__before")
+    e = e.withColumn("__mark", F.when(~keeps, F.col("line_no")).otherwise(F.col("__before")))
+    e = e.join(marked, on=["file", "__mark"], how="left")
+    own = ~keeps
+    start_in = F.when(own, F.lit(None)).otherwise(F.coalesce(F.col("__mark_end_in"), F.lit(False)))
+    e = e.withColumn("__start_in_keep", start_in)
+    rec = (
+        F.when(own & (F.col("__mark_rec") == F.col("line_no")), F.col("line_no"))
+        .when(own, F.col("__mark_rec"))
+        .when(F.col("__start_in_keep"), F.col("__mark_rec"))
+        .otherwise(F.col("line_no"))
+    )
+    starts_here = F.col("__rec") == F.col("line_no")
+    end_state = F.when(own, F.col("__mark_end_in")).otherwise(F.col("__start_in_keep"))
+    d = e.withColumn("__rec", rec).withColumn("__starts", starts_here).withColumn("__end_in", end_state)
     d = d.select("file", "line_no", "line", "__rec", "__starts", "__end_in")
-    # a file ending inside quotes leaves its last record unterminated
-    tail = d.groupBy("file").agg(
-        F.max_by("__end_in", "line_no").alias("__tail_open"), F.max("__rec").alias("__tail_rec")
+    # a file ending inside quotes leaves its last record unterminated; only marked lines decide it
+    tail = marked.groupBy("file").agg(
+        F.max_by("__mark_end_in", "__mark").alias("__tail_open"), F.max_by("__mark_rec", "__mark").alias("__tail_rec")
     )
-    d = d.join(tail, on="file", how="inner")
-    open_rec = F.col("__tail_open") & (F.col("__rec") == F.col("__tail_rec"))
-    unterminated = d.where(open_rec & F.col("__starts")).select("file", F.col("line_no"))
+    d = d.join(tail.where(F.col("__tail_open")), on="file", how="left")
+    open_rec = F.coalesce(F.col("__rec") == F.col("__tail_rec"), F.lit(False))
+    unterminated = d.where(open_rec & F.col("__starts")).select("file", "line_no")
     d = d.where(~open_rec)
-    single = d.where(F.col("__starts") & ~F.col("__end_in"))
-    # lines of multi-line records: a start that ends inside quotes, and every continuation
-    multi = d.where(~(F.col("__starts") & ~F.col("__end_in")))
-    grouped = multi.groupBy("file", "__rec").agg(
+    one_line = F.col("__starts") & ~F.col("__end_in")
+    single = d.where(one_line)
+    grouped = d.where(~one_line).groupBy("file", "__rec").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]), "\n"
         ).alias("record")
@@ -186,6 +217,32 @@ def checked_records(lines: DataFrame, dataset: str, schema: T.StructType) -> Dat
     """Every record of ``dataset``'s files with its values and reject reason (NULL when valid)."""
     mine = lines.where(F.col("file").startswith(dataset + "/"))
     recs, unterminated = records(clean_lines(mine))
+    return _checked(recs, unterminated, schema)
+
+
+def checked_all(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
+    """Records of every dataset from one parse, each checked against its own schema.
+
+    The reason is one projection choosing the dataset's checks, so the parse is
+    planned once rather than once per dataset.
+    """
+    recs, unterminated = records(clean_lines(lines))
+    ds = dataset_of(F.col("file"))
+    well_formed = F.col("record").rlike(_RECORD)
+    checked = recs.withColumn("dataset", ds).withColumn("values", F.when(well_formed, _values(F.col("record"))))
+    reason = None
+    for name, schema in schemas.items():
+        branch = F.when(~well_formed, F.lit("malformed")).otherwise(_reason(F.col("values"), schema))
+        reason = F.when(F.col("dataset") == name, branch) if reason is None else reason.when(F.col("dataset") == name, branch)
+    checked = checked.withColumn("reason", reason).where(F.col("dataset").isin(list(schemas)))
+    broken = unterminated.select(
+        "file", "line_no", F.lit(None).cast("string").alias("record"),
+        F.lit(None).cast("array<string>").alias("values"), ds.alias("dataset"), F.lit("malformed").alias("reason"),
+    ).where(F.col("dataset").isin(list(schemas)))
+    return checked.unionByName(broken)
+
+
+def _checked(recs: DataFrame, unterminated: DataFrame, schema: T.StructType) -> DataFrame:
     checked = check_records(recs, schema)
     broken = unterminated.select(
         "file", "line_no", F.lit(None).cast("string").alias("record"),

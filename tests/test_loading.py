@@ -168,7 +168,7 @@ def _compare(spark, lines_df, root):
         got_reasons = {(r.file, r.line_no): r.reason for r in result.quarantine.collect()}
         assert got_reasons == want_reasons, name
         assert got_valid == want_valid, name
-    report = {(r.dataset, r.reason): (r.rejects, r.files) for r in L.reject_report(lines_df).collect()}
+    report = {(r.dataset, r.reason): (r.rejects, r.files) for r in L.reject_report(lines_df, str(root / 'report')).collect()}
     expected = Counter()
     files = defaultdict(set)
     for name, schema in L.DATASETS.items():
