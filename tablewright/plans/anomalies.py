@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.plans.feed_streams import FeedPipeline, run_dedupe
 from tablewright.session import run_dir, table_path
 from tablewright.sources.tables import apps, price_updates
 from tablewright.streaming import feed as S
@@ -95,9 +96,9 @@ def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_anomaly_scoring(
-    spark: SparkSession, source: str, model: DataFrame, target: str, checkpoint: str, trigger: S.Trigger = S.Trigger()
+    spark: SparkSession, deduped: str, model: DataFrame, target: str, checkpoint: str, trigger: S.Trigger = S.Trigger()
 ) -> StreamingQuery:
-    """Score updates as they arrive against a learnt model; each micro-batch goes to ``batch_id=N``.
+    """Score updates of the de-duplicated feed table as they arrive; each micro-batch goes to ``batch_id=N``.
 
     Burst counts see the updates of the micro-batch being scored.
     """
@@ -105,19 +106,19 @@ def start_anomaly_scoring(
     def write(batch: DataFrame, batch_id: int) -> None:
         score_updates(batch, model).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
 
-    stream = S.feed_stream(spark, source)
+    stream = spark.readStream.schema(S.FEED_SCHEMA).parquet(deduped)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
-def anomaly_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed scored as a stream against a model learnt from the feed so far."""
-    root = run_dir(spark, "anomaly_scores_stream")
-    model_path = os.path.join(root, "model")
+def price_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed, de-duplicated by its stream, scored as it arrives against a learnt per-app model."""
+    pipe = FeedPipeline(run_dir(spark, "price_anomaly_stream"))
+    model_path = pipe.path("model")
     learn_price_model(apps(spark, data_dir), price_updates(spark, data_dir)).write.parquet(model_path)
-    target = os.path.join(root, "scores")
+    run_dedupe(spark, table_path(data_dir, "price_updates"), pipe)
+    target = pipe.path("scores")
     start_anomaly_scoring(
-        spark, table_path(data_dir, "price_updates"), spark.read.parquet(model_path), target,
-        os.path.join(root, "checkpoint"),
+        spark, pipe.deduped, spark.read.parquet(model_path), target, pipe.checkpoint("scores")
     ).awaitTermination()
     return spark.read.parquet(target).drop("batch_id")

@@ -58,3 +58,12 @@ def test_injected_anomalies_are_flagged(spark):
     normal = scores.where(~F.col("seq").isin(list(injected)))
     false_alarms = normal.where("suspicious").count()
     assert false_alarms <= 0.02 * normal.count()
+
+
+def test_stream_scores_equal_batch_scores(spark, sf0001):
+    batch = M.price_anomaly_model(spark, sf0001)
+    stream = M.price_anomaly_stream(spark, sf0001)
+    cols = ["seq", "App", "robust_z", "suspicious"]
+    assert sorted(map(tuple, stream.select(cols).collect()), key=repr) == sorted(
+        map(tuple, batch.select(cols).collect()), key=repr
+    )
