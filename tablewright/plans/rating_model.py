@@ -99,7 +99,7 @@ def predict_ratings(df: DataFrame, seed: int = 7) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="features"),
-            GBTRegressor(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed),
+            GBTRegressor(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed),
         ]
     )
     model = pipeline.fit(_encode(fit, fit, prior))

@@ -10,9 +10,11 @@ The jobs form a small pipeline of checkpointed queries connected by tables:
 * De-duplication keeps every seen ``seq`` in the checkpointed state store and
   writes through the file sink, whose commit log makes the table exactly-once.
   Downstream queries read that table as a stream, so they see each update once.
-* Per-app state (``applyInPandasWithState``) is keyed by app; a micro-batch's
-  rows for one app are gathered and ordered inside the state function, which is
-  vectorised with NumPy rather than looping per row.
+* The change log applies each micro-batch with the skew-safe batch operators on
+  top of a per-app state table (one row per app, kept as versions in the
+  checkpoint folder), so a hot app is spread over many tasks.
+* Update bursts merge each micro-batch into a session table (versions in the
+  target folder) with the same skew-safe scans.
 * Sinks written from ``foreachBatch`` put each micro-batch in its own
   ``batch_id=N`` folder, overwritten if the batch is re-run after a failure, so a
   restart neither loses nor repeats rows. Keyed targets are written as whole
@@ -24,19 +26,17 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import decimal
+import datetime as dt
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tablewright.operators.sequence import hour_bucket, max_before_in_key, previous_in_key, sum_before_in_key
 from tablewright.session import child_dirs, exists, is_file
 from tablewright.sources.tables import PRICE_UPDATES
 
@@ -93,100 +93,106 @@ def start_dedupe(
 
 # ---------------------------------------------------------------- change capture with per-app state
 
-AUDIT_OUT = T.StructType(
-    [
-        T.StructField("App", T.StringType()),
-        T.StructField("NewPrice", T.DecimalType(4, 2)),
-        T.StructField("UpdatedTime", T.TimestampNTZType()),
-        T.StructField("ArrivedTime", T.TimestampNTZType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("prev_price", T.DecimalType(4, 2)),
-        T.StructField("is_first", T.BooleanType()),
-        T.StructField("late", T.BooleanType()),
-    ]
-)
 AUDIT_STATE = T.StructType(
     [
-        T.StructField("last_time_us", T.LongType()),
+        T.StructField("App", T.StringType()),
+        T.StructField("last_time", T.TimestampNTZType()),
         T.StructField("last_seq", T.LongType()),
-        T.StructField("last_price_cents", T.LongType()),
+        T.StructField("last_price", T.DecimalType(4, 2)),
     ]
 )
+# Arrival time given to the stored state so that it precedes every update of a batch.
+STATE_ARRIVAL = dt.datetime(1900, 1, 1)
+ORDER = ["UpdatedTime", "seq"]
+ARRIVAL = ["ArrivedTime", "seq"]
+
+
+@dataclass
+class AuditBatch:
+    """Outputs of one applied micro-batch; ``release`` frees the cached classification."""
 
+    log: DataFrame
+    late: DataFrame
+    new_state: DataFrame
+    scanned: DataFrame
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    return ts.astype("datetime64[us]").astype(np.int64).to_numpy()
+    def release(self) -> None:
+        self.scanned.unpersist()
 
 
-def _audit_app(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one app's updates of this micro-batch in arrival order against its stored state.
+def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditBatch:
+    """Apply one micro-batch of valid updates on top of the per-app state.
 
-    An update is late when its ``(UpdatedTime, seq)`` is below the largest one applied
-    before it (in state or earlier in the batch); late updates change nothing. The
-    running maximum is taken over ranks of the order keys, all in NumPy.
+    The stored state of each app (its last
+    applied update) joins the batch as a row that arrived before all others; then
+    the batch forms of the audit run on the union: a skew-safe running maximum in
+    arrival order marks late updates, and a skew-safe ``lag`` over the applied ones
+    gives each its old price. No task holds all of one app's rows.
     """
-    df = pd.concat(list(batches), ignore_index=True)
-    if df.empty:
-        return
-    df = df.sort_values(["ArrivedTime", "seq"], kind="stable").reset_index(drop=True)
-    times, seqs = _micros(df["UpdatedTime"]), df["seq"].to_numpy(dtype=np.int64)
-    has_state = state.exists
-    if has_state:
-        last_time, last_seq, last_cents = state.get
-        times = np.concatenate([[last_time], times])
-        seqs = np.concatenate([[last_seq], seqs])
-    rank = np.empty(len(times), dtype=np.int64)
-    rank[np.lexsort((seqs, times))] = np.arange(len(times))
-    seen_before = np.concatenate([[-1], np.maximum.accumulate(rank)[:-1]])
-    late = (rank < seen_before)[1 if has_state else 0:]
-    applied = np.flatnonzero(~late)
-    prices = df["NewPrice"].to_numpy(dtype=object)
-    prev = np.full(len(df), None, dtype=object)
-    is_first = np.zeros(len(df), dtype=bool)
-    if len(applied):
-        prev[applied[1:]] = prices[applied[:-1]]
-        if has_state:
-            prev[applied[0]] = decimal.Decimal(int(last_cents)).scaleb(-2)
-        else:
-            is_first[applied[0]] = True
-        j = int(applied[-1])
-        state.update((int(times[-len(df):][j]), int(df["seq"][j]), int(prices[j] * 100)))
-    out = df.assign(prev_price=prev, is_first=is_first, late=late)
-    yield out[[f.name for f in AUDIT_OUT.fields]]
+    rows = updates.select("App", "NewPrice", *ORDER, "ArrivedTime", F.lit(False).alias("__state"))
+    stored = state.select(
+        "App",
+        F.col("last_price").alias("NewPrice"),
+        F.col("last_time").alias("UpdatedTime"),
+        F.col("last_seq").alias("seq"),
+        F.lit(STATE_ARRIVAL).cast("timestamp_ntz").alias("ArrivedTime"),
+        F.lit(True).alias("__state"),
+    )
+    key = F.struct(*ORDER)
+    scanned = max_before_in_key(
+        rows.unionByName(stored), "App", ARRIVAL, key, hour_bucket("ArrivedTime"), "__seen"
+    ).withColumn("__late", F.coalesce(F.col("__seen") > key, F.lit(False)) & ~F.col("__state"))
+    scanned = scanned.persist()
+    late = scanned.where("__late").select(
+        "seq", "App", "NewPrice", "UpdatedTime", "ArrivedTime",
+        (F.unix_timestamp("ArrivedTime") - F.unix_timestamp("UpdatedTime")).cast("bigint").alias("delay_seconds"),
+    )
+    kept = scanned.where(~F.col("__late")).select("App", "NewPrice", *ORDER, "__state")
+    seqd = previous_in_key(kept, "App", ORDER, "NewPrice", hour_bucket("UpdatedTime"), "__prev", "__first")
+    base = apps.select("App", F.col("Price").alias("__base"))
+    old = F.when(F.col("__first"), F.col("__base")).otherwise(F.col("__prev"))
+    log = (
+        seqd.where(~F.col("__state"))
+        .join(base, on="App", how="inner")
+        .select("App", old.alias("OldPrice"), "NewPrice", *ORDER)
+        .where(~F.col("OldPrice").eqNullSafe(F.col("NewPrice")))
+    )
+    best = kept.groupBy("App").agg(F.max(F.struct(*ORDER, "NewPrice")).alias("r"))
+    new_state = best.select(
+        "App", F.col("r.UpdatedTime").alias("last_time"), F.col("r.seq").alias("last_seq"),
+        F.col("r.NewPrice").alias("last_price"),
+    )
+    return AuditBatch(log, late, new_state, scanned)
 
 
 def start_price_audit(
     spark: SparkSession, deduped: str, apps: DataFrame, log_path: str, late_path: str, checkpoint: str,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Stream the de-duplicated feed through per-app state into a change log and a late-update table.
+    """Stream the de-duplicated feed into an append-only change log and a late-update table.
 
-    Each applied update is joined with the static apps rows of its name; a row
-    logs when its old price (the app's previous applied price, or the row's own
-    price before the first) differs from the new one.
+    Each micro-batch is applied by :func:`audit_batch` against the per-app state of
+    the previous batch, kept as versions ``v=N`` under ``checkpoint/state``. A batch
+    re-run after a failure reads the same previous version and overwrites its own
+    outputs, so the log neither loses nor repeats rows.
     """
     valid = spark.readStream.schema(FEED_SCHEMA).parquet(deduped).where(F.col("NewPrice").isNotNull())
-    stated = valid.groupBy("App").applyInPandasWithState(
-        _audit_app, AUDIT_OUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    base = apps.select("App", F.col("Price").alias("__base"))
+    state_root = os.path.join(checkpoint, "state")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        applied = batch.where(~F.col("late"))
-        old = F.when(F.col("is_first"), F.col("__base")).otherwise(F.col("prev_price"))
-        log = applied.join(base, on="App", how="inner").select(
-            "App", old.alias("OldPrice"), "NewPrice", "UpdatedTime", "seq"
-        ).where(~F.col("OldPrice").eqNullSafe(F.col("NewPrice")))
-        log.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
-        late = batch.where(F.col("late")).select(
-            "seq", "App", "NewPrice", "UpdatedTime", "ArrivedTime",
-            (F.unix_timestamp("ArrivedTime") - F.unix_timestamp("UpdatedTime")).cast("bigint").alias("delay_seconds"),
+        prev = latest_version(spark, state_root, below=batch_id)
+        state = spark.read.schema(AUDIT_STATE).parquet(prev) if prev else spark.createDataFrame([], AUDIT_STATE)
+        applied = audit_batch(batch, state, apps)
+        applied.log.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
+        applied.late.write.mode("overwrite").parquet(os.path.join(late_path, f"batch_id={batch_id}"))
+        merged = state.unionByName(applied.new_state).groupBy("App").agg(
+            F.max(F.struct("last_time", "last_seq", "last_price")).alias("r")
         )
-        late.write.mode("overwrite").parquet(os.path.join(late_path, f"batch_id={batch_id}"))
-        batch.unpersist()
+        target = os.path.join(state_root, f"{VERSION_PREFIX}{batch_id}")
+        merged.select("App", "r.*").write.mode("overwrite").parquet(target)
+        applied.release()
 
-    writer = stated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = valid.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(checkpoint, "progress"))
     return trigger.apply(writer).start()
 
 
@@ -283,28 +289,25 @@ def read_current_price(spark: SparkSession, target: str) -> DataFrame:
 
 # ---------------------------------------------------------------- update bursts with per-app sessions
 
+
+
 SESSION_GAP_US = 30 * 60 * 1_000_000
-SESSION_OUT = T.StructType(
+SESSION_STATE = T.StructType(
     [
         T.StructField("App", T.StringType()),
         T.StructField("session_start", T.TimestampNTZType()),
         T.StructField("session_end", T.TimestampNTZType()),
         T.StructField("updates", T.LongType()),
-        T.StructField("distinct_prices", T.LongType()),
-    ]
-)
-SESSION_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("ends", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("prices", T.ArrayType(T.ArrayType(T.LongType()))),
+        T.StructField("prices", T.ArrayType(T.DecimalType(4, 2))),
     ]
 )
 
 
 def merge_sessions(starts, ends, counts, prices, gap_us: int = SESSION_GAP_US):
-    """Merge time intervals (with counts and price sets) whose gap is at most ``gap_us``."""
+    """Merge time intervals (with counts and price sets) whose gap is at most ``gap_us``.
+
+    A plain reference of the rule that :func:`session_batch` applies with Spark.
+    """
     order = np.argsort(np.asarray(starts, dtype=np.int64), kind="stable")
     out_s, out_e, out_c, out_p = [], [], [], []
     for i in order:
@@ -321,28 +324,53 @@ def merge_sessions(starts, ends, counts, prices, gap_us: int = SESSION_GAP_US):
     return out_s, out_e, out_c, [sorted(p) for p in out_p]
 
 
-def _sessions_app(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one app's new updates into its stored sessions; emit the app's full session list."""
-    df = pd.concat(list(batches), ignore_index=True)
-    if df.empty:
-        return
-    t = _micros(df["UpdatedTime"])
-    cents = [[int(p * 100)] if isinstance(p, decimal.Decimal) else [] for p in df["NewPrice"]]
-    starts, ends, counts, prices = list(t), list(t), [1] * len(t), cents
-    if state.exists:
-        s0, e0, c0, p0 = state.get
-        starts, ends, counts, prices = list(s0) + starts, list(e0) + ends, list(c0) + counts, list(p0) + prices
-    s, e, c, p = merge_sessions(starts, ends, counts, prices)
-    state.update((s, e, c, p))
-    yield pd.DataFrame(
-        {
-            "App": key[0],
-            "session_start": pd.to_datetime(np.asarray(s, dtype="datetime64[us]")),
-            "session_end": pd.to_datetime(np.asarray(e, dtype="datetime64[us]")),
-            "updates": np.asarray(c, dtype=np.int64),
-            "distinct_prices": np.asarray([len(x) for x in p], dtype=np.int64),
-        }
+def session_batch(updates: DataFrame, state: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """New session table after folding a micro-batch of updates into the stored sessions.
+
+    Stored sessions and new updates are intervals; sorted by start within an app, an
+    interval opens a new session when it starts more than ``gap_seconds`` after the
+    latest end before it. The latest end before and the running count of openings
+    come from skew-safe bucketed scans, so one app's rows are spread over many tasks.
+    Only apps with new updates are recomputed; the others keep their stored rows.
+    """
+    touched = updates.select("App").distinct()
+    points = updates.select(
+        "App",
+        F.col("UpdatedTime").alias("s"),
+        F.col("UpdatedTime").alias("e"),
+        F.lit(1).cast("bigint").alias("n"),
+        F.when(F.col("NewPrice").isNotNull(), F.array("NewPrice")).otherwise(F.array().cast("array<decimal(4,2)>")).alias("p"),
+        F.lit(1).alias("__kind"),
+        F.col("seq").alias("__id"),
+    )
+    stored = state.join(touched, on="App", how="left_semi").select(
+        "App", F.col("session_start").alias("s"), F.col("session_end").alias("e"), F.col("updates").alias("n"),
+        F.col("prices").alias("p"), F.lit(0).alias("__kind"), F.lit(0).cast("bigint").alias("__id"),
+    )
+    order = ["s", "__kind", "__id"]
+    bucket = F.date_trunc("hour", F.col("s"))
+    intervals = stored.unionByName(points)
+    a = max_before_in_key(intervals, "App", order, F.col("e"), bucket, "__end_before")
+    gap = F.unix_timestamp("s") - F.unix_timestamp("__end_before")
+    a = a.withColumn("__opens", F.when(F.col("__end_before").isNull() | (gap > gap_seconds), 1).otherwise(0))
+    b = sum_before_in_key(a, "App", order, F.col("__opens"), bucket, "__opened_before")
+    b = b.withColumn("__session", F.col("__opened_before") + F.col("__opens"))
+    sessions = b.groupBy("App", "__session").agg(
+        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("updates")
+    )
+    prices = (
+        b.select("App", "__session", F.explode("p").alias("price"))
+        .groupBy("App", "__session", "price")
+        .agg(F.count(F.lit(1)).alias("__k"))
+        .groupBy("App", "__session")
+        .agg(F.collect_list("price").alias("prices"))
+    )
+    fresh = sessions.join(prices, on=["App", "__session"], how="left").select(
+        "App", "session_start", "session_end", "updates",
+        F.coalesce(F.col("prices"), F.array().cast("array<decimal(4,2)>")).alias("prices"),
     )
+    kept = state.join(touched, on="App", how="left_anti")
+    return kept.unionByName(fresh)
 
 
 def start_sessions(
@@ -350,24 +378,26 @@ def start_sessions(
 ) -> StreamingQuery:
     """Group each app's updates into bursts separated by more than 30 quiet minutes.
 
-    Late updates are folded into the stored sessions and may merge two of them.
-    Every batch writes the complete session list of each app it touched;
-    :func:`read_sessions` keeps each app's newest list.
+    Late updates are folded into the stored sessions and may merge two of them. The
+    session table is written as a new version ``v=N`` per micro-batch under
+    ``target``; a re-run batch rebuilds its version from the previous one.
     """
     feed = spark.readStream.schema(FEED_SCHEMA).parquet(deduped)
-    sessions = feed.groupBy("App").applyInPandasWithState(
-        _sessions_app, SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        prev = latest_version(spark, target, below=batch_id)
+        state = spark.read.schema(SESSION_STATE).parquet(prev) if prev else spark.createDataFrame([], SESSION_STATE)
+        out = os.path.join(target, f"{VERSION_PREFIX}{batch_id}")
+        session_batch(batch, state).write.mode("overwrite").parquet(out)
 
-    writer = sessions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    """Final sessions: each app's session list from the newest batch that touched it."""
-    rows = spark.read.parquet(target)
-    newest = rows.groupBy("App").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, on=["App", "batch_id"], how="inner").drop("batch_id")
+    """The newest session table: one row per session with its number of distinct prices."""
+    path = latest_version(spark, target)
+    rows = spark.read.schema(SESSION_STATE).parquet(path) if path else spark.createDataFrame([], SESSION_STATE)
+    return rows.select(
+        "App", "session_start", "session_end", "updates", F.size("prices").cast("bigint").alias("distinct_prices")
+    )

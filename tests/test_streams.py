@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.plans import feed_streams as FS
 from tablewright.sources.tables import apps, price_updates
