@@ -77,10 +77,22 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def start_dedupe(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    trigger: Trigger = Trigger(), max_files_per_trigger: int | None = None,
+    trigger: Trigger = Trigger(), max_files_per_trigger: int | None = None, retention: str | None = None,
 ) -> StreamingQuery:
-    """Write one row per distinct ``seq`` of the feed at ``source`` to the table ``target``."""
-    distinct = feed_stream(spark, source, max_files_per_trigger).dropDuplicates(["seq"])
+    """Write one row per distinct ``seq`` of the feed at ``source`` to the table ``target``.
+
+    By default every seen ``seq`` stays in the state store, which is exact for any
+    delay between repeated deliveries. ``retention`` (such as ``"3 days"``) bounds the
+    state instead: a ``seq`` is forgotten once arrivals have moved that far past it,
+    so only repeats delivered within that time are recognised.
+    """
+    feed = feed_stream(spark, source, max_files_per_trigger)
+    if retention is None:
+        distinct = feed.dropDuplicates(["seq"])
+    else:
+        # watermarks need a zoned timestamp
+        marked = feed.withColumn("__arrived", F.col("ArrivedTime").cast("timestamp"))
+        distinct = marked.withWatermark("__arrived", retention).dropDuplicatesWithinWatermark(["seq"]).drop("__arrived")
     writer = (
         distinct.writeStream.format("parquet")
         .option("path", target)

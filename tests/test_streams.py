@@ -116,3 +116,14 @@ def test_session_merge_rule():
     m = 60 * 1_000_000
     s, e, c, p = S.merge_sessions([0, 30 * m, 60 * m + 1_000_000], [0, 30 * m, 60 * m + 1_000_000], [1, 1, 1], [[1], [1], [2]])
     assert (s, e, c, p) == ([0, 60 * m + 1_000_000], [30 * m, 60 * m + 1_000_000], [2, 1], [[1], [2]])
+
+
+def test_dedupe_with_bounded_retention(spark, sf0001, tmp_path):
+    from tablewright.session import table_path
+
+    pipe = FS.FeedPipeline(str(tmp_path / "bounded"))
+    S.start_dedupe(
+        spark, table_path(sf0001, "price_updates"), pipe.deduped, pipe.checkpoint("dedupe"), retention="7 days"
+    ).awaitTermination()
+    got = spark.read.parquet(pipe.deduped)
+    assert got.count() == got.select("seq").distinct().count() == price_updates(spark, sf0001).select("seq").distinct().count()
