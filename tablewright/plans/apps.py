@@ -161,6 +161,23 @@ def below_category_mean(spark: SparkSession, data_dir: str, category: str = "FIN
     return rows_below_group_mean(apps(spark, data_dir), category)
 
 
+# The same report as Spark SQL for SQL users: the category is a named parameter marker,
+# bound by ``spark.sql(..., args=...)``, and the exact rounded mean is built from an
+# integer sum and count (halves away from zero).
+CATEGORY_REPORT_SPARK_SQL = """
+WITH chosen AS (SELECT * FROM {apps} WHERE Category = :category),
+total AS (SELECT CAST(sum(CAST(Rating * 100 AS BIGINT)) AS DECIMAL(38,0)) AS s, count(Rating) AS n FROM chosen),
+mean AS (SELECT CAST((sign(s) * ((2 * abs(s) + n) div (2 * n))) / 100 AS DECIMAL(8,2)) AS AvgCatRating
+         FROM total WHERE n > 0)
+SELECT chosen.*, mean.AvgCatRating FROM chosen CROSS JOIN mean WHERE chosen.Rating < mean.AvgCatRating
+"""
+
+
+def category_report_sql(spark: SparkSession, data_dir: str, category: str = "FINANCE") -> DataFrame:
+    """:func:`below_category_mean` through Spark SQL with the category bound as a parameter."""
+    return spark.sql(CATEGORY_REPORT_SPARK_SQL, args={"category": category}, apps=apps(spark, data_dir))
+
+
 BELOW_CATEGORY_MEAN_SQL = f"""
 WITH m AS (SELECT {_ROUNDED_MEAN_SQL} AS AvgCatRating FROM apps WHERE Category = 'FINANCE')
 SELECT apps.*, m.AvgCatRating FROM apps, m WHERE Category = 'FINANCE' AND Rating < m.AvgCatRating

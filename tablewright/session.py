@@ -17,6 +17,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings these jobs are planned for on a large cluster. They are recommendations
+# for the session builder; the library never changes a running session's settings.
+CLUSTER_SETTINGS = {
+    # re-plan at run time from measured sizes: coalesce small partitions, split skewed ones
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # start from many shuffle partitions and let adaptive execution merge them
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # broadcast only sides measured under this size; larger ones are shuffled
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    # streaming state of millions of keys belongs in RocksDB, not the JVM heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "tablewright") -> SparkSession:
     """A local session configured like the tests and benchmarks use it."""
     return (
@@ -32,18 +52,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     )
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a new local
-    folder is made and recorded in the session so that later calls agree.
+    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a bare
+    local session) is a new local folder made, once per Spark application.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tablewright-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tablewright-")
+        root = _LOCAL_ROOTS[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root

@@ -48,3 +48,11 @@ def test_unknown_category_gives_no_rows(spark, sf001):
 def test_category_is_bound_not_spliced(spark, sf001):
     # a category value that would break a spliced SQL string
     assert A.below_category_mean(spark, sf001, category="x' OR '1'='1").count() == 0
+
+
+@pytest.mark.parametrize("category", ["FINANCE", "GAME", "NO SUCH CATEGORY", "x' OR '1'='1"])
+def test_sql_report_equals_dataframe_report(spark, sf001, category):
+    a = A.category_report_sql(spark, sf001, category)
+    b = A.below_category_mean(spark, sf001, category)
+    assert a.columns == b.columns
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
