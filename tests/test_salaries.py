@@ -77,3 +77,13 @@ def test_percentiles_within_rank_bound(spark, request, which):
             slack = math.floor(0.01 * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= slack, (title, q, v)
+
+
+def test_report_bundle_writes_every_answer(spark, sf0001, tmp_path):
+    summary = {r.question: r for r in S.write_salary_reports(spark, sf0001, str(tmp_path / "bundle")).collect()}
+    assert set(summary) == set(S.REPORT_QUESTIONS)
+    for name, query in S.REPORT_QUESTIONS.items():
+        written = spark.read.parquet(summary[name].path)
+        expected = query(spark, sf0001)
+        assert summary[name].rows == expected.count()
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
