@@ -122,11 +122,12 @@ class CleaningRun:
 
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, target: str, only_missing: bool = False) -> CleaningRun:
-    """List columns, profile blanks, prepare rule previews, clean and write to ``target``.
+    """List columns, profile blanks, write the rule previews, clean and write to ``target``.
 
-    The profile is one global aggregate (one small row to the driver). Previews are
-    lazy DataFrames for the caller to show or write. The cleaned table is written
-    once and read back, so later use does not recompute the chain.
+    The profile is one global aggregate (one small row to the driver). Each preview
+    (the rows a rule will touch) is written next to the cleaned table under
+    ``target_previews/<rule>``. The cleaned table is written once and read back, so
+    later use does not recompute the chain.
     """
     columns = [r.column_name for r in profiling.list_columns(spark, raw).orderBy("position").collect()]
     profile = profiling.blank_profile(raw, exclude=[ROW_NUMBER]).first().asDict()
@@ -136,8 +137,13 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, target: str, only_missing:
         "type_fill": type_fill_candidates(raw),
         "group_means": donor_means(raw.transform(label_untried).transform(label_unliked)),
     }
+    written = {}
+    for name, preview in previews.items():
+        path = f"{target.rstrip('/')}_previews/{name}"
+        preview.write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.parquet(path)
     clean(raw, only_missing).write.mode("errorifexists").parquet(target)
-    return CleaningRun(columns, profile, previews, target, spark.read.parquet(target))
+    return CleaningRun(columns, profile, written, target, spark.read.parquet(target))
 
 
 def clean_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,19 @@ def test_dedupe_with_bounded_retention(spark, sf0001, tmp_path):
     ).awaitTermination()
     got = spark.read.parquet(pipe.deduped)
     assert got.count() == got.select("seq").distinct().count() == price_updates(spark, sf0001).select("seq").distinct().count()
+
+
+def test_stream_stops_on_request_and_resumes(spark, sf0001, tmp_path):
+    """A continuously running de-duplication stream is stopped, restarted, and loses or repeats nothing."""
+    from tablewright.session import table_path
+
+    pipe = FS.FeedPipeline(str(tmp_path / "continuous"))
+    source = table_path(sf0001, "price_updates")
+    every_second = S.Trigger(processing_time="1 second")
+    for _ in range(2):
+        q = S.start_dedupe(spark, source, pipe.deduped, pipe.checkpoint("dedupe"), trigger=every_second)
+        q.processAllAvailable()
+        q.stop()
+        assert not q.isActive
+    got = spark.read.parquet(pipe.deduped)
+    assert got.count() == got.select("seq").distinct().count() == price_updates(spark, sf0001).select("seq").distinct().count()
