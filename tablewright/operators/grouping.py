@@ -15,19 +15,20 @@ def compare_to_group_mean(
     keys: Sequence[str],
     value: str,
     op: Callable[[Column, Column], Column],
-    mean_name: str = "group_mean",
-    mean_expr: Column | None = None,
 ) -> DataFrame:
-    """Rows whose ``value`` stands in relation ``op`` to the mean of their group.
+    """Rows whose ``value`` stands in relation ``op`` to the mean of their group, exactly.
 
-    The mean is a partially aggregated group-by joined back on ``keys`` (an inner
-    join, so rows with a NULL key drop out, as in SQL). ``mean_expr`` replaces the
-    plain ``avg`` when the comparison needs another definition of the mean, such
-    as a rounded one.
+    The group's sum and count come from a partially aggregated group-by joined back
+    on ``keys`` (an inner join, so rows with a NULL key drop out, as in SQL). The
+    comparison is made without division: ``op(value * count, sum)`` in decimal
+    integers, so no rounding of the mean can flip it.
     """
-    m = mean_expr if mean_expr is not None else F.avg(value)
-    means = df.groupBy(*keys).agg(m.alias(mean_name))
-    return df.join(means, on=list(keys), how="inner").where(op(F.col(value), F.col(mean_name)))
+    stats = df.groupBy(*keys).agg(
+        F.sum(F.col(value).cast("decimal(38,0)")).alias("__sum"), F.count(F.col(value)).alias("__n")
+    )
+    joined = df.join(stats, on=list(keys), how="inner")
+    scaled = F.col(value).cast("decimal(38,0)") * F.col("__n").cast("decimal(38,0)")
+    return joined.where(op(scaled, F.col("__sum"))).drop("__sum", "__n")
 
 
 def share_of_total(df: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:

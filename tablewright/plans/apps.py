@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import round_ratio, rounded_mean
 from tablewright.functions.text import after_first, before_first, count_occurrences, split_items
+from tablewright.operators.grouping import share_of_total
 from tablewright.operators.ranking import best_per_group, top_k
 from tablewright.sources.tables import APPS, apps
 
@@ -79,10 +80,8 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     The total is a scalar subquery over the same scan; Spark merges it with the
     grouped aggregate's input, and the shares are whole percents.
     """
-    df = apps(spark, data_dir)
-    total = df.select(F.count(F.lit(1))).scalar()
-    g = df.groupBy(CATEGORY).agg(F.count(F.lit(1)).alias("AvgCnt"))
-    share = (round_ratio(F.col("AvgCnt"), total, 0, 2) * 100).cast("decimal(10,2)")
+    g = share_of_total(apps(spark, data_dir), [CATEGORY], "AvgCnt")
+    share = (round_ratio(F.col("AvgCnt"), F.col("__total"), 0, 2) * 100).cast("decimal(10,2)")
     return g.select(CATEGORY, "AvgCnt", share.alias("AvgMraketShare")).orderBy(
         F.col("AvgCnt").desc(), CATEGORY
     )
@@ -169,7 +168,8 @@ WITH chosen AS (SELECT * FROM {apps} WHERE Category = :category),
 total AS (SELECT CAST(sum(CAST(Rating * 100 AS BIGINT)) AS DECIMAL(38,0)) AS s, count(Rating) AS n FROM chosen),
 mean AS (SELECT CAST((sign(s) * ((2 * abs(s) + n) div (2 * n))) / 100 AS DECIMAL(8,2)) AS AvgCatRating
          FROM total WHERE n > 0)
-SELECT chosen.*, mean.AvgCatRating FROM chosen CROSS JOIN mean WHERE chosen.Rating < mean.AvgCatRating
+SELECT *, (SELECT AvgCatRating FROM mean) AS AvgCatRating FROM chosen
+WHERE Rating < (SELECT AvgCatRating FROM mean)
 """
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import percent, round_ratio
-from tablewright.operators.grouping import conditional_share
+from tablewright.operators.grouping import compare_to_group_mean, conditional_share
 from tablewright.operators.ranking import best_per_group, dense_rank_within, top_k
 from tablewright.operators.trends import growth_streak, latest_period, period_means, sustained_growth
 from tablewright.session import run_dir
@@ -93,11 +93,7 @@ def entry_pay_vs_title_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     The comparison is exact: ``pay * count >= sum`` in integers, never a rounded mean.
     """
     en = salaries(spark, data_dir).where(F.col(LEVEL) == "EN").select(LOCATION, TITLE, PAY)
-    market = en.groupBy(TITLE).agg(F.sum(PAY).alias("__sum"), F.count(F.lit(1)).alias("__n"))
-    joined = en.join(market, on=TITLE, how="inner")
-    kept = joined.where(
-        F.col(PAY).cast("decimal(38,0)") * F.col("__n") >= F.col("__sum").cast("decimal(38,0)")
-    )
+    kept = compare_to_group_mean(en, [TITLE], PAY, lambda scaled, total: scaled >= total)
     return kept.select(LOCATION, TITLE, F.col(TITLE).alias("market_job_title"))
 
 
@@ -215,21 +211,20 @@ FROM g GROUP BY company_location
 def remote_mix_shift(spark: SparkSession, data_dir: str, before: int = 2021, after: int = 2024) -> DataFrame:
     """Each level's share of fully remote rows in ``before`` against ``after``.
 
-    Counts per level and totals per year come from one aggregation over the remote
-    rows; the yearly totals are a window over the handful of aggregated levels.
+    Counts per level come from one aggregation over the remote rows; the yearly
+    totals are scalar subqueries.
     """
     df = salaries(spark, data_dir).where(F.col("remote_ratio") == 100)
     per_level = df.groupBy(LEVEL).agg(
         F.count_if(F.col(YEAR) == before).alias("__c0"),
         F.count_if(F.col(YEAR) == after).alias("__c1"),
     )
-    totals = df.agg(
-        F.count_if(F.col(YEAR) == before).alias("__t0"),
-        F.count_if(F.col(YEAR) == after).alias("__t1"),
-    )
-    joined = per_level.where((F.col("__c0") > 0) & (F.col("__c1") > 0)).crossJoin(totals)
-    p0 = percent(F.col("__c0"), F.col("__t0"))
-    p1 = percent(F.col("__c1"), F.col("__t1"))
+    # yearly totals are uncorrelated scalar subqueries over the same remote rows
+    t0 = df.select(F.count_if(F.col(YEAR) == before)).scalar()
+    t1 = df.select(F.count_if(F.col(YEAR) == after)).scalar()
+    joined = per_level.where((F.col("__c0") > 0) & (F.col("__c1") > 0))
+    p0 = percent(F.col("__c0"), t0)
+    p1 = percent(F.col("__c1"), t1)
     return joined.select(
         LEVEL,
         p0.alias("Per2021"),
