@@ -49,8 +49,15 @@ def previous_in_key(
     if distinct_on is not None:
         b = b.dropDuplicates([key, BUCKET, distinct_on])
     w = Window.partitionBy(key, BUCKET).orderBy(*order)
-    inner = b.withColumn("__prev_in", F.lag(value).over(w)).withColumn("__pos_in", F.row_number().over(w))
-    last = b.groupBy(key, BUCKET).agg(F.max_by(value, F.struct(*order)).alias("__last"))
+    inner = b.withColumns(
+        {
+            "__prev_in": F.lag(value).over(w),
+            "__pos_in": F.row_number().over(w),
+            "__is_last": F.lead(F.lit(1)).over(w).isNull(),
+        }
+    )
+    # the bucket's last row carries its last value: no second aggregation or sort of the input
+    last = inner.where("__is_last").select(key, BUCKET, F.col(value).alias("__last"))
     wb = Window.partitionBy(key).orderBy(BUCKET)
     carried = last.select(
         key,
@@ -65,7 +72,7 @@ def previous_in_key(
             prev_name: F.when(at_start, F.col("__carry")).otherwise(F.col("__prev_in")),
             first_name: at_start & F.col("__first_bucket"),
         }
-    ).drop("__prev_in", "__pos_in", "__carry", "__first_bucket", BUCKET)
+    ).drop("__prev_in", "__pos_in", "__is_last", "__carry", "__first_bucket", BUCKET)
 
 
 def max_before_in_key(
@@ -100,13 +107,18 @@ def _before_in_key(df, key, order, value, bucket, name, distinct_on, agg, combin
     if distinct_on is not None:
         b = b.dropDuplicates([key, BUCKET, distinct_on])
     b = b.withColumn("__v", value)
-    w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = b.withColumn("__in", agg("__v").over(w))
-    per_bucket = b.groupBy(key, BUCKET).agg(agg("__v").alias("__b"))
+    ordered = Window.partitionBy(key, BUCKET).orderBy(*order)
+    w = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    inner = b.withColumns(
+        {"__in": agg("__v").over(w), "__upto": agg("__v").over(upto), "__is_last": F.lead(F.lit(1)).over(ordered).isNull()}
+    )
+    # the bucket's last row holds the aggregate of the whole bucket
+    per_bucket = inner.where("__is_last").select(key, BUCKET, F.col("__upto").alias("__b"))
     wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(key, BUCKET, agg("__b").over(wb).alias("__carry"))
     j = inner.join(carried, on=[key, BUCKET], how="inner")
     both = F.when(F.col("__carry").isNull(), F.col("__in")).when(F.col("__in").isNull(), F.col("__carry"))
     return j.withColumn(name, both.otherwise(combine(F.col("__carry"), F.col("__in")))).drop(
-        "__v", "__in", "__carry", BUCKET
+        "__v", "__in", "__upto", "__is_last", "__carry", BUCKET
     )
