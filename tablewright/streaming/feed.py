@@ -30,7 +30,6 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +45,8 @@ VERSION_PREFIX = "v="
 
 @dataclass
 class Trigger:
-    """How a query consumes its source: everything available now, or on a fixed interval."""
+    """How a query consumes its source: everything available now (default), or every ``processing_time``."""
 
-    available_now: bool = True
     processing_time: str | None = None
 
     def apply(self, writer):
@@ -303,7 +301,6 @@ def read_current_price(spark: SparkSession, target: str) -> DataFrame:
 
 
 
-SESSION_GAP_US = 30 * 60 * 1_000_000
 SESSION_STATE = T.StructType(
     [
         T.StructField("App", T.StringType()),
@@ -315,27 +312,6 @@ SESSION_STATE = T.StructType(
 )
 
 
-def merge_sessions(starts, ends, counts, prices, gap_us: int = SESSION_GAP_US):
-    """Merge time intervals (with counts and price sets) whose gap is at most ``gap_us``.
-
-    A plain reference of the rule that :func:`session_batch` applies with Spark.
-    """
-    order = np.argsort(np.asarray(starts, dtype=np.int64), kind="stable")
-    out_s, out_e, out_c, out_p = [], [], [], []
-    for i in order:
-        s, e, c, p = int(starts[i]), int(ends[i]), int(counts[i]), set(prices[i])
-        if out_s and s - out_e[-1] <= gap_us:
-            out_e[-1] = max(out_e[-1], e)
-            out_c[-1] += c
-            out_p[-1] |= p
-        else:
-            out_s.append(s)
-            out_e.append(e)
-            out_c.append(c)
-            out_p.append(p)
-    return out_s, out_e, out_c, [sorted(p) for p in out_p]
-
-
 def session_batch(updates: DataFrame, state: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """New session table after folding a micro-batch of updates into the stored sessions.
 

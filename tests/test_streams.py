@@ -111,11 +111,30 @@ def test_merge_keeps_newer_price(spark):
     assert got == {"A": decimal.Decimal("1.00"), "B": decimal.Decimal("3.00")}
 
 
-def test_session_merge_rule():
-    # gaps of exactly 30 minutes stay in one session; 30 minutes and one second split
-    m = 60 * 1_000_000
-    s, e, c, p = S.merge_sessions([0, 30 * m, 60 * m + 1_000_000], [0, 30 * m, 60 * m + 1_000_000], [1, 1, 1], [[1], [1], [2]])
-    assert (s, e, c, p) == ([0, 60 * m + 1_000_000], [30 * m, 60 * m + 1_000_000], [2, 1], [[1], [2]])
+def test_session_rule_and_late_bridge(spark):
+    """Gaps of exactly 30 minutes stay in one session; a late update can join two stored sessions."""
+    import datetime as dt
+    import decimal
+
+    t0 = dt.datetime(2024, 3, 1)
+
+    def minutes(m, s=0):
+        return t0 + dt.timedelta(minutes=m, seconds=s)
+
+    first = spark.createDataFrame(
+        [(1, "A", decimal.Decimal("1.00"), minutes(0), minutes(0)),
+         (2, "A", decimal.Decimal("2.00"), minutes(30), minutes(30)),
+         (3, "A", None, minutes(60, 1), minutes(60, 1)),
+         (4, "A", decimal.Decimal("2.00"), minutes(120), minutes(120))],
+        S.FEED_SCHEMA,
+    )
+    empty = spark.createDataFrame([], S.SESSION_STATE)
+    state = S.session_batch(first, empty)
+    rows = sorted((r.session_start, r.session_end, r.updates, len(r.prices)) for r in state.collect())
+    assert rows == [(minutes(0), minutes(30), 2, 2), (minutes(60, 1), minutes(60, 1), 1, 0), (minutes(120), minutes(120), 1, 1)]
+    late = spark.createDataFrame([(5, "A", decimal.Decimal("3.00"), minutes(90), minutes(200))], S.FEED_SCHEMA)
+    merged = sorted((r.session_start, r.session_end, r.updates, len(r.prices)) for r in S.session_batch(late, state).collect())
+    assert merged == [(minutes(0), minutes(30), 2, 2), (minutes(60, 1), minutes(120), 3, 2)]
 
 
 def test_dedupe_with_bounded_retention(spark, sf0001, tmp_path):
