@@ -33,7 +33,6 @@ KEY = "App"
 ID = "seq"
 ORDER = ["UpdatedTime", ID]
 ARRIVAL = ["ArrivedTime", ID]
-LOG_COLUMNS = ["App", "OldPrice", "NewPrice", "UpdatedTime", "seq"]
 
 # The moment pinned for the point-in-time price reconstruction.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 15, 12, 0, 0)
@@ -257,7 +256,9 @@ FROM l WHERE OldPrice <> NewPrice GROUP BY Category
 def prices_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every app row's price at ``as_of``: its app's last valid update up to then, else the original."""
     base = apps(spark, data_dir).select(KEY, "Category", "Price", F.col("Price").alias("__orig"))
-    feed = price_updates(spark, data_dir).where(F.col("UpdatedTime") <= F.lit(as_of).cast("timestamp_ntz"))
+    # a string literal keeps the wall-clock time exactly, whatever the session's time zone
+    moment = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    feed = price_updates(spark, data_dir).where(F.col("UpdatedTime") <= moment)
     out = updated_prices(base, feed)
     return out.select(KEY, "Category", "Price", (F.col("Price") != F.col("__orig")).alias("changed"))
 

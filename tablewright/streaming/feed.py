@@ -145,7 +145,7 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
         F.col("last_price").alias("NewPrice"),
         F.col("last_time").alias("UpdatedTime"),
         F.col("last_seq").alias("seq"),
-        F.lit(STATE_ARRIVAL).cast("timestamp_ntz").alias("ArrivedTime"),
+        F.lit(STATE_ARRIVAL.isoformat(sep=" ")).cast("timestamp_ntz").alias("ArrivedTime"),
         F.lit(True).alias("__state"),
     )
     key = F.struct(*ORDER)
