@@ -107,18 +107,15 @@ def _before_in_key(df, key, order, value, bucket, name, distinct_on, agg, combin
     if distinct_on is not None:
         b = b.dropDuplicates([key, BUCKET, distinct_on])
     b = b.withColumn("__v", value)
-    ordered = Window.partitionBy(key, BUCKET).orderBy(*order)
-    w = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    inner = b.withColumns(
-        {"__in": agg("__v").over(w), "__upto": agg("__v").over(upto), "__is_last": F.lead(F.lit(1)).over(ordered).isNull()}
-    )
-    # the bucket's last row holds the aggregate of the whole bucket
-    per_bucket = inner.where("__is_last").select(key, BUCKET, F.col("__upto").alias("__b"))
+    w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = b.withColumn("__in", agg("__v").over(w))
+    # an unordered aggregate per bucket: a hash aggregate (no sort) for numeric values,
+    # reading the same shuffle output as the window
+    per_bucket = b.groupBy(key, BUCKET).agg(agg("__v").alias("__b"))
     wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(key, BUCKET, agg("__b").over(wb).alias("__carry"))
     j = inner.join(carried, on=[key, BUCKET], how="inner")
     both = F.when(F.col("__carry").isNull(), F.col("__in")).when(F.col("__in").isNull(), F.col("__carry"))
     return j.withColumn(name, both.otherwise(combine(F.col("__carry"), F.col("__in")))).drop(
-        "__v", "__in", "__upto", "__is_last", "__carry", BUCKET
+        "__v", "__in", "__carry", BUCKET
     )
