@@ -273,6 +273,7 @@ TYPE_FILL_PREVIEW_SQL = f"SELECT a, type, rest_type, {_FIRST_STYLE_SQL} AS first
 
 
 def label_untried_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing; unrated, unvoted ones whose dish is 'NA' are marked as having no dishes tried."""
     return label_untried(restaurants(spark, data_dir))
 
 
@@ -283,6 +284,7 @@ SELECT * REPLACE (CASE WHEN rating = 0 AND votes = 0 AND dish_liked = 'NA' THEN
 
 
 def label_unliked_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing; a dish value of exactly 'NA' becomes the no-dishes-liked label."""
     return label_unliked(restaurants(spark, data_dir))
 
 
@@ -317,6 +319,7 @@ FROM restaurants r LEFT JOIN m ON r.location = m.location AND r.rest_type = m.re
 
 
 def zero_unvoted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing; those without votes get rating 0.00."""
     return zero_unvoted(restaurants(spark, data_dir))
 
 
@@ -326,6 +329,7 @@ SELECT * REPLACE (CASE WHEN votes = 0 THEN CAST(0 AS DECIMAL(4,2)) ELSE rating E
 
 
 def fill_type_from_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing; type 'NA' takes the first style listed in rest_type (untrimmed)."""
     return fill_type(restaurants(spark, data_dir))
 
 
@@ -335,6 +339,7 @@ SELECT * REPLACE (CASE WHEN type = 'NA' THEN {_FIRST_STYLE_SQL} ELSE type END AS
 
 
 def recode_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with its type mapped onto the merged labels; other values pass through."""
     return recode_types(restaurants(spark, data_dir))
 
 
