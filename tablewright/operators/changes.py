@@ -53,16 +53,20 @@ def change_log(
     old_name: str,
     carry: Sequence[str] = (),
     distinct_on: str | None = None,
+    order_key: Column | None = None,
 ) -> DataFrame:
     """One row per (update, matching base row) whose value actually changes.
 
     Columns: ``key``, ``carry`` (copied from the base row), ``old_name``,
     ``new_value`` and ``order``. ``updates`` must be valid (non-NULL new values);
     ``distinct_on`` drops repeated deliveries of one update. ``bucket`` splits a
-    key's updates for the ordered scan and must not decrease along ``order``.
+    key's updates for the ordered scan and must not decrease along ``order``;
+    ``order_key`` is an optional single column ordered like ``order``.
     """
     feed = updates.select(key, new_value, *order)
-    seqd = previous_in_key(feed, key, order, new_value, bucket, "__prev", "__first", distinct_on=distinct_on)
+    seqd = previous_in_key(
+        feed, key, order, new_value, bucket, "__prev", "__first", distinct_on=distinct_on, order_key=order_key
+    )
     rows = base.select(key, F.col(value).alias("__base_value"), *carry)
     joined = seqd.join(rows, on=key, how="inner")
     old = F.when(F.col("__first"), F.col("__base_value")).otherwise(F.col("__prev"))

@@ -12,6 +12,7 @@ of buckets, not by the number of rows.
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,19 @@ def hour_bucket(col: str) -> Column:
     return F.date_trunc("hour", F.col(col))
 
 
+def packed_order(time_col: str, id_col: str) -> Column:
+    """One decimal(38,0) that orders exactly like ``(time_col, id_col)``.
+
+    Microseconds since 1970 (time-zone free for timestamps without zone) times
+    2**64, plus the 64-bit id shifted to be non-negative. A maximum over it is an
+    ordinary hash aggregate, where a maximum over a struct needs a sort.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(time_col).cast("timestamp_ntz")).cast("decimal(38,0)")
+    shifted = F.col(id_col).cast("decimal(38,0)") + F.lit(decimal.Decimal(2**63)).cast("decimal(38,0)")
+    return micros * F.lit(decimal.Decimal(2**64)).cast("decimal(38,0)") + shifted
+
+
 def previous_in_key(
     df: DataFrame,
     key: str,
@@ -34,6 +48,7 @@ def previous_in_key(
     prev_name: str = "prev_value",
     first_name: str = "is_first",
     distinct_on: str | None = None,
+    order_key: Column | None = None,
 ) -> DataFrame:
     """Add ``prev_name``: ``value`` of the previous row of the same ``key`` by ``order``.
 
@@ -44,20 +59,18 @@ def previous_in_key(
     ``distinct_on`` names an id whose repeated rows are whole copies (equal in every
     column); they are dropped inside the same ``(key, bucket)`` partitioning, so
     de-duplication, the window and the bucket summary share one shuffle.
+
+    ``order_key`` is an optional single column ordered like ``order`` (such as
+    :func:`packed_order`); with it the bucket summary is a hash aggregate rather
+    than a second sort of the input.
     """
     b = df.withColumn(BUCKET, bucket).repartition(key, BUCKET)
     if distinct_on is not None:
         b = b.dropDuplicates([key, BUCKET, distinct_on])
     w = Window.partitionBy(key, BUCKET).orderBy(*order)
-    inner = b.withColumns(
-        {
-            "__prev_in": F.lag(value).over(w),
-            "__pos_in": F.row_number().over(w),
-            "__is_last": F.lead(F.lit(1)).over(w).isNull(),
-        }
-    )
-    # the bucket's last row carries its last value: no second aggregation or sort of the input
-    last = inner.where("__is_last").select(key, BUCKET, F.col(value).alias("__last"))
+    inner = b.withColumns({"__prev_in": F.lag(value).over(w), "__pos_in": F.row_number().over(w)})
+    ordering = order_key if order_key is not None else F.struct(*order)
+    last = b.groupBy(key, BUCKET).agg(F.max_by(value, ordering).alias("__last"))
     wb = Window.partitionBy(key).orderBy(BUCKET)
     carried = last.select(
         key,
@@ -72,7 +85,7 @@ def previous_in_key(
             prev_name: F.when(at_start, F.col("__carry")).otherwise(F.col("__prev_in")),
             first_name: at_start & F.col("__first_bucket"),
         }
-    ).drop("__prev_in", "__pos_in", "__is_last", "__carry", "__first_bucket", BUCKET)
+    ).drop("__prev_in", "__pos_in", "__carry", "__first_bucket", BUCKET)
 
 
 def max_before_in_key(

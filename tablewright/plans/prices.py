@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import changes
 from tablewright.operators.ranking import top_k
-from tablewright.operators.sequence import hour_bucket, max_before_in_key
+from tablewright.operators.sequence import hour_bucket, max_before_in_key, packed_order
 from tablewright.session import run_dir
 from tablewright.sources.tables import apps, price_updates
 
@@ -61,6 +61,7 @@ def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] =
         "OldPrice",
         carry=carry,
         distinct_on=ID,
+        order_key=packed_order("UpdatedTime", ID),
     )
     return log.select(KEY, *carry, "OldPrice", "NewPrice", *ORDER)
 
@@ -277,13 +278,13 @@ def late_updates(feed: DataFrame) -> DataFrame:
     Only valid updates count on either side. For each update, the largest
     ``(UpdatedTime, seq)`` among valid updates of its app that arrived earlier (by
     ``(ArrivedTime, seq)``) is found with a skew-safe running maximum bucketed by
-    arrival hour; the update is late when that maximum exceeds its own.
+    arrival hour, over the packed order key so that the bucket summary is a hash
+    aggregate; the update is late when that maximum exceeds its own.
     """
     v = valid_updates(feed)
-    scanned = max_before_in_key(
-        v, KEY, ARRIVAL, F.struct(*ORDER), hour_bucket("ArrivedTime"), "__seen", distinct_on=ID
-    )
-    late = scanned.where(F.col("__seen") > F.struct(*ORDER))
+    key = packed_order("UpdatedTime", ID)
+    scanned = max_before_in_key(v, KEY, ARRIVAL, key, hour_bucket("ArrivedTime"), "__seen", distinct_on=ID)
+    late = scanned.where(F.col("__seen") > key)
     return late.select(
         ID, KEY, "NewPrice", "UpdatedTime", "ArrivedTime",
         (F.unix_timestamp("ArrivedTime") - F.unix_timestamp("UpdatedTime")).cast("bigint").alias("delay_seconds"),

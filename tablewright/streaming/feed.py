@@ -35,7 +35,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.sequence import hour_bucket, max_before_in_key, previous_in_key, sum_before_in_key
+from tablewright.operators.sequence import (
+    hour_bucket,
+    max_before_in_key,
+    packed_order,
+    previous_in_key,
+    sum_before_in_key,
+)
 from tablewright.session import child_dirs, exists, is_file
 from tablewright.sources.tables import PRICE_UPDATES
 
@@ -148,7 +154,7 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
         F.lit(STATE_ARRIVAL.isoformat(sep=" ")).cast("timestamp_ntz").alias("ArrivedTime"),
         F.lit(True).alias("__state"),
     )
-    key = F.struct(*ORDER)
+    key = packed_order(*ORDER)
     scanned = max_before_in_key(
         rows.unionByName(stored), "App", ARRIVAL, key, hour_bucket("ArrivedTime"), "__seen"
     ).withColumn("__late", F.coalesce(F.col("__seen") > key, F.lit(False)) & ~F.col("__state"))
@@ -158,7 +164,9 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
         (F.unix_timestamp("ArrivedTime") - F.unix_timestamp("UpdatedTime")).cast("bigint").alias("delay_seconds"),
     )
     kept = scanned.where(~F.col("__late")).select("App", "NewPrice", *ORDER, "__state")
-    seqd = previous_in_key(kept, "App", ORDER, "NewPrice", hour_bucket("UpdatedTime"), "__prev", "__first")
+    seqd = previous_in_key(
+        kept, "App", ORDER, "NewPrice", hour_bucket("UpdatedTime"), "__prev", "__first", order_key=packed_order(*ORDER)
+    )
     base = apps.select("App", F.col("Price").alias("__base"))
     old = F.when(F.col("__first"), F.col("__base")).otherwise(F.col("__prev"))
     log = (

@@ -92,3 +92,24 @@ def test_csv_round_trip(spark, rows, quote, escape, crlf, final_empty):
     assert checked.where(F.col("reason").isNotNull()).count() == 0
     got = [tuple(r)[2:] for r in typed.collect()]
     assert got == [tuple(r) for r in rows]
+
+
+@SETTINGS
+@given(
+    pairs=st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2200, 1, 1)),
+            st.integers(min_value=-(2**63), max_value=2**63 - 1),
+        ),
+        min_size=2,
+        max_size=40,
+    )
+)
+def test_packed_order_orders_like_the_pair(spark, pairs):
+    from tablewright.operators.sequence import packed_order
+
+    rows = [(i, t.isoformat(sep=" "), s) for i, (t, s) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "i int, t string, s long").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = [r.i for r in df.orderBy(packed_order("t", "s"), "i").collect()]
+    want = [i for i, _ in sorted(enumerate(pairs), key=lambda x: (x[1][0], x[1][1], x[0]))]
+    assert got == want
