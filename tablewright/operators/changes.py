@@ -13,9 +13,11 @@ trigger does; here it is a set computation:
 * a restore puts back the earliest logged old value, per key or, as some legacy
   scripts do, one value for every logged key.
 
-Joins against the base table leave the strategy to Spark: it broadcasts the base
-only when its measured size is under the broadcast threshold, and otherwise
-shuffles both sides, with adaptive skew-join splitting for a hot key.
+The log joins the base rows where the ordered scan left the feed: base rows are
+copied to each (key, time bucket) that has updates, so the feed is not moved again
+and a hot key stays spread. Other joins against the base table leave the strategy
+to Spark: it broadcasts the base only when its measured size is under the broadcast
+threshold, and otherwise shuffles both sides, with adaptive skew-join splitting.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.sequence import previous_in_key
+from tablewright.operators.sequence import join_per_bucket, previous_in_key
 from tablewright.operators.updates import update_from
 
 
@@ -65,10 +67,11 @@ def change_log(
     """
     feed = updates.select(key, new_value, *order)
     seqd = previous_in_key(
-        feed, key, order, new_value, bucket, "__prev", "__first", distinct_on=distinct_on, order_key=order_key
+        feed, key, order, new_value, bucket, "__prev", "__first",
+        distinct_on=distinct_on, order_key=order_key, keep_bucket=True,
     )
     rows = base.select(key, F.col(value).alias("__base_value"), *carry)
-    joined = seqd.join(rows, on=key, how="inner")
+    joined = join_per_bucket(seqd, rows, key)
     old = F.when(F.col("__first"), F.col("__base_value")).otherwise(F.col("__prev"))
     out = joined.select(key, *carry, old.alias(old_name), new_value, *order)
     return out.where(~F.col(old_name).eqNullSafe(F.col(new_value)))

@@ -49,6 +49,7 @@ def previous_in_key(
     first_name: str = "is_first",
     distinct_on: str | None = None,
     order_key: Column | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``prev_name``: ``value`` of the previous row of the same ``key`` by ``order``.
 
@@ -62,7 +63,8 @@ def previous_in_key(
 
     ``order_key`` is an optional single column ordered like ``order`` (such as
     :func:`packed_order`); with it the bucket summary is a hash aggregate rather
-    than a second sort of the input.
+    than a second sort of the input. ``keep_bucket`` keeps the bucket column, for
+    :func:`join_per_bucket`.
     """
     b = df.withColumn(BUCKET, bucket).repartition(key, BUCKET)
     if distinct_on is not None:
@@ -85,7 +87,7 @@ def previous_in_key(
             prev_name: F.when(at_start, F.col("__carry")).otherwise(F.col("__prev_in")),
             first_name: at_start & F.col("__first_bucket"),
         }
-    ).drop("__prev_in", "__pos_in", "__carry", "__first_bucket", BUCKET)
+    ).drop("__prev_in", "__pos_in", "__carry", "__first_bucket", *([] if keep_bucket else [BUCKET]))
 
 
 def max_before_in_key(
@@ -132,3 +134,16 @@ def _before_in_key(df, key, order, value, bucket, name, distinct_on, agg, combin
     return j.withColumn(name, both.otherwise(combine(F.col("__carry"), F.col("__in")))).drop(
         "__v", "__in", "__carry", BUCKET
     )
+
+
+def join_per_bucket(scanned: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Inner-join ``rows`` (a table keyed by ``key``) to scanned rows that kept their bucket.
+
+    ``scanned`` already sits in ``(key, bucket)`` partitions. Instead of moving it
+    again by ``key`` alone, which would gather a hot key in one partition, each row
+    of ``rows`` is copied to every ``(key, bucket)`` present in ``scanned`` and the
+    join is made on ``(key, bucket)``: only ``rows`` and the bucket list move.
+    """
+    buckets = scanned.select(key, BUCKET).distinct()
+    replicated = rows.join(buckets, on=key, how="inner")
+    return scanned.join(replicated, on=[key, BUCKET], how="inner").drop(BUCKET)

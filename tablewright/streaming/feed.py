@@ -37,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.sequence import (
     hour_bucket,
+    join_per_bucket,
     max_before_in_key,
     packed_order,
     previous_in_key,
@@ -165,13 +166,13 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
     )
     kept = scanned.where(~F.col("__late")).select("App", "NewPrice", *ORDER, "__state")
     seqd = previous_in_key(
-        kept, "App", ORDER, "NewPrice", hour_bucket("UpdatedTime"), "__prev", "__first", order_key=packed_order(*ORDER)
+        kept, "App", ORDER, "NewPrice", hour_bucket("UpdatedTime"), "__prev", "__first",
+        order_key=packed_order(*ORDER), keep_bucket=True,
     )
     base = apps.select("App", F.col("Price").alias("__base"))
     old = F.when(F.col("__first"), F.col("__base")).otherwise(F.col("__prev"))
     log = (
-        seqd.where(~F.col("__state"))
-        .join(base, on="App", how="inner")
+        join_per_bucket(seqd.where(~F.col("__state")), base, "App")
         .select("App", old.alias("OldPrice"), "NewPrice", *ORDER)
         .where(~F.col("OldPrice").eqNullSafe(F.col("NewPrice")))
     )
