@@ -54,3 +54,21 @@ def test_filters_and_pruning_reach_the_scan(spark, sf0001):
 
 def test_top_k_needs_no_full_sort(spark, sf0001):
     assert "TakeOrderedAndProject" in _plan(A.top_revenue_categories(spark, sf0001))
+
+
+def test_feed_scans_sort_the_feed_once(spark, sf0001):
+    """Bucket summaries over the price feed are hash aggregates, and the feed is only
+    partitioned by (app, bucket): the change log joins listing rows per bucket."""
+    from tablewright.sources.tables import apps, price_updates
+
+    log_plan = _plan(P.price_change_log(apps(spark, sf0001), price_updates(spark, sf0001)))
+    late_plan = _plan(P.late_price_updates(spark, sf0001))
+    for plan in (log_plan, late_plan):
+        assert "SortAggregate" not in plan
+    shuffles = [line for line in log_plan.splitlines() if "Exchange hashpartitioning(" in line]
+    feed_shuffles = [line for line in shuffles if "__bucket" in line]
+    key_only = [line for line in shuffles if "__bucket" not in line]
+    assert feed_shuffles and all("REPARTITION_BY_COL" in line for line in feed_shuffles)
+    # shuffles by app alone move small tables only: here the per-bucket summary (the
+    # listing rows are broadcast at this size; on large tables they move, the feed does not)
+    assert len(key_only) <= 1
