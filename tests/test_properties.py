@@ -113,3 +113,44 @@ def test_packed_order_orders_like_the_pair(spark, pairs):
     got = [r.i for r in df.orderBy(packed_order("t", "s"), "i").collect()]
     want = [i for i, _ in sorted(enumerate(pairs), key=lambda x: (x[1][0], x[1][1], x[0]))]
     assert got == want
+
+
+@SETTINGS
+@given(
+    pairs=st.lists(
+        st.tuples(st.integers(-(10**15), 10**15), st.integers(-(10**9), 10**9)), min_size=1, max_size=40
+    ),
+    num_scale=st.integers(0, 4),
+    out_scale=st.integers(0, 4),
+)
+def test_round_ratio_is_exact_half_away_from_zero(spark, pairs, num_scale, out_scale):
+    import decimal
+
+    from tablewright.functions.numeric import round_ratio
+
+    df = spark.createDataFrame([(i, n, d) for i, (n, d) in enumerate(pairs)], "i int, n long, d long")
+    got = {r.i: r.q for r in df.select("i", round_ratio(F.col("n"), F.col("d"), num_scale, out_scale).alias("q")).collect()}
+    ctx = decimal.Context(prec=80, rounding=decimal.ROUND_HALF_UP)
+    for i, (n, d) in enumerate(pairs):
+        if d == 0:
+            assert got[i] is None
+            continue
+        exact = ctx.divide(decimal.Decimal(n).scaleb(-num_scale), decimal.Decimal(d))
+        want = exact.quantize(decimal.Decimal(1).scaleb(-out_scale), rounding=decimal.ROUND_HALF_UP, context=ctx)
+        assert got[i] == want, (n, d, num_scale, out_scale, got[i], want)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 9)), min_size=1, max_size=30),
+    source=st.dictionaries(st.sampled_from(["a", "b", "z"]), st.integers(100, 109), max_size=3),
+)
+def test_update_from_keeps_rows_and_only_changes_matches(spark, rows, source):
+    from tablewright.operators.updates import update_from
+
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "i int, k string, v int")
+    src = spark.createDataFrame(list(source.items()) or [("none", 0)], "k string, nv int").where(F.col("k") != "none")
+    got = {r.i: r.v for r in update_from(df, src, ["k"], {"v": "nv"}).collect()}
+    assert len(got) == len(rows)
+    for i, (k, v) in enumerate(rows):
+        assert got[i] == (source[k] if k in source else v)
