@@ -49,7 +49,7 @@ def _pipeline(spark: SparkSession, data_dir: str, name: str) -> FeedPipeline:
 def dedupe_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct update of the feed, written by the checkpointed de-duplication stream."""
     pipe = _pipeline(spark, data_dir, "dedupe_price_updates")
-    return spark.read.schema(S.FEED_SCHEMA).parquet(pipe.deduped)
+    return S.read_table(spark, pipe.deduped, S.FEED_SCHEMA)
 
 
 def run_price_audit_stream(spark: SparkSession, apps_df: DataFrame, pipe: FeedPipeline) -> None:
@@ -62,7 +62,7 @@ def price_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change log captured continuously from the feed; late updates go to a side table."""
     pipe = _pipeline(spark, data_dir, "price_audit_stream")
     run_price_audit_stream(spark, apps(spark, data_dir), pipe)
-    return spark.read.parquet(pipe.path("change_log")).drop("batch_id")
+    return S.read_table(spark, pipe.path("change_log"), S.CHANGE_LOG)
 
 
 def update_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

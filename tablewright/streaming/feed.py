@@ -62,6 +62,43 @@ class Trigger:
         return writer.trigger(availableNow=True)
 
 
+CHANGE_LOG = T.StructType(
+    [
+        T.StructField("App", T.StringType()),
+        T.StructField("OldPrice", T.DecimalType(4, 2)),
+        T.StructField("NewPrice", T.DecimalType(4, 2)),
+        T.StructField("UpdatedTime", T.TimestampNTZType()),
+        T.StructField("seq", T.LongType()),
+    ]
+)
+LATE_UPDATES = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("App", T.StringType()),
+        T.StructField("NewPrice", T.DecimalType(4, 2)),
+        T.StructField("UpdatedTime", T.TimestampNTZType()),
+        T.StructField("ArrivedTime", T.TimestampNTZType()),
+        T.StructField("delay_seconds", T.LongType()),
+    ]
+)
+HOURLY_COUNTS = T.StructType(
+    [
+        T.StructField("App", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_end", T.TimestampNTZType()),
+        T.StructField("updates", T.LongType()),
+        T.StructField("null_prices", T.LongType()),
+    ]
+)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A sink's table with its schema; empty when no micro-batch has written it yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The price feed at ``path`` read as a stream with its declared schema.
 
@@ -245,6 +282,8 @@ def start_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
     """Final counts: for each (app, window) the total written by the newest batch."""
+    if not exists(spark, target):
+        return spark.createDataFrame([], HOURLY_COUNTS)
     changes = spark.read.parquet(target)
     latest = changes.groupBy("App", "window_start").agg(
         F.max_by(F.struct("window_end", "updates", "null_prices"), "batch_id").alias("r")

@@ -162,3 +162,25 @@ def test_stream_stops_on_request_and_resumes(spark, sf0001, tmp_path):
         assert not q.isActive
     got = spark.read.parquet(pipe.deduped)
     assert got.count() == got.select("seq").distinct().count() == price_updates(spark, sf0001).select("seq").distinct().count()
+
+
+def test_streams_on_an_empty_feed(spark, sf0001, tmp_path):
+    """With no updates at all every streaming job still returns its (empty) table."""
+    data = tmp_path / "empty_feed"
+    data.mkdir()
+    spark.createDataFrame([], S.FEED_SCHEMA).write.parquet(str(data / "price_updates.parquet"))
+    apps(spark, sf0001).write.parquet(str(data / "apps.parquet"))
+    for job in (FS.dedupe_price_updates, FS.price_audit_stream, FS.update_counts_hourly,
+                FS.current_price_upsert_stream, FS.attack_sessions):
+        assert job(spark, str(data)).count() == 0, job.__name__
+
+
+def test_streams_on_a_feed_folder_without_files(spark, sf0001, tmp_path):
+    """A source folder with no files runs no micro-batch; the jobs still return empty tables."""
+    data = tmp_path / "no_files"
+    (data / "price_updates.parquet").mkdir(parents=True)
+    apps(spark, sf0001).write.parquet(str(data / "apps.parquet"))
+    for job in (FS.dedupe_price_updates, FS.price_audit_stream, FS.update_counts_hourly,
+                FS.current_price_upsert_stream, FS.attack_sessions):
+        out = job(spark, str(data))
+        assert out.count() == 0, job.__name__
