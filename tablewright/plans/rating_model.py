@@ -94,6 +94,13 @@ def predict_ratings(df: DataFrame, seed: int = 7) -> DataFrame:
     scoring = data.where(held_out_rule() | is_target())
     validation_rule = F.abs(F.xxhash64(F.col("a"), F.lit(seed))) % 10 == 0
     fit, valid = training.where(~validation_rule), training.where(validation_rule)
+    if training.isEmpty():
+        # nothing to learn from: every row gets the middle of the rating scale
+        midpoint = F.lit(3).cast("decimal(4,2)")
+        return scoring.select("a", held_out_rule().alias("held_out"), midpoint.alias("predicted_rating"))
+    if fit.isEmpty() or valid.isEmpty():
+        # too few rows to hold some back: fit and choose the blend on all training rows
+        fit, valid = training, training
     prior = fit.select(F.avg("label")).scalar()
     features = ["f_log_votes", "f_cost", "f_online", "f_book", "f_dishes", "f_cuisines", *ENCODED]
     pipeline = Pipeline(
