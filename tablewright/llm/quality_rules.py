@@ -169,7 +169,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts, whether it fails the base rules, and whether it is kept."""
     scores, cutoffs = _cutoffs_of(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels")))
     cutoffs = cutoffs.withColumnRenamed("stratum", "cut_stratum")
-    judged = scores.join(F.broadcast(cutoffs), F.col("stratum").eqNullSafe(F.col("cut_stratum")), "left")
+    judged = scores.join(cutoffs, F.col("stratum").eqNullSafe(F.col("cut_stratum")), "left")
     kept = ~base_failed() & (strictness() <= F.coalesce("cutoff", F.lit(STEPS)))
     return judged.select(
         "doc_id",
