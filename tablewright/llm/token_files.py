@@ -27,7 +27,7 @@ from tablewright.session import run_dir
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SCALE_BITS = 20
-LANES = 1024
+LANES = 4096
 BLOCK_TOKENS = 1 << 20
 CHECKPOINT_STEPS = 256
 LOWEST = np.uint64(1 << 31)

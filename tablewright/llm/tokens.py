@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 _GAP = r"[^\S\x1c-\x1f]"  # Unicode white space; Python's \s has four control characters more
 _PIECES = re.compile(rf"{_GAP}*[\S\x1c-\x1f]+|\s+")
 _SAFE = re.compile(rf"{_GAP}+[^\s\x00]+")
+_SIMPLE = re.compile(" ([A-Za-z]+)([.,]?)")
 _SEPARATOR = " \x00"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_500_000
 _loaded: dict[str, PieceEncoder] = {}
 
 
@@ -41,13 +42,23 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is plain text
         self.cached, self.cache = cached, {}
         self.separator = self._ids([_SEPARATOR])[0]
+        self.marks = {m: x.tobytes() for m, x in zip(("", ".", ","), self._ids(["", ".", ","]))}
+        # where white space is dropped and case ignored, an ASCII word goes to the model as it is
+        self.bare_words = self._ids([" Word"])[0].tobytes() == self._word_ids("Word")
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, word: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
+
     def _learn(self, pieces: list[str]) -> None:
         if len(self.cache) + len(pieces) > self.cached:
             self.cache.clear()
+        if self.bare_words:
+            simple = {p: m.groups() for p in pieces if (m := _SIMPLE.fullmatch(p))}
+            self.cache.update((p, self._word_ids(word) + self.marks[mark]) for p, (word, mark) in simple.items())
+            pieces = [p for p in pieces if p not in simple]
         joined = [p for p in pieces if _SAFE.fullmatch(p)]
         alone = list(set(pieces).difference(joined))
         self.cache.update(zip(alone, (x.tobytes() for x in self._ids(alone))))
