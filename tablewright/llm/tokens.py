@@ -22,7 +22,7 @@ _PIECES = re.compile(rf"{_GAP}*[\S\x1c-\x1f]+|\s+")
 _SAFE = re.compile(rf"{_GAP}+[^\s\x00]+")
 _SIMPLE = re.compile(" ([A-Za-z]+)([.,]?)")
 _SEPARATOR = " \x00"
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 800_000
 _loaded: dict[str, PieceEncoder] = {}
 
 
@@ -40,7 +40,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is plain text
-        self.cached, self.cache = cached, {}
+        self.cached, self.cache, self.older = cached, {}, {}
         self.separator = self._ids([_SEPARATOR])[0]
         self.marks = {m: x.tobytes() for m, x in zip(("", ".", ","), self._ids(["", ".", ","]))}
         # where white space is dropped and case ignored, an ASCII word goes to the model as it is
@@ -53,8 +53,6 @@ class PieceEncoder:
         return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        if len(self.cache) + len(pieces) > self.cached:
-            self.cache.clear()
         if self.bare_words:
             simple = {p: m.groups() for p in pieces if (m := _SIMPLE.fullmatch(p))}
             self.cache.update((p, self._word_ids(word) + self.marks[mark]) for p, (word, mark) in simple.items())
@@ -75,8 +73,12 @@ class PieceEncoder:
         split = [_PIECES.findall(t) for t in texts]
         needed = set(chain.from_iterable(split))
         new = needed.difference(self.cache)
-        if len(self.cache) + len(new) > self.cached:
-            new = needed  # the cache starts anew and must hold all of this call
+        if len(self.cache) + len(new) > self.cached // 2:
+            # half the room is for pieces of before, so that common ones are found again and rare ones go
+            self.older, self.cache, new = self.cache, {}, needed
+        known = {p: self.older[p] for p in new if p in self.older}
+        self.cache.update(known)
+        new = new.difference(known)
         if new:
             self._learn(list(new))
         return [b"".join(map(self.cache.__getitem__, pieces)) for pieces in split]
