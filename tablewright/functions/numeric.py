@@ -52,6 +52,20 @@ def rounded_mean(col: Column | str, scale: int, out_scale: int = 2, precision: i
     )
 
 
+def mean_order(total: Column, n: Column) -> Column:
+    """Orders like the exact mean ``total / n`` of non-negative integers, and is equal only for equal means.
+
+    The quotient's whole part and 36 decimal places, by long division in integers: two
+    means that differ do so within the places that the product of their counts has.
+    """
+    digits, rest = [F.call_function("div", total, n)], total % n
+    for _ in range(4):
+        scaled = rest.cast("decimal(38,0)") * F.lit(10**9).cast("decimal(10,0)")
+        digits.append(F.call_function("div", scaled, n.cast("decimal(20,0)")))
+        rest = (scaled % n.cast("decimal(20,0)")).cast("long")
+    return F.struct(*[d.alias(f"d{i}") for i, d in enumerate(digits)])
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` as a double, NULL when ``whole`` is 0."""
     return F.try_divide(part.cast("double") * 100.0, whole.cast("double"))

@@ -31,16 +31,23 @@ from tablewright.operators.sequence import join_per_bucket, previous_in_key
 from tablewright.operators.updates import update_from
 
 
-def latest_per_key(updates: DataFrame, key: str, order: Sequence[str], new_value: str, name: str) -> DataFrame:
-    """One row per key: the ``new_value`` of its last update by ``order``."""
-    return updates.groupBy(key).agg(F.max_by(new_value, F.struct(*order)).alias(name))
+def latest_per_key(
+    updates: DataFrame, key: str, order: Sequence[str], new_value: str, name: str, order_key: Column | None = None
+) -> DataFrame:
+    """One row per key: the ``new_value`` of its last update by ``order``.
+
+    With ``order_key``, one column ordered like ``order``, this is a hash aggregate.
+    """
+    ordering = order_key if order_key is not None else F.struct(*order)
+    return updates.groupBy(key).agg(F.max_by(new_value, ordering).alias(name))
 
 
 def apply_updates(
-    base: DataFrame, updates: DataFrame, key: str, value: str, new_value: str, order: Sequence[str]
+    base: DataFrame, updates: DataFrame, key: str, value: str, new_value: str, order: Sequence[str],
+    order_key: Column | None = None,
 ) -> DataFrame:
     """Every base row, with ``value`` set by the last update of its key; unknown keys do nothing."""
-    latest = latest_per_key(updates, key, order, new_value, "__latest")
+    latest = latest_per_key(updates, key, order, new_value, "__latest", order_key)
     return update_from(base, latest, [key], {value: "__latest"})
 
 

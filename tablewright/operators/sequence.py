@@ -3,7 +3,7 @@
 ``lag`` or a running maximum over ``Window.partitionBy(key)`` sends every row of a key
 to one task; in a feed where one key receives a third of all rows that task holds a
 third of the data. These operators split each key into time buckets (any column
-that does not decrease along the order, such as the hour of the first order
+that does not decrease along the order, such as the minute of the first order
 column), scan within ``(key, bucket)`` with a window, and carry the state across
 bucket borders with a second window over one summary row per ``(key, bucket)``.
 The only per-key window runs on the summary, whose size is bounded by the number
@@ -21,20 +21,26 @@ from pyspark.sql import functions as F
 BUCKET = "__bucket"
 
 
-def hour_bucket(col: str) -> Column:
-    """Default bucket: the timestamp truncated to its hour."""
-    return F.date_trunc("hour", F.col(col))
+def wall_clock_micros(col: str) -> Column:
+    """Microseconds since 1970 of a timestamp without zone, whatever the session's time zone."""
+    t = F.col(col)
+    minutes = (F.datediff(t, F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def minute_bucket(col: str) -> Column:
+    """Default bucket: the minute of the timestamp, so that a burst of one key is spread too."""
+    return F.floor(wall_clock_micros(col) / 60_000_000)
 
 
 def packed_order(time_col: str, id_col: str) -> Column:
     """One decimal(38,0) that orders exactly like ``(time_col, id_col)``.
 
-    Microseconds since 1970 (time-zone free for timestamps without zone) times
+    Microseconds since 1970 (see :func:`wall_clock_micros`) times
     2**64, plus the 64-bit id shifted to be non-negative. A maximum over it is an
     ordinary hash aggregate, where a maximum over a struct needs a sort.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(time_col).cast("timestamp_ntz")).cast("decimal(38,0)")
+    micros = wall_clock_micros(time_col).cast("decimal(38,0)")
     shifted = F.col(id_col).cast("decimal(38,0)") + F.lit(decimal.Decimal(2**63)).cast("decimal(38,0)")
     return micros * F.lit(decimal.Decimal(2**64)).cast("decimal(38,0)") + shifted
 

@@ -6,7 +6,7 @@ share of its rows on a few apps. Updates apply in ``(UpdatedTime, seq)`` order a
 set the price of every apps row with exactly that name.
 
 Building blocks come from :mod:`tablewright.operators.changes`; the ordered scan
-per app is bucketed by the hour of ``UpdatedTime`` so that a hot app is spread
+per app is bucketed by the minute of ``UpdatedTime`` so that a hot app is spread
 over many tasks. Jobs that the audit writes (backup snapshot, change log, new
 table version, rejects) go under the session's checkpoint folder.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import changes
 from tablewright.operators.ranking import top_k
-from tablewright.operators.sequence import hour_bucket, max_before_in_key, packed_order
+from tablewright.operators.sequence import minute_bucket, max_before_in_key, packed_order
 from tablewright.session import run_dir
 from tablewright.sources.tables import apps, price_updates
 
@@ -40,7 +40,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 3, 15, 12, 0, 0)
 
 def distinct_updates(feed: DataFrame) -> DataFrame:
     """One row per update: repeated deliveries share ``seq`` and are whole copies."""
-    return feed.dropDuplicates([ID])
+    return feed.distinct()
 
 
 def valid_updates(feed: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] =
         "Price",
         "NewPrice",
         ORDER,
-        hour_bucket("UpdatedTime"),
+        minute_bucket("UpdatedTime"),
         "OldPrice",
         carry=carry,
         distinct_on=ID,
@@ -68,7 +68,9 @@ def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] =
 
 def updated_prices(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Every base row with the price of its app's last valid update (repeats cannot change a maximum)."""
-    return changes.apply_updates(base, valid_updates(feed), KEY, "Price", "NewPrice", ORDER)
+    return changes.apply_updates(
+        base, valid_updates(feed), KEY, "Price", "NewPrice", ORDER, packed_order("UpdatedTime", ID)
+    )
 
 
 # ---------------------------------------------------------------- the audit job
@@ -102,7 +104,7 @@ def run_price_audit(spark: SparkSession, base: DataFrame, feed: DataFrame, root:
     rejected_path = os.path.join(root, "rejected_updates")
     base.write.mode("errorifexists").parquet(backup_path)
     backup = base.sparkSession.read.parquet(backup_path)
-    distinct_updates(feed).where(F.col("NewPrice").isNull()).write.mode("errorifexists").parquet(rejected_path)
+    distinct_updates(feed.where(F.col("NewPrice").isNull())).write.mode("errorifexists").parquet(rejected_path)
     price_change_log(backup, feed).write.mode("append").parquet(log_path)
     updated_prices(backup, feed).write.mode("errorifexists").parquet(updated_path)
     read = spark.read
@@ -283,7 +285,7 @@ def late_updates(feed: DataFrame) -> DataFrame:
     """
     v = valid_updates(feed)
     key = packed_order("UpdatedTime", ID)
-    scanned = max_before_in_key(v, KEY, ARRIVAL, key, hour_bucket("ArrivedTime"), "__seen", distinct_on=ID)
+    scanned = max_before_in_key(v, KEY, ARRIVAL, key, minute_bucket("ArrivedTime"), "__seen", distinct_on=ID)
     late = scanned.where(F.col("__seen") > key)
     return late.select(
         ID, KEY, "NewPrice", "UpdatedTime", "ArrivedTime",

@@ -98,10 +98,6 @@ def predict_ratings(df: DataFrame, seed: int = 7) -> DataFrame:
         # nothing to learn from: every row gets the middle of the rating scale
         midpoint = F.lit(3).cast("decimal(4,2)")
         return scoring.select("a", held_out_rule().alias("held_out"), midpoint.alias("predicted_rating"))
-    if fit.isEmpty() or valid.isEmpty():
-        # too few rows to hold some back: fit and choose the blend on all training rows
-        fit, valid = training, training
-    prior = fit.select(F.avg("label")).scalar()
     features = ["f_log_votes", "f_cost", "f_online", "f_book", "f_dishes", "f_cuisines", *ENCODED]
     pipeline = Pipeline(
         stages=[
@@ -109,19 +105,21 @@ def predict_ratings(df: DataFrame, seed: int = 7) -> DataFrame:
             GBTRegressor(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed),
         ]
     )
-    model = pipeline.fit(_encode(fit, fit, prior))
-
-    def scored(rows: DataFrame) -> DataFrame:
-        return _baseline(model.transform(_encode(rows, fit, prior)), fit, prior)
-
-    v = scored(valid)
-    errors = v.agg(
-        *[F.avg(F.abs(F.col("prediction") * w + F.col("baseline") * (1 - w) - F.col("label"))).alias(f"w{i}")
-          for i, w in enumerate(BLEND_WEIGHTS)]
-    ).first()
-    best = min(range(len(BLEND_WEIGHTS)), key=lambda i: errors[f"w{i}"] if errors[f"w{i}"] is not None else 0.0)
-    w = BLEND_WEIGHTS[best]
-    out = scored(scoring)
+
+    def learn_and_score(known: DataFrame, rows: DataFrame) -> DataFrame:
+        prior = known.select(F.avg("label")).scalar()
+        model = pipeline.fit(_encode(known, known, prior))
+        return _baseline(model.transform(_encode(rows, known, prior)), known, prior)
+
+    # rows held back choose the blend; the model that is used then learns from all training rows
+    w = BLEND_WEIGHTS[len(BLEND_WEIGHTS) // 2]
+    if not fit.isEmpty() and not valid.isEmpty():
+        errors = learn_and_score(fit, valid).agg(
+            *[F.avg(F.abs(F.col("prediction") * x + F.col("baseline") * (1 - x) - F.col("label"))).alias(f"w{i}")
+              for i, x in enumerate(BLEND_WEIGHTS)]
+        ).first()
+        w = BLEND_WEIGHTS[min(range(len(BLEND_WEIGHTS)), key=lambda i: errors[f"w{i}"])]
+    out = learn_and_score(training, scoring)
     blended = F.col("prediction") * w + F.col("baseline") * (1 - w)
     clipped = F.least(F.greatest(blended, F.lit(1.0)), F.lit(5.0))
     return out.select(

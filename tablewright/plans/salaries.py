@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numeric import percent, round_ratio
+from tablewright.functions.numeric import mean_order, percent, round_ratio
 from tablewright.operators.grouping import compare_to_group_mean, conditional_share
 from tablewright.operators.ranking import best_per_group, dense_rank_within, top_k
 from tablewright.operators.trends import growth_streak, latest_period, period_means, sustained_growth
@@ -109,7 +109,7 @@ WHERE CAST(en.salary_in_usd AS HUGEINT) * m.n >= m.s
 def best_location_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the locations with the highest mean pay, ties kept."""
     df = salaries(spark, data_dir)
-    means = df.groupBy(LOCATION, TITLE).agg(F.avg(PAY).alias("__mean"))
+    means = df.groupBy(LOCATION, TITLE).agg(mean_order(F.sum(PAY), F.count(PAY)).alias("__mean"))
     return best_per_group(means, [TITLE], "__mean").select(LOCATION, TITLE)
 
 
@@ -375,8 +375,9 @@ def location_title_pay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Aggregates first, so the ranking window sees one row per (title, location).
     """
     df = salaries(spark, data_dir)
-    g = df.groupBy(TITLE, LOCATION).agg(F.count(F.lit(1)).alias("rows"), F.avg(PAY).alias("avg_salary"))
-    return dense_rank_within(g, [TITLE], "avg_salary", "pay_rank")
+    exact = mean_order(F.sum(PAY), F.count(PAY)).alias("__mean")
+    g = df.groupBy(TITLE, LOCATION).agg(F.count(F.lit(1)).alias("rows"), F.avg(PAY).alias("avg_salary"), exact)
+    return dense_rank_within(g, [TITLE], "__mean", "pay_rank").drop("__mean")
 
 
 LOCATION_TITLE_PAY_RANK_SQL = """
@@ -471,8 +472,9 @@ SELECT *, count(*)::BIGINT AS copies FROM salaries GROUP BY ALL HAVING count(*)
 def top_paying_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` titles with the highest mean pay; ties by title."""
     df = salaries(spark, data_dir)
-    g = df.groupBy(TITLE).agg(F.avg(PAY).alias("avg_salary"), F.count(F.lit(1)).alias("rows"))
-    return top_k(g, "avg_salary", k, [TITLE])
+    exact = mean_order(F.sum(PAY), F.count(PAY)).alias("__mean")
+    g = df.groupBy(TITLE).agg(F.avg(PAY).alias("avg_salary"), F.count(F.lit(1)).alias("rows"), exact)
+    return top_k(g, "__mean", k, [TITLE]).drop("__mean")
 
 
 TOP_PAYING_TITLES_SQL = """

@@ -43,8 +43,9 @@ LINES_PER_BUCKET = 4096
 # or unquoted text without commas or quotes.
 _QUOTED = r'"(?:[^"\\]|\\"|\\(?!")|"")*+"'
 _FIELD = _QUOTED + r'|[^,"]*'
-_RECORD = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*$"
-_FIELD_AT = r"(?:^|,)(" + _FIELD + r")"
+# Both are matched against the record with a comma put before it, so that every field has one.
+_RECORD = r"\A(?:,(?:" + _FIELD + r"))++\z"
+_FIELD_AT = r",(" + _FIELD + r")"
 
 REASONS = ("malformed", "field_count", "null", "type", "length")
 
@@ -56,7 +57,7 @@ def _opens(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """Raw fields of a well-formed record, quotes still on (array<string>)."""
-    return F.regexp_extract_all(record, F.lit(_FIELD_AT), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AT), 1)
 
 
 def field_value(raw: Column) -> Column:
@@ -75,7 +76,7 @@ def _values(record: Column) -> Column:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header, trailing CR dropped, a final empty line removed."""
-    body = lines.select("file", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+    body = lines.select("file", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     last = lines.groupBy("file").agg(F.max("line_no").alias("__last"))
     body = body.join(last, on="file", how="inner")
     keep = (F.col("line_no") > 1) & ~((F.col("line_no") == F.col("__last")) & (F.col("line") == F.lit("")))
@@ -167,14 +168,14 @@ def records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> tuple
 def _type_ok(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         target = "int" if isinstance(dtype, T.IntegerType) else "bigint"
-        return value.rlike(r"^-?[0-9]+$") & value.try_cast(target).isNotNull()
+        return value.rlike(r"\A-?[0-9]+\z") & value.try_cast(target).isNotNull()
     if isinstance(dtype, T.DecimalType):
         bound = 10 ** (dtype.precision - dtype.scale)
-        pattern = r"^-?[0-9]+(\.[0-9]{1," + str(dtype.scale) + r"})?$"
+        pattern = r"\A-?[0-9]+(\.[0-9]{1," + str(dtype.scale) + r"})?\z"
         parsed = value.try_cast("decimal(38,10)")
         return value.rlike(pattern) & parsed.isNotNull() & (F.abs(parsed) < F.lit(bound))
     if isinstance(dtype, T.DateType):
-        return value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & value.try_cast("date").isNotNull()
+        return value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull()
     return F.lit(True)
 
 
@@ -194,7 +195,7 @@ def _reason(values: Column, schema: T.StructType) -> Column:
 
 def check_records(recs: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``values`` (array of field values) and ``reason`` (NULL for a valid record)."""
-    well_formed = F.col("record").rlike(_RECORD)
+    well_formed = F.concat(F.lit(","), F.col("record")).rlike(_RECORD)
     vals = F.when(well_formed, _values(F.col("record")))
     with_vals = recs.withColumn("values", vals)
     reason = F.when(~well_formed, F.lit("malformed")).otherwise(_reason(F.col("values"), schema))
@@ -228,7 +229,7 @@ def checked_all(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame
     """
     recs, unterminated = records(clean_lines(lines))
     ds = dataset_of(F.col("file"))
-    well_formed = F.col("record").rlike(_RECORD)
+    well_formed = F.concat(F.lit(","), F.col("record")).rlike(_RECORD)
     checked = recs.withColumn("dataset", ds).withColumn("values", F.when(well_formed, _values(F.col("record"))))
     reason = None
     for name, schema in schemas.items():
@@ -284,7 +285,7 @@ def header_report(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFra
     """Per file: header field count, positions whose name differs from the schema, record lines."""
     ds = dataset_of(F.col("file"))
     names = F.create_map(*[x for d, s in schemas.items() for x in (F.lit(d), F.array(*map(F.lit, s.fieldNames())))])
-    clean = lines.select("file", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+    clean = lines.select("file", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
     header = clean.where(F.col("line_no") == 1).select(
         "file", F.transform(split_fields(F.col("line")), _unquote_header).alias("__h")
     )

@@ -36,12 +36,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.sequence import (
-    hour_bucket,
     join_per_bucket,
     max_before_in_key,
+    minute_bucket,
     packed_order,
     previous_in_key,
     sum_before_in_key,
+    wall_clock_micros,
 )
 from tablewright.session import child_dirs, exists, is_file
 from tablewright.sources.tables import PRICE_UPDATES
@@ -119,22 +120,14 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def start_dedupe(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    trigger: Trigger = Trigger(), max_files_per_trigger: int | None = None, retention: str | None = None,
+    trigger: Trigger = Trigger(), max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Write one row per distinct ``seq`` of the feed at ``source`` to the table ``target``.
 
-    By default every seen ``seq`` stays in the state store, which is exact for any
-    delay between repeated deliveries. ``retention`` (such as ``"3 days"``) bounds the
-    state instead: a ``seq`` is forgotten once arrivals have moved that far past it,
-    so only repeats delivered within that time are recognised.
+    Every seen ``seq`` stays in the state store, which is exact for any delay between
+    repeated deliveries and never loses an update that arrives late.
     """
-    feed = feed_stream(spark, source, max_files_per_trigger)
-    if retention is None:
-        distinct = feed.dropDuplicates(["seq"])
-    else:
-        # watermarks need a zoned timestamp
-        marked = feed.withColumn("__arrived", F.col("ArrivedTime").cast("timestamp"))
-        distinct = marked.withWatermark("__arrived", retention).dropDuplicatesWithinWatermark(["seq"]).drop("__arrived")
+    distinct = feed_stream(spark, source, max_files_per_trigger).dropDuplicates(["seq"])
     writer = (
         distinct.writeStream.format("parquet")
         .option("path", target)
@@ -194,7 +187,7 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
     )
     key = packed_order(*ORDER)
     scanned = max_before_in_key(
-        rows.unionByName(stored), "App", ARRIVAL, key, hour_bucket("ArrivedTime"), "__seen"
+        rows.unionByName(stored), "App", ARRIVAL, key, minute_bucket("ArrivedTime"), "__seen"
     ).withColumn("__late", F.coalesce(F.col("__seen") > key, F.lit(False)) & ~F.col("__state"))
     scanned = scanned.persist()
     late = scanned.where("__late").select(
@@ -203,7 +196,7 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
     )
     kept = scanned.where(~F.col("__late")).select("App", "NewPrice", *ORDER, "__state")
     seqd = previous_in_key(
-        kept, "App", ORDER, "NewPrice", hour_bucket("UpdatedTime"), "__prev", "__first",
+        kept, "App", ORDER, "NewPrice", minute_bucket("UpdatedTime"), "__prev", "__first",
         order_key=packed_order(*ORDER), keep_bucket=True,
     )
     base = apps.select("App", F.col("Price").alias("__base"))
@@ -384,11 +377,11 @@ def session_batch(updates: DataFrame, state: DataFrame, gap_seconds: int = 30 *
         F.col("prices").alias("p"), F.lit(0).alias("__kind"), F.lit(0).cast("bigint").alias("__id"),
     )
     order = ["s", "__kind", "__id"]
-    bucket = F.date_trunc("hour", F.col("s"))
+    bucket = minute_bucket("s")
     intervals = stored.unionByName(points)
     a = max_before_in_key(intervals, "App", order, F.col("e"), bucket, "__end_before")
-    gap = F.unix_timestamp("s") - F.unix_timestamp("__end_before")
-    a = a.withColumn("__opens", F.when(F.col("__end_before").isNull() | (gap > gap_seconds), 1).otherwise(0))
+    gap = wall_clock_micros("s") - wall_clock_micros("__end_before")
+    a = a.withColumn("__opens", F.when(F.col("__end_before").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
     b = sum_before_in_key(a, "App", order, F.col("__opens"), bucket, "__opened_before")
     b = b.withColumn("__session", F.col("__opened_before") + F.col("__opens"))
     sessions = b.groupBy("App", "__session").agg(

@@ -203,6 +203,19 @@ EDGE_FILES = {
         "2024,SE,FT,,100,USD,100,US,0,US,M\r",
         "",
     ],
+    "salaries/edge_ends.csv": [
+        "work_year,level,type,title,salary,cur,usd,res,remote,loc,size",
+        '"2024',
+        '",SE,FT,x,100,USD,100,US,0,US,M',
+        ",SE,FT,x,100,USD,100,US,0,US,M",
+        "," * 30_000,
+        "2024,SE,FT,x,100,USD,100,US,0,US,M",
+    ],
+    "apps/edge_first.csv": [
+        "App,Category,Rating,Reviews,Size,Installs,Type,Price,Content,Genres,Updated,Cur,Android",
+        ",GAME,4.5,10,14M,1000,Free,0,Everyone,Action,2020-01-01,1.0,4.0 and up",
+        ",extra,GAME,4.5,10,14M,1000,Free,0,Everyone,Action,2020-01-01,1.0,4.0 and up",
+    ],
     "apps/edge.csv": [
         "App,Category,Rating,Reviews,Size,Installs,Type,Price,Content,Genres,Updated,Cur,Android",
         'Quoted "App",GAME,4.5,10,14M,1000,Free,0,Everyone,Action,2020-01-01,1.0,4.0 and up',

@@ -137,17 +137,6 @@ def test_session_rule_and_late_bridge(spark):
     assert merged == [(minutes(0), minutes(30), 2, 2), (minutes(60, 1), minutes(120), 3, 2)]
 
 
-def test_dedupe_with_bounded_retention(spark, sf0001, tmp_path):
-    from tablewright.session import table_path
-
-    pipe = FS.FeedPipeline(str(tmp_path / "bounded"))
-    S.start_dedupe(
-        spark, table_path(sf0001, "price_updates"), pipe.deduped, pipe.checkpoint("dedupe"), retention="7 days"
-    ).awaitTermination()
-    got = spark.read.parquet(pipe.deduped)
-    assert got.count() == got.select("seq").distinct().count() == price_updates(spark, sf0001).select("seq").distinct().count()
-
-
 def test_stream_stops_on_request_and_resumes(spark, sf0001, tmp_path):
     """A continuously running de-duplication stream is stopped, restarted, and loses or repeats nothing."""
     from tablewright.session import table_path
