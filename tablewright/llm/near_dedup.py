@@ -130,11 +130,12 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 
 
 def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Each distinct ``fingerprint`` with ``component_id``, the smallest ``doc_id`` it is linked to.
+    """Each distinct ``fingerprint`` with its group.
 
-    ``prints`` has one row per document (``doc_id``, ``fingerprint``). Links are followed
-    through any number of documents. A null ``doc_id`` takes part in linking but names a
-    group only if the group has no other id: then ``component_id`` is null.
+    ``component_id`` is the smallest ``doc_id`` it is linked to and ``root`` a fingerprint that
+    stands for the group. ``prints`` has one row per document (``doc_id``, ``fingerprint``).
+    Links are followed through any number of documents. A null ``doc_id`` takes part in
+    linking; where a group has no other id, its ``component_id`` is null.
     """
     values = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected_components(fingerprint_links(values, max_bits))
@@ -142,26 +143,30 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("fingerprint", "component_id")
+    return rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    All columns are returned as they came. Where several rows share that id, the smallest
-    row in column order stays. Groups without any id keep their smallest row.
+    All columns are returned as they came. Where several rows of a group share that id, the
+    smallest fingerprint and then the smallest row in column order stays. Groups without any
+    id keep a row by the same rule.
     """
-    name = free_name(docs, "fingerprint")
-    marked = with_fingerprint(docs, name, shingle_words)
-    prints = stored(marked.select("doc_id", F.col(name).alias("fingerprint")), "prints")
-    groups = near_duplicate_groups(prints, max_bits)
-    keepers = prints.join(groups, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = keepers.groupBy("component_id", "doc_id").agg(F.min("fingerprint").alias("keep_print"))
-    keepers = keepers.select(F.col("doc_id").alias("keep_id"), "keep_print").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col(name) == F.col("keep_print"))
-    kept = marked.join(keepers, same, "left_semi")
+    name, keep_id, keep_print, copies = (free_name(docs, n) for n in ("fingerprint", "keep_id", "keep_print", "copies"))
+    marked = stored(with_fingerprint(docs, name, shingle_words), "fingerprinted")
+    prints = marked.select("doc_id", F.col(name).alias("fingerprint"))
+    named = prints.join(near_duplicate_groups(prints, max_bits), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    rows = named.groupBy("root", "doc_id", "fingerprint").agg(F.count("*").alias("rows"))
+    keepers = rows.groupBy("root", "doc_id").agg(F.min(F.struct("fingerprint", "rows")).alias("keep"))
+    # stored, so that the join below is planned from the table's measured size
+    keepers = stored(
+        keepers.select(F.col("doc_id").alias(keep_id), F.col("keep.fingerprint").alias(keep_print), F.col("keep.rows").alias(copies)), "keepers"
+    )
+    kept = marked.join(keepers, F.col("doc_id").eqNullSafe(F.col(keep_id)) & (F.col(name) == F.col(keep_print)))
     row = F.min(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("row")
-    return kept.groupBy("doc_id", name).agg(row).select("row.*")
+    repeated = kept.where(F.col(copies) > 1).groupBy(keep_id, keep_print).agg(row).select("row.*")
+    return kept.where(F.col(copies) == 1).select(*[F.col(f"`{c}`") for c in docs.columns]).union(repeated)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

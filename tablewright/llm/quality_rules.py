@@ -143,12 +143,9 @@ def select_cutoffs(scored: DataFrame, labels: DataFrame, max_risk: float = MAX_R
     return proven.groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 
-def _cutoffs_of(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    scores = stored(
-        counted(docs.select("doc_id", "lang", "text")).select("doc_id", F.col("lang").alias("stratum"), "counts"), "quality"
-    )
+def _cutoffs_of(scores: DataFrame, labels: DataFrame) -> DataFrame:
     passing = scores.where(~base_failed()).select("doc_id", "stratum", strictness().alias("score"))
-    return scores, stored(select_cutoffs(passing, labels), "cutoffs")
+    return stored(select_cutoffs(passing, labels), "cutoffs")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -157,17 +154,20 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     All columns and repeated rows are kept as they came. Null texts count as empty and are
     rejected; a null language is a stratum of its own.
     """
-    _, cutoffs = _cutoffs_of(docs, labels)
-    name = free_name(docs, "counts")
-    cutoffs = cutoffs.select(F.col("stratum").alias("cut_stratum"), F.col("cutoff").alias("cut_at"))
-    marked = counted(docs, name).where(~base_failed(name))
-    joined = marked.join(cutoffs, F.col("lang").eqNullSafe(F.col("cut_stratum")) & (strictness(name) > F.col("cut_at")), "left_anti")
-    return joined.drop(name)
+    name, stratum, cutoff = (free_name(docs, n) for n in ("counts", "stratum", "cutoff"))
+    # stored with the texts, so that each text is counted once
+    marked = stored(counted(docs, name), "counted")
+    cutoffs = _cutoffs_of(marked.select("doc_id", F.col("lang").alias("stratum"), F.col(name).alias("counts")), labels)
+    cutoffs = cutoffs.select(F.col("stratum").alias(stratum), F.col("cutoff").alias(cutoff))
+    too_odd = F.col("lang").eqNullSafe(F.col(stratum)) & (strictness(name) > F.col(cutoff))
+    return marked.where(~base_failed(name)).join(cutoffs, too_odd, "left_anti").drop(name)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts, whether it fails the base rules, and whether it is kept."""
-    scores, cutoffs = _cutoffs_of(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels")))
+    docs = documents(spark, data_dir).select("doc_id", "lang", "text")
+    scores = stored(counted(docs).select("doc_id", F.col("lang").alias("stratum"), "counts"), "quality")
+    cutoffs = _cutoffs_of(scores, spark.read.parquet(table_path(data_dir, "labels")))
     cutoffs = cutoffs.withColumnRenamed("stratum", "cut_stratum")
     judged = scores.join(cutoffs, F.col("stratum").eqNullSafe(F.col("cut_stratum")), "left")
     kept = ~base_failed() & (strictness() <= F.coalesce("cutoff", F.lit(STEPS)))

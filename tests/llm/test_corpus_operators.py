@@ -90,6 +90,15 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == {v: min(i for x in group[v] for i in ids[x]) for v in values}
 
 
+def test_documents_sharing_an_id_stay_unless_alike(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(200)) for w in ("sun", "rock", "fish"))
+    rows = [(None, one, "a"), (None, other, "b"), (None, other, "a"), (5, one + " end", "c"), (7, third, "d"), (7, third, "d"), (7, "few words", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, keep_id string")
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[3], rows[4], rows[6]], key=str)
+
+
 def test_links_span_a_dense_group(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "ANCHOR_BLOCK", 8)
     centre = rng.getrandbits(63)
