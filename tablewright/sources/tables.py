@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables and a reader that enforces them.
+"""Declared schemas of the raw tables and a reader that enforces them.
 
 Schemas are declared, never inferred. Reading through :func:`read_table` selects the
 declared columns in declared order, so column pruning and filter pushdown reach the
@@ -81,12 +81,25 @@ CSV_LINES = _schema(
     ("line", TEXT, False),
 )
 
+APP_LISTINGS = T.StructType([T.StructField("listing_id", T.LongType(), False), *APPS.fields])
+
+LISTING_PRICE_LOG = _schema(
+    ("log_id", T.LongType(), False),
+    ("listing_id", T.LongType(), False),
+    ("App", TEXT, False),
+    ("OldPrice", PRICE, False),
+    ("NewPrice", PRICE, False),
+    ("UpdatedTime", T.TimestampNTZType(), False),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "salaries": SALARIES,
     "apps": APPS,
     "price_updates": PRICE_UPDATES,
     "restaurants": RESTAURANTS,
     "csv_lines": CSV_LINES,
+    "app_listings": APP_LISTINGS,
+    "listing_price_log": LISTING_PRICE_LOG,
 }
 
 
@@ -123,3 +136,11 @@ def restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_lines")
+
+
+def app_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "app_listings")
+
+
+def listing_price_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_price_log")

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("salaries", "apps", "price_updates", "restaurants", "csv_lines")
+TABLES = ("salaries", "apps", "price_updates", "restaurants", "csv_lines", "app_listings", "listing_price_log")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
