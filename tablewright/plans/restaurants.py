@@ -487,3 +487,52 @@ WITH g AS (SELECT location,
 SELECT location, avg_online, avg_offline, avg_online - avg_offline AS gap, online_rows, offline_rows
 FROM g WHERE online_rows > 0 AND offline_rows > 0
 """
+
+
+def restaurant_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per outlet (name and area) with everything its listings say.
+
+    Figures come from the listing with most votes, then highest rating, then smallest row
+    number. Lists hold distinct values in binary order, without the spellings of missing.
+    """
+
+    def listed(column: str, split: bool = True) -> Column:
+        found = F.transform(F.split(column, ","), lambda x: F.trim(x)) if split else F.array(column)
+        return F.filter(found, lambda x: x.isNotNull() & ~x.isin("", "NA"))
+
+    def together(column: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
+
+    best = F.max(F.struct("votes", "rating", -F.col("a"), "approx_cost")).alias("best")
+    yes = [F.when(F.max((F.col(c) == "Yes").cast("int")) == 1, "Yes").otherwise("No").alias(c) for c in ("online_order", "book_table")]
+    lists = {"types": listed("type", split=False), "styles": listed("rest_type"), "dishes": listed("dish_liked"), "cuisines": listed("cuisines")}
+    outlets = restaurants(spark, data_dir).withColumns(lists).groupBy("name", "location")
+    merged = outlets.agg(F.count("*").alias("listings"), best, *yes, *[together(c) for c in lists])
+    return merged.select(
+        "name", "location", "listings", "best.rating", "best.votes", "best.approx_cost", "online_order", "book_table", *lists
+    )
+
+
+RESTAURANT_OUTLETS_SQL = """
+WITH pieces AS (
+  SELECT name, location, 'types' AS list, type AS piece FROM restaurants
+  UNION SELECT name, location, 'styles', trim(unnest(string_split(rest_type, ',')), ' ') FROM restaurants
+  UNION SELECT name, location, 'dishes', trim(unnest(string_split(dish_liked, ',')), ' ') FROM restaurants
+  UNION SELECT name, location, 'cuisines', trim(unnest(string_split(cuisines, ',')), ' ') FROM restaurants
+), lists AS (
+  SELECT name, location, list, list(piece ORDER BY piece) AS found FROM pieces
+  WHERE piece NOT IN ('', 'NA') GROUP BY ALL
+), best AS (
+  SELECT *, count(*) OVER w AS listings, bool_or(online_order = 'Yes') OVER w AS online, bool_or(book_table = 'Yes') OVER w AS booked
+  FROM restaurants WINDOW w AS (PARTITION BY name, location)
+  QUALIFY row_number() OVER (PARTITION BY name, location ORDER BY votes DESC, rating DESC, a) = 1
+)
+SELECT b.name, b.location, b.listings, b.rating, b.votes, b.approx_cost,
+  CASE WHEN online THEN 'Yes' ELSE 'No' END AS online_order, CASE WHEN booked THEN 'Yes' ELSE 'No' END AS book_table,
+  coalesce(t.found, []) AS types, coalesce(s.found, []) AS styles, coalesce(d.found, []) AS dishes, coalesce(c.found, []) AS cuisines
+FROM best b
+LEFT JOIN lists t ON (t.name, t.location, t.list) = (b.name, b.location, 'types')
+LEFT JOIN lists s ON (s.name, s.location, s.list) = (b.name, b.location, 'styles')
+LEFT JOIN lists d ON (d.name, d.location, d.list) = (b.name, b.location, 'dishes')
+LEFT JOIN lists c ON (c.name, c.location, c.list) = (b.name, b.location, 'cuisines')
+"""

@@ -21,6 +21,7 @@ from tablewright.functions.numeric import mean_order, percent, round_ratio
 from tablewright.operators.grouping import compare_to_group_mean, conditional_share
 from tablewright.operators.ranking import best_per_group, dense_rank_within, top_k
 from tablewright.operators.trends import growth_streak, latest_period, period_means, sustained_growth
+from tablewright.operators.updates import update_from
 from tablewright.session import run_dir
 from tablewright.sources.tables import SALARIES, salaries
 
@@ -518,3 +519,41 @@ def write_salary_reports(spark: SparkSession, data_dir: str, root: str) -> DataF
 def salary_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all salary questions in one job, one output folder each; returns the summary."""
     return write_salary_reports(spark, data_dir, run_dir(spark, "salary_report_bundle"))
+
+
+def standard_titles(records: DataFrame) -> DataFrame:
+    """Each distinct ``job_title`` with its standard spelling and the rows of both.
+
+    Spellings that differ only by case or extra spaces are one title. Its standard spelling
+    is the one with the most rows, on a tie the first in binary order.
+    """
+    clean = F.regexp_replace(F.trim("job_title"), " +", " ")
+    spelled = records.groupBy("job_title").agg(F.count("*").alias("rows")).withColumn("clean", clean).withColumn("title", F.lower("clean"))
+    forms = spelled.groupBy("title", "clean").agg(F.sum("rows").alias("form_rows"))
+    best = forms.groupBy("title").agg(
+        F.min(F.struct(-F.col("form_rows"), "clean"))["clean"].alias("standard_title"), F.sum("form_rows").alias("title_rows")
+    )
+    return spelled.join(best, "title").select("job_title", "standard_title", "rows", "title_rows")
+
+
+def standard_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the salaries with standard job titles as a new table; returns the spellings brought together."""
+    records, root = salaries(spark, data_dir), run_dir(spark, "standard_job_titles")
+    titles = standard_titles(records)
+    titles.write.parquet(f"{root}/titles")
+    written = spark.read.schema(titles.schema).parquet(f"{root}/titles")
+    update_from(records, written, ["job_title"], {"job_title": "standard_title"}).write.parquet(f"{root}/salaries")
+    return written
+
+
+STANDARD_JOB_TITLES_SQL = """
+WITH spelled AS (
+  SELECT job_title, regexp_replace(trim(job_title, ' '), ' +', ' ', 'g') AS clean, count(*) AS n FROM salaries GROUP BY 1
+), forms AS (SELECT lower(clean) AS title, clean, sum(n) AS n FROM spelled GROUP BY 1, 2),
+best AS (
+  SELECT title, clean AS standard_title, sum(n) OVER (PARTITION BY title) AS title_rows
+  FROM forms QUALIFY row_number() OVER (PARTITION BY title ORDER BY n DESC, clean) = 1
+)
+SELECT job_title, standard_title, n AS rows, CAST(title_rows AS BIGINT) AS title_rows
+FROM spelled JOIN best ON lower(clean) = title
+"""

@@ -32,6 +32,7 @@ CASES = [
     (R.duplicate_listings, R.DUPLICATE_LISTINGS_SQL),
     (R.cost_by_type, R.COST_BY_TYPE_SQL),
     (R.online_order_rating_gap, R.ONLINE_ORDER_RATING_GAP_SQL),
+    (R.restaurant_outlets, R.RESTAURANT_OUTLETS_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ CASES = [
     (S.residence_abroad_share, S.RESIDENCE_ABROAD_SHARE_SQL),
     (S.duplicate_salary_rows, S.DUPLICATE_SALARY_ROWS_SQL),
     (S.top_paying_titles, S.TOP_PAYING_TITLES_SQL),
+    (S.standard_job_titles, S.STANDARD_JOB_TITLES_SQL),
 ]
 
 
