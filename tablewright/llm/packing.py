@@ -66,7 +66,10 @@ def _swap(low: list[tuple[int, int]], high: list[tuple[int, int]], room: int) ->
     """What the emptier sequence gives and gets so that the fuller one gains most, at most ``room``.
 
     Items are (length, number), sorted. One item moves, or one or two are exchanged for one.
+    Of items equal in length only as many are tried as one exchange can use.
     """
+    low = [a for i, a in enumerate(low) if i < 2 or low[i - 2][0] < a[0]]
+    high = [a for i, a in enumerate(high) if i < 1 or high[i - 1][0] < a[0]]
     gives = [(a[0], [a]) for a in low]
     gives += sorted(((a[0] + b[0], [a, b]) for i, a in enumerate(low) for b in low[:i]), key=lambda g: g[0])
     singles, doubles = gives[: len(low)], gives[len(low) :]
@@ -93,9 +96,11 @@ def improve(bins: list[list[int]], lengths: list[int], size: int, tries: int = 6
     done = [b for b, f in zip(bins, fill) if f == size]
     opened = sorted((f, k) for k, f in enumerate(fill) if f < size)
     held = {k: sorted((lengths[i], i) for i in bins[k]) for _, k in opened}
+    room = sum(size - f for f, _ in opened)  # of all sequences still in ``opened``
     while opened:
         low_fill, low = opened.pop(0)
-        if sum(size - f for f, _ in opened) < low_fill and low_fill * 2 > size:
+        room -= size - low_fill
+        if room < low_fill and low_fill * 2 > size:
             done.append([i for _, i in held[low]])  # the others' room can't take it and it is well filled
             continue
         misses, at = 0, len(opened) - 1
@@ -111,6 +116,7 @@ def improve(bins: list[list[int]], lengths: list[int], size: int, tries: int = 6
             held[high] = sorted([x for x in held[high] if x not in got] + given)
             opened.pop(at)
             low_fill -= gain
+            room -= gain
             if high_fill + gain == size:
                 done.append([i for _, i in held[high]])
             else:
