@@ -308,6 +308,62 @@ FROM s WHERE seen > (UpdatedTime, seq)
 """
 
 
+def replay_late_updates(base: DataFrame, feed: DataFrame, root: str) -> DataFrame:
+    """What applying the late updates in their place changes in the price log.
+
+    The late updates go to a quarantine table. The log without them is compared with the
+    log of all updates in order, which is written as the replayed log. One row is returned per
+    update and base row where the two differ. Base rows equal in name and price have the
+    same history, so it is worked out once and repeated for each of them.
+    """
+    spark = feed.sparkSession
+    quarantine, replayed = os.path.join(root, "late_updates"), os.path.join(root, "replayed_price_log")
+    late_updates(feed).write.parquet(quarantine)
+    late = spark.read.parquet(quarantine).select(ID, F.lit(True).alias("late"))
+    listed = base.groupBy(KEY, "Price").agg(F.count("*").alias("listings")).withColumn("listed", F.col("Price"))
+    carry = ("listed", "listings")
+    price_change_log(listed, feed, carry).write.parquet(replayed)
+    first = price_change_log(listed, feed.join(late, ID, "left_anti"), carry).alias("f")
+    second = spark.read.parquet(replayed).alias("s")
+    same_update = (F.col(f"f.{ID}") == F.col(f"s.{ID}")) & F.col("f.listed").eqNullSafe(F.col("s.listed"))
+    either = [F.coalesce(f"f.{c}", f"s.{c}").alias(c) for c in (ID, KEY, "NewPrice", "UpdatedTime", "listings")]
+    before, after = F.col("logged_old_price"), F.col("replayed_old_price")
+    differing = (
+        first.join(second, same_update, "full")
+        .select(*either, F.col("f.OldPrice").alias("logged_old_price"), F.col("s.OldPrice").alias("replayed_old_price"))
+        .where(~before.eqNullSafe(after))
+    )
+    effect = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("altered")
+    return differing.join(late, ID, "left").select(
+        ID, KEY, "NewPrice", "UpdatedTime", F.coalesce("late", F.lit(False)).alias("late"), before, after, effect.alias("effect"),
+        F.explode(F.sequence(F.lit(1), F.col("listings").cast("int"))).alias("listing"),
+    ).drop("listing")
+
+
+def late_update_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes that are logged differently once late updates are applied in their place."""
+    return replay_late_updates(apps(spark, data_dir), price_updates(spark, data_dir), run_dir(spark, "late_update_replay"))
+
+
+LATE_UPDATE_REPLAY_SQL = f"""
+WITH v AS MATERIALIZED ({_VALID_SQL}),
+late AS MATERIALIZED (SELECT seq FROM ({LATE_PRICE_UPDATES_SQL})),
+a AS MATERIALIZED (SELECT row_number() OVER () AS id, App, Price FROM apps),
+f AS (SELECT id, seq, CASE WHEN rn = 1 THEN Price ELSE prev END AS old, NewPrice FROM a JOIN (
+        SELECT *, lag(NewPrice) OVER w AS prev, row_number() OVER w AS rn FROM v WHERE seq NOT IN (SELECT seq FROM late)
+        WINDOW w AS (PARTITION BY App ORDER BY UpdatedTime, seq)) USING (App)),
+s AS (SELECT id, seq, CASE WHEN rn = 1 THEN Price ELSE prev END AS old, NewPrice FROM a JOIN (
+        SELECT *, lag(NewPrice) OVER w AS prev, row_number() OVER w AS rn FROM v
+        WINDOW w AS (PARTITION BY App ORDER BY UpdatedTime, seq)) USING (App)),
+d AS (SELECT seq, f.old AS logged, s.old AS replayed FROM (SELECT * FROM f WHERE old <> NewPrice) f
+      FULL JOIN (SELECT * FROM s WHERE old <> NewPrice) s USING (id, seq) WHERE f.old IS DISTINCT FROM s.old)
+SELECT seq, App, NewPrice, UpdatedTime, seq IN (SELECT seq FROM late) AS late, logged AS logged_old_price,
+  replayed AS replayed_old_price,
+  CASE WHEN logged IS NULL THEN 'added' WHEN replayed IS NULL THEN 'removed' ELSE 'altered' END AS effect
+FROM d JOIN v USING (seq)
+"""
+
+
 def heavy_hitter_apps(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """Apps receiving at least ``share`` of all distinct updates, with their update counts.
 

@@ -25,6 +25,7 @@ CASES = [
     (P.price_changes_by_category, P.PRICE_CHANGES_BY_CATEGORY_SQL),
     (P.prices_as_of, P.PRICES_AS_OF_SQL),
     (P.late_price_updates, P.LATE_PRICE_UPDATES_SQL),
+    (P.late_update_replay, P.LATE_UPDATE_REPLAY_SQL),
 ]
 
 
@@ -122,3 +123,15 @@ def test_daily_distinct_within_bounds(spark, request, which):
         r = got[dt.date.fromisoformat(day) if isinstance(day, str) else day]
         assert r.updates == updates
         assert math.isclose(r.approx_apps, apps_n, rel_tol=0.05)
+
+
+def test_replay_of_one_late_update(spark, tmp_path):
+    # made-up feed: the second update arrives last, after a later one was applied
+    t = lambda minute: dt.datetime(2024, 3, 1, 12, minute)
+    price = lambda x: decimal.Decimal(x)
+    feed = [(1, "x", price("2.00"), t(1), t(1)), (2, "x", price("3.00"), t(2), t(9)), (3, "x", price("2.00"), t(3), t(3)), (4, "y", price("5.00"), t(1), t(1))]
+    feed = spark.createDataFrame(feed, "seq long, App string, NewPrice decimal(4,2), UpdatedTime timestamp_ntz, ArrivedTime timestamp_ntz")
+    base = spark.createDataFrame([("x", price("1.00")), ("x", price("1.00")), ("y", None)], "App string, Price decimal(4,2)")
+    got = P.replay_late_updates(base, feed, str(tmp_path)).select("seq", "late", "logged_old_price", "replayed_old_price", "effect")
+    want = [(2, True, None, price("2.00"), "added"), (3, False, None, price("3.00"), "added")]
+    assert sorted(map(tuple, got.collect())) == sorted(want * 2)
