@@ -86,7 +86,8 @@ def _spanning_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             at = frontier.pop()
-            near = np.bitwise_count(rest ^ at) <= max_bits
+            # unsigned, as the bits of a negative number's absolute value are counted otherwise
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= max_bits
             if near.any():
                 found = rest[near]
                 links += [(int(at), int(x)) for x in found]

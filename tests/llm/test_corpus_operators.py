@@ -107,6 +107,15 @@ def test_links_span_a_dense_group(spark, monkeypatch):
     assert near_dedup.near_duplicate_groups(df).select("component_id").distinct().count() == 1
 
 
+def test_links_count_the_top_bit(spark):
+    top, value = -(1 << 63), 0x0123456789ABCDEF
+    for others in (0, 1, 1 << 62, 1 | 1 << 40, 1 << 62 | 1 << 33):
+        df = spark.createDataFrame([(value,), (value ^ top ^ others,)], "fingerprint long")
+        assert near_dedup.fingerprint_links(df).count() == 1
+    df = spark.createDataFrame([(value,), (value ^ top ^ 0b111,)], "fingerprint long")
+    assert near_dedup.fingerprint_links(df).count() == 0
+
+
 def test_personal_data_and_redaction(spark):
     rows = [
         (1, "mail a.b@c.org_x@y.de now 10.0.0.256 or 10.0.0.25, é +1 (555) 010-2000 and 4111 1111 1111 1111."),
