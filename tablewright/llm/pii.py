@@ -29,9 +29,9 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-LABELLED = r"""(?<![\p{L}\p{N}_])([\p{L}_][\p{L}\p{N}_-]{1,39}+) ?[=:] ?["']?([^\s"',;]{6,200}+)"""
+LABELLED = r"""(?<![\p{L}\p{N}_])([\p{L}_][\p{L}\p{N}_-]{1,39}+) ?[=:] ?["']?([^\s"',;]{6,}+)"""
 # Values that are taken as identifiers from the start, besides the kinds above: long mixed hex strings.
-SEED = r"\A(?:AKIA[0-9A-Z]{16}|(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}|[^@]+@[^@]+\.[^@]+|\+?[0-9][0-9().-]{8,}[0-9])\z"
+SEED = r"\A(?:AKIA[0-9A-Z]{16}|(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}|[^@]++@(?=[^@]+\.[^@])[^@]++|\+?[0-9][0-9().-]{8,}[0-9])\z"
 ROUNDS = 4
 TRUSTED = 0.8
 # Values a label is held to have had before that were no identifiers: a label needs evidence.
