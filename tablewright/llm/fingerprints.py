@@ -20,6 +20,8 @@ from tablewright.llm.common import documents, stored, text_or_empty
 
 MODULI = (2147483647, 2147483629)
 BASES = (1114313, 1532377)
+# Shorter spans than this many code points are common to unrelated texts.
+SPAN = 24
 PART_ROWS = 10_000
 # Parts beyond this number grow in rows instead; they are sorted on disk and read one document at a time.
 MOST_PARTS = 10_000
@@ -81,12 +83,44 @@ class PrefixHashes:
             low, high = (middle, high) if same else (low, middle - 1)
         return low
 
+    def span_keys(self, top: int) -> np.ndarray:
+        """The hash of the ``SPAN`` code points from every place on, comparable between texts up to ``top`` long."""
+        keys, n = np.zeros(max(0, self.length - SPAN + 1), np.uint64), self.length - SPAN + 1
+        if n > 0:
+            for k, modulus in enumerate(MODULI):
+                p = np.uint64(modulus)
+                # spans are weighted by where they start: bring all to the same weight
+                shifts = powers(k, top)[top - n + 1 : top + 1][::-1]
+                keys = keys << np.uint64(31) | (self.sums[k][SPAN:] + p - self.sums[k][:n]) % p * shifts % p
+        return keys.view(np.int64)
+
     def likeness(self, other: PrefixHashes) -> float:
-        """The share of the longer text that both have in common from the start and from the end."""
+        """The share of the longer text that both have in common, wherever it stands.
+
+        A code point counts if it lies in a span of at least ``SPAN`` that the other text has
+        too, or in what both have in common at the start or the end. The text with fewer of
+        them decides, so that a passage one text repeats counts as often as both have it.
+        """
         longest = max(self.length, other.length)
         if self.length == other.length and self.digest() == other.digest():
             return 1.0
-        return min(1.0, (self.common_extension(0, other, 0) + self.common_ending(other)) / longest)
+        start, end = self.common_extension(0, other, 0), self.common_ending(other)
+        own, its = self.span_keys(longest), other.span_keys(longest)
+        return min(_covered(self.length, _among(own, its), start, end), _covered(other.length, _among(its, own), start, end)) / longest
+
+
+def _among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return pd.Series(keys).isin(others).to_numpy()
+
+
+def _covered(length: int, found: np.ndarray, start: int, end: int) -> int:
+    """How many of ``length`` places lie in the first ``start``, the last ``end`` or a span from a ``found`` place on."""
+    change = np.zeros(length + 1, np.int64)
+    change[: len(found)] += found
+    change[SPAN : SPAN + len(found)] -= found
+    for at, by in ((0, 1), (start, -1), (length - end, 1), (length, -1)):
+        change[at] += by
+    return int(np.count_nonzero(np.cumsum(change[:-1])))
 
 
 def with_next(docs: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
