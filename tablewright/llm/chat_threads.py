@@ -2,7 +2,7 @@
 
 Replies often repeat what they answer behind ``>`` marks, nested for older messages. Every
 line's quote level is parsed; a quoted line, freed of marks, case and spacing, is hashed and
-joined to the first message of the conversation that wrote it. A message answers the one
+linked to the latest earlier message of the conversation that wrote it. A message answers the one
 that most of its least nested quoted lines come from. Reply links are followed up to the
 message that opened the thread, so that sorting by ``thread`` and ``turn`` puts every
 message after the one it answers. All steps are DataFrame expressions, and no conversation
@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import stored
+from tablewright.operators.sequence import max_before_in_key
 
 MARKS = r"\A(?:[ \t]*>)++"
+# Turns of a conversation that are searched by one task for the source of one quoted line.
+TURNS = 1000
 
 
 def quote_level(line: Column) -> Column:
@@ -44,8 +47,11 @@ def reply_links(messages: DataFrame) -> DataFrame:
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("passage"))
     lines = stored(lines.where("passage IS NOT NULL").distinct(), "passages")
-    first = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("reply_to"))
-    found = lines.where("level > 0").join(first, ["conv_id", "passage"]).where("reply_to < turn")
+    # within a turn quotes come before its own lines, which they can't be taken from
+    lines = lines.where("conv_id IS NOT NULL AND turn IS NOT NULL").select("*", F.struct("conv_id", "passage").alias("key"), (-F.col("level")).alias("place"))
+    written = F.when(F.col("level") == 0, F.col("turn"))
+    scanned = max_before_in_key(lines, "key", ["turn", "place"], written, F.floor(F.col("turn") / TURNS), "reply_to")
+    found = scanned.where("level > 0 AND reply_to IS NOT NULL")
     votes = found.groupBy("conv_id", "turn", "level", "reply_to").count()
     best = F.max(F.struct(-F.col("level"), "count", "reply_to"))["reply_to"]
     return votes.groupBy("conv_id", "turn").agg(best.alias("reply_to"))
