@@ -1,7 +1,9 @@
 """Scanning documents for licence notices with an exact set-similarity join.
 
-A block (a line) matches a template when it contains at least ``CONTAINMENT`` of the
-template's distinct words. Blocks are joined to templates on words instead of comparing
+A block matches a template when it contains at least ``CONTAINMENT`` of the template's
+distinct words. Every line is a block, and so is every run of words in a series of
+overlapping runs that go on across line breaks, so a notice is found however it is
+wrapped. Blocks are joined to templates on words instead of comparing
 each with each. Words are ordered from the rarest to the commonest in the corpus. If a
 block and a template share enough words, then they share one among the first few of each in
 that order (the prefix filter), far enough from the end of both for the rest to suffice
@@ -24,13 +26,21 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 # Opening or identifying words of common notices.
 TEMPLATES = (
     ("apache", "licensed under the apache license version 2 0"),
+    ("apache", "licensed under the apache license 2 0"),
+    ("apache", "released under the apache license"),
+    ("apache", "distributed under the apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "licensed under the bsd license"),
+    ("bsd", "released under the bsd license"),
+    ("bsd", "distributed under the bsd license"),
     ("cc-by", "licensed under cc by 4 0"),
     ("cc-by", "licensed under a creative commons attribution license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("gpl", "licensed under the gnu general public license version"),
     ("gpl", "under the terms of the gnu general public license as published by the free software foundation"),
+    ("mit", "licensed under the mit license"),
     ("mit", "released under the mit license"),
+    ("mit", "distributed under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl", "subject to the terms of the mozilla public license"),
     ("reserved", "all rights reserved"),
@@ -53,6 +63,21 @@ def phrase_places(text: Column, phrase: str) -> Column:
     return F.when(text.contains(words[0]) & text.rlike(pattern), found)
 
 
+def word_blocks(texts: DataFrame, own: Column, longest: int) -> DataFrame:
+    """``key`` and ``words``: the words of ``own`` in each line and in each run of words.
+
+    A run is two neighbouring pieces of ``longest`` words, so any ``longest`` words that
+    follow each other stand in one run.
+    """
+    known = lambda part: F.array_intersect(F.split(part, f"[{SEPARATORS}]+"), own)
+    pieces = F.regexp_extract_all("text", F.lit(f"(?:[^{SEPARATORS}]++[{SEPARATORS}]*+){{1,{longest}}}+"), F.lit(0))
+    # a step of its own, so that the words of each piece are looked up once for both its runs
+    found = texts.select("key", F.transform(F.split("text", "\n"), known).alias("lines"), F.transform(pieces, known).alias("pieces"))
+    pairs = F.arrays_zip(F.col("pieces").alias("a"), F.slice("pieces", 2, F.size("pieces")).alias("b"))
+    runs = F.transform(pairs, lambda x: F.array_union(x["a"], F.coalesce(x["b"], F.array().cast("array<string>"))))
+    return found.select("key", F.explode_outer(F.concat("lines", runs)).alias("words"))
+
+
 def template_matches(texts: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Every ``key`` with a matching block: ``found`` (sorted distinct labels) and ``score`` (best containment).
 
@@ -62,10 +87,9 @@ def template_matches(texts: DataFrame, templates: tuple[tuple[str, str], ...] =
     needs = [math.ceil(containment * len(words) - 1e-9) for _, words in word_sets]
     vocabulary = sorted(set().union(*(words for _, words in word_sets)))
     own = F.array(*map(F.lit, vocabulary))
-    lines = texts.select("key", F.explode(F.split("text", "\n")).alias("line"))
     # words outside every template can't add to an overlap, and a block needs enough of the others
-    blocks = lines.select("key", F.array_intersect(F.split("line", f"[{SEPARATORS}]+"), own).alias("words"))
-    blocks = stored(blocks.where(F.size("words") >= min(needs)), "blocks")
+    longest = max(len(words.split()) for _, words in templates)
+    blocks = stored(word_blocks(texts, own, longest).where(F.size("words") >= min(needs)), "blocks")
     frequency = {r["word"]: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     prefixes = []
