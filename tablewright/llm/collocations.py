@@ -22,14 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import documents, stored
+from tablewright.llm.slot_marks import is_marked, marks, slots
 from tablewright.llm.word_hashes import WordHashes, mix
 
 LEAST_COUNT = 10
 TOP = 2000
 # A longer candidate with at least this share of a phrase's occurrences takes its place.
 COVERED_PERCENT = 50
-# Marks for hashes of frequent words and pairs: 2^27 bits are 16 MB, however large the corpus.
-SLOT_BITS = 27
 
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 # A packed phrase has this many bits for each word's id in its task; a trie takes this many words at once.
@@ -43,13 +42,10 @@ def split_words(text: bytes | None) -> list[bytes]:
     return [w for w in raw.split(b" ") if w]
 
 
-def slots(hashes: np.ndarray, salt: int) -> np.ndarray:
-    return (mix(hashes + np.uint64(salt)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def word_and_pair_slots(words: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each word and of each pair of neighbours, given the words' hashes in order."""
-    return slots(words, salt), slots(mix(words[:-1]) + words[1:], salt + 1)
+    words = words + np.uint64(salt)
+    return slots(mix(words)), slots(mix(mix(mix(words[:-1])) + words[1:]))
 
 
 class PhraseTrie:
@@ -111,16 +107,13 @@ class LanguageCounter:
         self.ids: dict[bytes, int] = {}
         self.trie, self.words = PhraseTrie(), 0
 
-    def _is_marked(self, slot: np.ndarray) -> np.ndarray:
-        return (self.marked[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
     def add(self, words: list[bytes], hashes: WordHashes) -> Iterator[pd.DataFrame]:
         for start in range(0, len(words), STEP):
             yield from self._add(words[start : start + STEP + 2], hashes)
 
     def _add(self, words: list[bytes], hashes: WordHashes) -> Iterator[pd.DataFrame]:
         """Count the phrases that start at the first ``STEP`` words."""
-        one, two = map(self._is_marked, word_and_pair_slots(hashes.of(words), self.salt))
+        one, two = (is_marked(self.marked, slot) for slot in word_and_pair_slots(hashes.of(words), self.salt))
         break_at = np.fromiter((w == b"\n" for w in words), bool, len(words))
         self.words += int((~break_at[:STEP]).sum())
         one &= ~break_at
@@ -180,14 +173,7 @@ def mark_frequent(texts: DataFrame, least: int) -> np.ndarray:
             yield pd.DataFrame({"slot": slot, "n": n})
 
     frequent = texts.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("slot") + 1  # Spark's bitmaps count values and chunks from 1
-    chunks = frequent.groupBy(F.bitmap_bucket_number(bit).alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    marked = np.zeros(1 << SLOT_BITS - 3, np.uint8)
-    for row in chunks.collect():  # as many bytes as ``marked`` at most
-        bits = np.frombuffer(row.bits, np.uint8)
-        start = (row.chunk - 1) * len(bits)
-        marked[start : start + len(bits)] = bits
-    return marked
+    return marks(frequent)
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:

@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.common import documents, stored
 from tablewright.llm.components import connected_components
+from tablewright.llm.slot_marks import is_marked, marks, slot_column, slots
 from tablewright.llm.word_hashes import WordHashes, mix, shingle_hashes
 
 SHINGLE_WORDS = 3
 PERCENT = 90
 # Sets and shingles compared at once; larger groups are compared block by block.
-BLOCK_SETS = 1024
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SETS = 4096
+BLOCK_SHINGLES = 1 << 22
 
 
 def shingle_set(text: bytes | None, words: WordHashes, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -100,16 +101,25 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     """
     sizes = np.array([len(s) for s in sets])
     ends = np.cumsum(sizes)
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
-    first = np.concatenate(([0], np.cumsum(np.bincount(shingle))))
-    links, rest = [], np.ones(len(sets), bool)
+    shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
+
+    def owners_of(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The owners of every shingle, one after the other, and where each shingle's begin."""
+        own = np.concatenate([shingles[ends[p] - sizes[p] : ends[p]] for p in places])
+        counts = np.bincount(own, minlength=shingles.max() + 1)
+        return np.repeat(places, sizes[places])[np.argsort(own, kind="stable")], np.concatenate(([0], np.cumsum(counts)))
+
+    links, rest, indexed = [], np.ones(len(sets), bool), len(sets)
+    owners, first = owners_of(np.arange(len(sets)))
     for start in range(len(sets)):
         frontier = [start] if rest[start] else []
         rest[start] = False
-        while frontier:
+        while frontier and rest.any():
+            if 2 * rest.sum() < indexed:  # those reached already needn't be counted any more
+                indexed = rest.sum()
+                owners, first = owners_of(np.nonzero(rest)[0])
             at = frontier.pop()
-            own = shingle[ends[at] - sizes[at] : ends[at]]
+            own = shingles[ends[at] - sizes[at] : ends[at]]
             counts = first[own + 1] - first[own]
             places = np.arange(counts.sum()) + np.repeat(first[own] - np.cumsum(counts) + counts, counts)
             shared = np.bincount(owners[places], minlength=len(sets))
@@ -176,6 +186,17 @@ def compare_groups(members: DataFrame, percent: int = PERCENT) -> DataFrame:
     return links.union(stored(_links(met, ["meeting", "pair"], percent), "set_links"))
 
 
+def _fewer_meetings(entries: DataFrame) -> DataFrame:
+    """``set_id`` and ``meeting``: where sets meet, after joining places that have a set in common.
+
+    Sets under one key meet at the ``least`` of them. One round joins most places that nearly
+    the same sets share; what it leaves apart is compared more than once.
+    """
+    first = entries.groupBy("set_id").agg(F.min("least").alias("first"))
+    joined = entries.join(first, "set_id").groupBy("least").agg(F.min("first").alias("meeting"))
+    return entries.join(joined, "least").select("set_id", "meeting").distinct()
+
+
 def similar_sets(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``set_id`` and ``root``.
 
@@ -183,7 +204,7 @@ def similar_sets(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_W
     have none. ``set_id`` is a 64-bit hash of the set: among a billion different sets, the
     chance that any two share one is 3%. Texts may be null, repeated or of any length.
     """
-    bands = Bands(docs.count(), percent)
+    bands, spark = Bands(docs.count(), percent), docs.sparkSession
 
     @F.pandas_udf("n_shingles long, set_id long, keys array<long>")
     def indexed(texts: pd.Series) -> pd.DataFrame:
@@ -194,23 +215,31 @@ def similar_sets(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_W
             rows.append((len(shingles), set_id, bands.keys(shingles).view(np.int64)))
         return pd.DataFrame(rows, columns=["n_shingles", "set_id", "keys"])
 
+    text = F.col("text").cast("binary")
+    text_hash = F.xxhash64(text)
+    sets = stored(docs.select("doc_id", text_hash.alias("text_hash"), indexed(text).alias("i")).select("doc_id", "text_hash", "i.*"), "shingle_sets")
+    entries = sets.select("set_id", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most").drop("most")
+    shared = stored(shared, "shared_keys")
+    marked_keys = spark.sparkContext.broadcast(marks(shared.select(slot_column(F.col("key")).alias("slot"))))
+
+    @F.pandas_udf("array<long>")
+    def marked(keys: pd.Series) -> pd.Series:
+        return pd.Series([k[is_marked(marked_keys.value, slots(k))] for k in keys])
+
+    entries = sets.select("set_id", F.explode(marked("keys")).alias("key")).distinct()
+    meetings = stored(_fewer_meetings(entries.join(shared, "key").select("set_id", "least").distinct()), "meetings")
+    wanted = stored(sets.join(meetings.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash")), "wanted")
+    marked_texts = spark.sparkContext.broadcast(marks(wanted.select(slot_column(F.col("text_hash")).alias("slot"))))
+
     @F.pandas_udf("binary")
-    def shingles_of(texts: pd.Series) -> pd.Series:
-        words = WordHashes()
-        return pd.Series([shingle_set(t, words, width).tobytes() for t in texts])
+    def shingles_of(texts: pd.Series, hashes: pd.Series) -> pd.Series:
+        words, chosen = WordHashes(), is_marked(marked_texts.value, slots(hashes.to_numpy()))
+        return pd.Series([shingle_set(t, words, width).tobytes() if c else None for t, c in zip(texts, chosen)], dtype=object)
 
-    text = F.col("text").cast("binary")
-    sets = stored(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), indexed(text).alias("i")).select("doc_id", "text_hash", "i.*"), "shingle_sets")
-    entries = sets.groupBy("set_id").agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").drop("b")
-    meetings = connected_components(entries.join(shared, "key").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct())
-    meetings = meetings.union(meetings.select("root", "root").distinct())
-    met = sets.join(meetings, F.col("set_id") == F.col("node")).groupBy("set_id", F.col("root").alias("meeting"), F.col("n_shingles").alias("size"))
-    met = stored(met.agg(F.min("text_hash").alias("text_hash")), "meetings")
-    texts = docs.select(text.alias("text"), F.xxhash64(text).alias("text_hash")).join(met, "text_hash")
-    texts = texts.groupBy("set_id", "meeting", "size").agg(F.first("text").alias("text"))
-    members = stored(texts.select("set_id", "meeting", "size", shingles_of("text").alias("shingles")), "members")
-    roots = connected_components(compare_groups(members, percent))
+    members = stored(docs.select(text_hash.alias("text_hash"), shingles_of(text, text_hash).alias("shingles")), "members").where("shingles is not null")
+    members = members.join(wanted, "text_hash").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    roots = connected_components(compare_groups(members.join(meetings, "set_id").withColumn("size", F.octet_length("shingles") / 8), percent))
     return sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", "set_id", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root")
     )

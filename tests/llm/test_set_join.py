@@ -46,7 +46,7 @@ def _rows(rng):
     return [*enumerate(texts), (None, "lost id"), (3, texts[3])]
 
 
-@pytest.mark.parametrize("block", [1024, 7])
+@pytest.mark.parametrize("block", [4096, 7])
 def test_join_equals_all_pairs(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(set_join, "BLOCK_SETS", block)
     rows = _rows(random.Random(block))
