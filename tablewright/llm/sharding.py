@@ -55,7 +55,7 @@ def count_below(keys: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.nda
 
     counted = keys.select("key", "size").mapInPandas(count, "slot long, size long, rows long")
     size, rows = np.zeros(len(probes) + 1, np.int64), np.zeros(len(probes) + 1, np.int64)
-    for r in counted.groupBy("slot").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).toLocalIterator():
+    for r in counted.groupBy("slot").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).collect():
         size[r["slot"]], rows[r["slot"]] = r["size"], r["rows"]
     return np.cumsum(size), np.cumsum(rows)
 
