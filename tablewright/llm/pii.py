@@ -160,11 +160,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["rank"] + 1), s["start"], s["end"])), ",")
 
 
+def _count(spans: str, rank: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per fixed form and where all spans lie."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     labels = stored(trusted_labels(docs.select(text_or_empty().alias("text"))), "trusted_labels")
     found = with_spans(docs, labels).select("doc_id", "pii")
-    counts = [F.size(F.filter("pii", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    counts = [_count("pii", i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
     base = F.filter("pii", lambda s: s["rank"] < 4)
     return found.select("doc_id", *counts[:4], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("pii")).alias("spans"), counts[4])

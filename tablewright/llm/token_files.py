@@ -111,7 +111,10 @@ def decode_block(
 
 
 def _narrow(ids: bytes) -> bytes:
-    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+    wide = np.frombuffer(ids, "<u4")
+    if wide.max(initial=0) >= 1 << 16:
+        raise ValueError("token files hold ids below 65,536; this tokenizer has more")
+    return wide.astype("<u2").tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -17,3 +17,10 @@ def test_long_addresses_are_seeds(spark):
     df = spark.createDataFrame(list(enumerate(values)), "i int, value string")
     found = df.where(df.value.rlike(pii.SEED)).collect()
     assert sorted(r.i for r in found) == [0, 1, 2]
+
+
+def test_counts_equal_plain_patterns(spark, tmp_path):
+    texts = ["a@b.c, d@e.f and x@y.z", "from 10.0.0.1 to 10.0.0.256 or +1 (555) 010-2000", "4111 1111 1111 1111 a@b.c 1.2.3.4 5.6.7.8", "", None, "é a@b.c\na@b.c"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(pii.personal_data(spark, str(tmp_path)).collect(), key=lambda r: r.doc_id)
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(3, 0, 0, 0), (0, 1, 0, 1), (1, 2, 1, 0), (0,) * 4, (0,) * 4, (2, 0, 0, 0)]
