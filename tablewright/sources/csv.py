@@ -1,11 +1,12 @@
 """Typed loading of CSV files delivered as numbered lines, with a quarantine for bad records.
 
 Input is a DataFrame of ``(file, line_no, line)``: each file is its lines in
-``line_no`` order. Format: comma separated; a field may be enclosed in double
-quotes, inside which commas and line feeds are literal and a quote is written
-doubled or as backslash-quote; an unquoted ``\\N`` is NULL; line 1 is a header;
-a trailing CR is dropped and a final empty line is no record. Fields bind to the
-declared schema by position; nothing is inferred.
+``line_no`` order; :func:`read_lines` makes one from a folder of CSV files. Format:
+comma separated; a field may be enclosed in double quotes, inside which commas and
+line feeds are literal; an unquoted ``\\N`` is NULL; line 1 is a header; a final empty
+line is no record. Fields bind to the declared schema by position; nothing is inferred.
+What else differs between sources is a :class:`Format`: ``DELIVERED`` for files from
+outside, ``EXPORTED`` for those that :func:`export` writes, which lose nothing.
 
 How the work is spread:
 
@@ -28,7 +29,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,51 +40,115 @@ NULL_TOKEN = "\\N"
 MAX_TEXT = 255
 LINES_PER_BUCKET = 4096
 
-# One field: a quoted run ("" and \" are quotes inside it, a lone backslash is text),
-# or unquoted text without commas or quotes.
-_QUOTED = r'"(?:[^"\\]|\\"|\\(?!")|"")*+"'
-_FIELD = _QUOTED + r'|[^,"]*'
-# Both are matched against the record with a comma put before it, so that every field has one.
-_RECORD = r"\A(?:,(?:" + _FIELD + r"))++\z"
-_FIELD_AT = r",(" + _FIELD + r")"
+
+@dataclass(frozen=True)
+class Format:
+    """How quotes stand inside quoted fields, whether lines may end in CR LF, and the longest text allowed."""
+
+    quoted: str  # a pattern for a whole quoted run
+    quote: str  # a pattern for each spelling of a quote inside it
+    drops_cr: bool
+    max_text: int | None
+
+    @property
+    def field(self) -> str:
+        """A quoted run, or unquoted text without commas or quotes."""
+        return self.quoted + r'|[^,"]*'
+
+    # Both are matched against the record with a comma put before it, so that every field has one.
+    @property
+    def record(self) -> str:
+        return r"\A(?:,(?:" + self.field + r"))++\z"
+
+    @property
+    def field_at(self) -> str:
+        return r",(" + self.field + r")"
+
+
+# "" and \" are quotes inside a quoted run, a lone backslash is text.
+DELIVERED = Format(r'"(?:[^"\\]|\\"|\\(?!")|"")*+"', r'""|\\"', True, MAX_TEXT)
+# Only "" is a quote; backslashes and carriage returns are text.
+EXPORTED = Format(r'"(?:[^"]|"")*+"', '""', False, None)
 
 REASONS = ("malformed", "field_count", "null", "type", "length")
 
 
-def _opens(text: Column) -> Column:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file``, ``line_no`` and ``line`` of all files in a folder and its subfolders.
+
+    ``file`` is the file's own folder and name, such as ``salaries/may.csv``. Large files are
+    read in parts by many tasks. A line's number is its place in its part, which the scan's
+    row numbers give, after the lines of the file's earlier parts, which are counted first.
+    """
+    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(folder)
+    raw = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    parts = raw.groupBy("path", "part").agg(F.count(F.lit(1)).alias("lines"), F.min("row").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    number = (F.col("before") + F.col("row") - F.col("first") + 1).cast("int")
+    name = F.substring_index("path", "/", -2)
+    return raw.join(parts, ["path", "part"]).select(name.alias("file"), number.alias("line_no"), "line")
+
+
+def export(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as UTF-8 CSV files in the ``EXPORTED`` format, each with a header line.
+
+    NULL is written as an unquoted ``\\N`` and every other value in quotes, so each value
+    comes back as it was, whatever characters it has.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    fields = [F.coalesce(quoted(F.col(f"`{c}`").cast("string")), F.lit(NULL_TOKEN)) for c in df.columns]
+    header = F.concat_ws(",", *[quoted(F.lit(c)) for c in df.columns])
+    # the lower 33 bits number the rows of a task, and each task writes one file
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.concat_ws(",", *fields).alias("line"), first.alias("first"))
+    lines = lines.select(F.explode(F.when(F.col("first"), F.array(header, "line")).otherwise(F.array("line"))))
+    lines.write.option("lineSep", "\n").text(folder)
+
+
+def _opens(text: Column, form: Format) -> Column:
     """True when ``text``, scanned from outside quotes, ends inside a quoted run."""
-    return F.regexp_replace(text, _QUOTED, "").contains('"')
+    return F.regexp_replace(text, form.quoted, "").contains('"')
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, form: Format = DELIVERED) -> Column:
     """Raw fields of a well-formed record, quotes still on (array<string>)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AT), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(form.field_at), 1)
 
 
-def field_value(raw: Column) -> Column:
+def field_value(raw: Column, form: Format = DELIVERED) -> Column:
     """Value of one raw field: quotes removed and unescaped; unquoted ``\\N`` is NULL."""
     inner = raw.substr(F.lit(2), F.length(raw) - 2)
     return (
-        F.when(raw.startswith('"'), F.regexp_replace(inner, r'""|\\"', '"'))
+        F.when(raw.startswith('"'), F.regexp_replace(inner, form.quote, '"'))
         .when(raw == F.lit(NULL_TOKEN), F.lit(None).cast("string"))
         .otherwise(raw)
     )
 
 
-def _values(record: Column) -> Column:
-    return F.transform(split_fields(record), field_value)
+def _values(record: Column, form: Format) -> Column:
+    return F.transform(split_fields(record, form), lambda raw: field_value(raw, form))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines after the header, trailing CR dropped, a final empty line removed."""
-    body = lines.select("file", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
+def clean_lines(lines: DataFrame, form: Format = DELIVERED) -> DataFrame:
+    """Lines after the header, a final empty line and, if the format has any, trailing CRs removed."""
+    line = F.regexp_replace("line", r"\r\z", "") if form.drops_cr else F.col("line")
+    body = lines.select("file", "line_no", line.alias("line"))
     last = lines.groupBy("file").agg(F.max("line_no").alias("__last"))
     body = body.join(last, on="file", how="inner")
     keep = (F.col("line_no") > 1) & ~((F.col("line_no") == F.col("__last")) & (F.col("line") == F.lit("")))
     return body.where(keep).drop("__last")
 
 
-def records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
+def records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET, form: Format = DELIVERED) -> tuple[DataFrame, DataFrame]:
     """Assemble records from cleaned lines.
 
     Returns ``(records, unterminated)``: ``records`` has ``file, line_no, record``
@@ -95,7 +160,7 @@ def records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> tuple
     it, found with one bucketed scan over all lines and a join with the small set.
     """
     bucket = F.floor(F.col("line_no") / lines_per_bucket)
-    end_out, end_in = _opens(F.col("line")), _opens(F.concat(F.lit('"'), F.col("line")))
+    end_out, end_in = _opens(F.col("line"), form), _opens(F.concat(F.lit('"'), F.col("line")), form)
     # A line maps the state it starts in to the state it ends in: keep (out->out, in->in),
     # flip (out->in, in->out) or force one state (both starts end alike).
     typed = lines.withColumns({"__eo": end_out, "__ei": end_in})
@@ -179,7 +244,7 @@ def _type_ok(value: Column, dtype: T.DataType) -> Column:
     return F.lit(True)
 
 
-def _reason(values: Column, schema: T.StructType) -> Column:
+def _reason(values: Column, schema: T.StructType, form: Format = DELIVERED) -> Column:
     """The first failing check of a well-formed record, in column order, or NULL."""
     n = len(schema.fields)
     reason = F.when(F.size(values) != n, F.lit("field_count"))
@@ -188,17 +253,17 @@ def _reason(values: Column, schema: T.StructType) -> Column:
         if not f.nullable:
             reason = reason.when(v.isNull(), F.lit("null"))
         reason = reason.when(v.isNotNull() & ~_type_ok(v, f.dataType), F.lit("type"))
-        if isinstance(f.dataType, T.StringType):
-            reason = reason.when(F.char_length(v) > MAX_TEXT, F.lit("length"))
+        if isinstance(f.dataType, T.StringType) and form.max_text is not None:
+            reason = reason.when(F.char_length(v) > form.max_text, F.lit("length"))
     return reason
 
 
-def check_records(recs: DataFrame, schema: T.StructType) -> DataFrame:
+def check_records(recs: DataFrame, schema: T.StructType, form: Format = DELIVERED) -> DataFrame:
     """Add ``values`` (array of field values) and ``reason`` (NULL for a valid record)."""
-    well_formed = F.concat(F.lit(","), F.col("record")).rlike(_RECORD)
-    vals = F.when(well_formed, _values(F.col("record")))
+    well_formed = F.concat(F.lit(","), F.col("record")).rlike(form.record)
+    vals = F.when(well_formed, _values(F.col("record"), form))
     with_vals = recs.withColumn("values", vals)
-    reason = F.when(~well_formed, F.lit("malformed")).otherwise(_reason(F.col("values"), schema))
+    reason = F.when(~well_formed, F.lit("malformed")).otherwise(_reason(F.col("values"), schema, form))
     return with_vals.withColumn("reason", reason)
 
 
@@ -217,8 +282,13 @@ def dataset_of(file_col: Column) -> Column:
 def checked_records(lines: DataFrame, dataset: str, schema: T.StructType) -> DataFrame:
     """Every record of ``dataset``'s files with its values and reject reason (NULL when valid)."""
     mine = lines.where(F.col("file").startswith(dataset + "/"))
-    recs, unterminated = records(clean_lines(mine))
-    return _checked(recs, unterminated, schema)
+    return checked_files(mine, schema, DELIVERED)
+
+
+def checked_files(lines: DataFrame, schema: T.StructType, form: Format) -> DataFrame:
+    """Every record of all files with its values and reject reason (NULL when valid)."""
+    recs, unterminated = records(clean_lines(lines, form), form=form)
+    return _checked(recs, unterminated, schema, form)
 
 
 def checked_all(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
@@ -229,8 +299,8 @@ def checked_all(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame
     """
     recs, unterminated = records(clean_lines(lines))
     ds = dataset_of(F.col("file"))
-    well_formed = F.concat(F.lit(","), F.col("record")).rlike(_RECORD)
-    checked = recs.withColumn("dataset", ds).withColumn("values", F.when(well_formed, _values(F.col("record"))))
+    well_formed = F.concat(F.lit(","), F.col("record")).rlike(DELIVERED.record)
+    checked = recs.withColumn("dataset", ds).withColumn("values", F.when(well_formed, _values(F.col("record"), DELIVERED)))
     reason = None
     for name, schema in schemas.items():
         branch = F.when(~well_formed, F.lit("malformed")).otherwise(_reason(F.col("values"), schema))
@@ -243,8 +313,8 @@ def checked_all(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame
     return checked.unionByName(broken)
 
 
-def _checked(recs: DataFrame, unterminated: DataFrame, schema: T.StructType) -> DataFrame:
-    checked = check_records(recs, schema)
+def _checked(recs: DataFrame, unterminated: DataFrame, schema: T.StructType, form: Format) -> DataFrame:
+    checked = check_records(recs, schema, form)
     broken = unterminated.select(
         "file", "line_no", F.lit(None).cast("string").alias("record"),
         F.lit(None).cast("array<string>").alias("values"), F.lit("malformed").alias("reason"),
@@ -268,11 +338,20 @@ def load_dataset(lines: DataFrame, dataset: str, schema: T.StructType, root: str
     The checked records are written once to a staging table, so lineage is cut and
     both outputs are derived from the same parse.
     """
-    spark = lines.sparkSession
+    return _load(checked_records(lines, dataset, schema), dataset, schema, root)
+
+
+def load_folder(spark: SparkSession, folder: str, name: str, schema: T.StructType, root: str, form: Format = DELIVERED) -> LoadResult:
+    """Load every CSV file in ``folder`` and its subfolders as :func:`load_dataset` does."""
+    return _load(checked_files(read_lines(spark, folder), schema, form), name, schema, root)
+
+
+def _load(checked: DataFrame, dataset: str, schema: T.StructType, root: str) -> LoadResult:
+    spark = checked.sparkSession
     staged_path = os.path.join(root, f"{dataset}_checked")
     table_path = os.path.join(root, dataset)
     quarantine_path = os.path.join(root, f"{dataset}_quarantine")
-    checked_records(lines, dataset, schema).write.mode("errorifexists").parquet(staged_path)
+    checked.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     typed_rows(staged, schema).write.mode("errorifexists").parquet(table_path)
     staged.where(F.col("reason").isNotNull()).select("file", "line_no", "reason", "record").write.mode(
