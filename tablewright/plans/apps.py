@@ -178,6 +178,21 @@ def category_report_sql(spark: SparkSession, data_dir: str, category: str = "FIN
     return spark.sql(CATEGORY_REPORT_SPARK_SQL, args={"category": category}, apps=apps(spark, data_dir))
 
 
+def register_category_report(spark: SparkSession, data_dir: str, name: str = "category_report") -> None:
+    """Let SQL users call the report by name: ``SELECT * FROM category_report('FINANCE')``.
+
+    Makes a temporary table function and the view ``<name>_apps`` that it reads.
+    """
+    view = f"{name}_apps"
+    apps(spark, data_dir).createOrReplaceTempView(view)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in APPS)
+    body = CATEGORY_REPORT_SPARK_SQL.format(apps=view).replace(":category", f"{name}.category")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(category STRING) "
+        f"RETURNS TABLE ({columns}, AvgCatRating DECIMAL(8,2)) RETURN {body}"
+    )
+
+
 BELOW_CATEGORY_MEAN_SQL = f"""
 WITH m AS (SELECT {_ROUNDED_MEAN_SQL} AS AvgCatRating FROM apps WHERE Category = 'FINANCE')
 SELECT apps.*, m.AvgCatRating FROM apps, m WHERE Category = 'FINANCE' AND Rating < m.AvgCatRating

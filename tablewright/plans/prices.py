@@ -20,13 +20,14 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes
 from tablewright.operators.ranking import top_k
 from tablewright.operators.sequence import minute_bucket, max_before_in_key, packed_order
 from tablewright.session import run_dir
+from tablewright.sources.named_tables import NamedTables
 from tablewright.sources.tables import apps, price_updates
 
 KEY = "App"
@@ -120,6 +121,58 @@ def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.log
 
 
+# ---------------------------------------------------------------- a version per day
+
+
+def daily_prices(base: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every ``base`` row once per ``day`` of the feed, with its price at the end of that day.
+
+    A day is a date on which a valid update was made. ``listed`` is the price in ``base``.
+    An app's last update of each day holds until its next one, so the feed is reduced to one
+    row per app and day before it meets the table.
+    """
+    last = valid_updates(feed).groupBy(KEY, F.to_date("UpdatedTime").alias("day"))
+    last = last.agg(F.max(F.struct(*ORDER, "NewPrice"))["NewPrice"].alias("price"))
+    days = last.agg(F.array_sort(F.collect_set("day"))).scalar()  # as many as the calendar has
+    following = F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))
+    holds = last.withColumns({"until": following, "days": days})
+    held = F.filter("days", lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))
+    holds = holds.select(KEY, F.explode(held).alias("day"), "price")
+    rows = base.withColumnRenamed("Price", "listed").withColumn("day", F.explode(days)).join(holds, [KEY, "day"], "left")
+    return rows.select("day", "listed", *[F.coalesce("price", "listed").alias("Price") if c == "Price" else c for c in base.columns])
+
+
+def publish_daily_prices(tables: NamedTables, name: str, base: DataFrame, feed: DataFrame) -> None:
+    """Publish ``base`` as each day of the feed left it, under one table name with the day as label.
+
+    ``tables.read(name, "2024-03-05")`` gives a day's version, always whole. Publishing a day
+    again replaces its version; dropping the table drops all of them.
+    """
+    with tables.change() as change:
+        change.append_by(name, daily_prices(base, feed).drop("listed"), "day")
+
+
+def daily_price_versions(spark: SparkSession, data_dir: str, tables_dir: str = "", name: str = "apps") -> DataFrame:
+    """Publish each day's version of the apps, then report each category's prices per day."""
+    base, feed = apps(spark, data_dir), price_updates(spark, data_dir)
+    publish_daily_prices(NamedTables(spark, tables_dir or run_dir(spark, "daily_prices")), name, base, feed)
+    changed = F.count_if(F.col("Price") != F.col("listed"))
+    mean = F.sum("Price").cast("double") / F.count("Price")
+    return daily_prices(base, feed).groupBy("day", "Category").agg(F.count(F.lit(1)).alias("listings"), changed.alias("changed"), mean.alias("mean_price"))
+
+
+DAILY_PRICE_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM price_updates WHERE NewPrice IS NOT NULL),
+days AS (SELECT DISTINCT UpdatedTime::DATE AS day FROM v),
+p AS (SELECT day, App, arg_max(NewPrice, (UpdatedTime, seq)) AS price FROM days JOIN v ON UpdatedTime::DATE <= day GROUP BY day, App),
+r AS (SELECT day, Category, a.Price AS listed, coalesce(p.price, a.Price) AS Price
+      FROM apps a CROSS JOIN days LEFT JOIN p USING (day, App))
+SELECT day, Category, count(*)::BIGINT AS listings, count_if(Price <> listed)::BIGINT AS changed,
+  sum(Price)::DOUBLE / count(*) AS mean_price
+FROM r GROUP BY day, Category
+"""
+
+
 _VALID_SQL = "SELECT DISTINCT * FROM price_updates WHERE NewPrice IS NOT NULL"
 
 PRICE_AUDIT_SQL = f"""

@@ -22,11 +22,13 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.session import _fs
+from tablewright.session import _fs, child_dirs
 
 
 class ChangedMeanwhile(RuntimeError):
@@ -66,6 +68,21 @@ class Change:
         kept = [p for p in table["parts"] if label is None or p["label"] != label]
         table["parts"] = [*kept, self._write(name, rows, label)]
 
+    def append_by(self, name: str, rows: DataFrame, column: str) -> None:
+        """:meth:`append` each value's rows under the value as label, all in one job.
+
+        ``column`` is only the label and not one of the table's columns.
+        """
+        folder = os.path.join("parts", f"{name}-{uuid.uuid4().hex[:12]}")
+        path = os.path.join(self.tables.root, folder)
+        rows.withColumn(column, F.col(column).cast("string")).write.partitionBy(column).parquet(path)
+        found = {unquote(d.partition("=")[2]): os.path.join(folder, d) for d in child_dirs(self.tables.spark, path)}
+        if name not in self.catalogue:
+            self.create(name, rows.drop(column).schema)
+        table = self.catalogue[name]
+        kept = [p for p in table["parts"] if p["label"] not in found]
+        table["parts"] = [*kept, *({"folder": f, "label": label} for label, f in found.items())]
+
     def drop(self, name: str) -> None:
         """Forget the table with all its labels; nothing happens if it doesn't exist."""
         self.catalogue.pop(name, None)
@@ -158,6 +175,6 @@ class NamedTables:
         A reader or a change that is still running may use them.
         """
         fs, parts = _fs(self.spark, os.path.join(self.root, "parts"))
-        used = {p["folder"] for t in self._newest()[1].values() for p in t["parts"]}
+        used = {os.path.join(*p["folder"].split("/")[:2]) for t in self._newest()[1].values() for p in t["parts"]}
         found = [os.path.join("parts", s.getPath().getName()) for s in fs.listStatus(parts)] if fs.exists(parts) else []
         return sorted(os.path.join(self.root, f) for f in found if f not in used)

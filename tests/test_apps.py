@@ -56,3 +56,11 @@ def test_sql_report_equals_dataframe_report(spark, sf001, category):
     b = A.below_category_mean(spark, sf001, category)
     assert a.columns == b.columns
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_report_is_callable_from_sql(spark, sf0001):
+    A.register_category_report(spark, sf0001)
+    for category in ("FINANCE", "NO SUCH CATEGORY"):
+        got, want = spark.sql(f"SELECT * FROM category_report('{category}')"), A.below_category_mean(spark, sf0001, category)
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.sequence import max_before_in_key, previous_in_key
 from tablewright.plans import prices as P
+from tablewright.sources.named_tables import NamedTables
+from tablewright.sources.tables import apps, price_updates
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -26,6 +28,7 @@ CASES = [
     (P.prices_as_of, P.PRICES_AS_OF_SQL),
     (P.late_price_updates, P.LATE_PRICE_UPDATES_SQL),
     (P.late_update_replay, P.LATE_UPDATE_REPLAY_SQL),
+    (P.daily_price_versions, P.DAILY_PRICE_VERSIONS_SQL),
 ]
 
 
@@ -36,6 +39,22 @@ def test_matches_oracle(spark, request, which, fn, sql):
     assert_same(fn(spark, data_dir), data_dir, sql)
 
 
+def test_each_day_is_readable_and_replaceable(spark, sf0001, tmp_path):
+    P.daily_price_versions(spark, sf0001, str(tmp_path), "shop")
+    tables, base, feed = NamedTables(spark, str(tmp_path)), apps(spark, sf0001), price_updates(spark, sf0001)
+    days = tables.labels("shop")
+    last, want = tables.read("shop", days[-1]), P.apply_price_updates(spark, sf0001)
+    assert last.columns == base.columns and last.count() == base.count()
+    assert last.exceptAll(want).isEmpty() and want.exceptAll(last).isEmpty()
+    # the same days again, without any change after the first
+    first = feed.where(F.to_date("UpdatedTime") == days[0])
+    P.publish_daily_prices(tables, "shop", base, first)
+    assert tables.labels("shop") == days and tables.read("shop", days[0]).count() == base.count()
+    with tables.change() as change:
+        change.drop("shop")
+    assert tables.names() == []
+
+
 def _feed_rows(n_hot=400, seed=7):
     import random
 
