@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import documents, stored
-from tablewright.llm.tokens import encode_in_slices, tokenizer_path
+from tablewright.llm.tokens import encode_texts, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -164,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS)
     @F.pandas_udf(PIECES)
     def cut_ids(texts: pd.Series) -> pd.Series:
         end = np.array([END_ID], "<u4").tobytes()
-        return pd.Series([cut(ids + end, size) for ids in encode_in_slices(tokenizer, texts)])
+        return pd.Series([cut(ids + end, size) for ids in encode_texts(tokenizer, texts)])
 
     pieces = docs.select("doc_id", F.inline(cut_ids(F.col("text").cast("string"))))
     return pack_pieces(stored(pieces, "pieces"), size)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablewright.llm.common import documents, stored
-from tablewright.llm.tokens import encode_in_slices, tokenizer_path
+from tablewright.llm.tokens import encode_texts, tokenizer_path
 from tablewright.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -123,7 +123,7 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([_narrow(x + end) for x in encode_in_slices(tokenizer, texts)], dtype="object")
+        return pd.Series([_narrow(x + end) for x in encode_texts(tokenizer, texts)], dtype="object")
 
     return docs.select("doc_id", ids(F.col("text").cast("string")).alias("ids"))
 

@@ -1,29 +1,32 @@
-"""Token ids of whole texts, at the cost of encoding each distinct word once per worker.
+"""Token ids of whole texts, equal to those of a tokenizer file but several times faster.
 
-The tokenizers used here never join characters across the border between a word and the
-white space after it, so a text's ids are the ids of its pieces (white space with the word
-that follows) put together. Pieces seen before come from a cache; new ones are encoded many
-at a time in one string, with a separator whose ids are known between them.
+Both kinds of byte-pair files in use, with and without word ends, become tables of merge ranks
+for a faster encoder. It knows no word ends, so in texts for the second kind a mark is put
+after each word: joining a word's last byte with the mark is the first merge of all, as the
+file's own model starts with that byte and the word's end as one. The few texts that hold the
+mark or a special token's name go to the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from itertools import chain
+import unicodedata
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import regex
 
-_GAP = r"[^\S\x1c-\x1f]"  # Unicode white space; Python's \s has four control characters more
-_PIECES = re.compile(rf"{_GAP}*[\S\x1c-\x1f]+|\s+")
-_SAFE = re.compile(rf"{_GAP}+[^\s\x00]+")
-_SIMPLE = re.compile(" ([A-Za-z]+)([.,]?)")
-_SEPARATOR = " \x00"
-CACHED_PIECES = 800_000
-_loaded: dict[str, PieceEncoder] = {}
+MARK = "\x01"
+# White space as the tokenizers' own pattern language has it; Python's has four control characters more.
+_SPACE = r"\t-\r \x85\xa0  -     　"
+_CONTRACTED = "'s|'t|'re|'ve|'m|'ll|'d|"
+_LEADING_SPACE = _CONTRACTED + r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORDS = regex.compile(_CONTRACTED + rf"\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
+_ASCII_WORDS = re.compile(_CONTRACTED + r"[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+
+_loaded: dict[str, TextEncoder] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,77 +34,63 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceEncoder:
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable characters of Latin-1 stand for themselves, the other bytes in ascending order
+    for the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file."""
 
-    def __init__(self, path: str, cached: int = CACHED_PIECES):
+    def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is plain text
-        self.cached, self.cache, self.older = cached, {}, {}
-        self.separator = self._ids([_SEPARATOR])[0]
-        self.marks = {m: x.tobytes() for m, x in zip(("", ".", ","), self._ids(["", ".", ","]))}
-        # where white space is dropped and case ignored, an ASCII word goes to the model as it is
-        self.bare_words = self._ids([" Word"])[0].tobytes() == self._word_ids("Word")
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word_ids(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
-
-    def _learn(self, pieces: list[str]) -> None:
-        if self.bare_words:
-            simple = {p: m.groups() for p in pieces if (m := _SIMPLE.fullmatch(p))}
-            self.cache.update((p, self._word_ids(word) + self.marks[mark]) for p, (word, mark) in simple.items())
-            pieces = [p for p in pieces if p not in simple]
-        joined = [p for p in pieces if _SAFE.fullmatch(p)]
-        alone = list(set(pieces).difference(joined))
-        self.cache.update(zip(alone, (x.tobytes() for x in self._ids(alone))))
-        last, width = self.separator[-1], len(self.separator)
-        for i in range(0, len(joined), 1000):
-            some = joined[i : i + 1000]
-            ids = self._ids(["".join(p + _SEPARATOR for p in some)])[0]
-            ends = np.flatnonzero(ids == last) + 1
-            raw, starts = ids.tobytes(), [0, *(4 * ends[:-1]).tolist()]
-            stops = (4 * (ends - width)).tolist()
-            self.cache.update(zip(some, (raw[a:b] for a, b in zip(starts, stops, strict=True)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_PIECES.findall(t) for t in texts]
-        needed = set(chain.from_iterable(split))
-        new = needed.difference(self.cache)
-        if len(self.cache) + len(new) > self.cached // 2:
-            # half the room is for pieces of before, so that common ones are found again and rare ones go
-            self.older, self.cache, new = self.cache, {}, needed
-        known = {p: self.older[p] for p in new if p in self.older}
-        self.cache.update(known)
-        new = new.difference(known)
-        if new:
-            self._learn(list(new))
-        return [b"".join(map(self.cache.__getitem__, pieces)) for pieces in split]
-
-
-def encoder(path: str) -> PieceEncoder:
-    """The worker's own encoder for a tokenizer file, loaded once."""
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        end, of = settings["model"]["end_of_word_suffix"], _bytes_of_characters()
+        self.marks_words = end is not None
+        ranks = {}
+        for token, rank in settings["model"]["vocab"].items():
+            word = token.removesuffix(end) if end else token
+            raw = bytes(of[c] for c in word)
+            if not end or MARK.encode() not in raw:
+                ranks[raw + MARK.encode() if word != token else raw] = rank
+        special = [t["content"] for t in settings["added_tokens"]]
+        self.unusual = special + [MARK] * self.marks_words
+        if end:  # the mark alone is never left over, but every single byte needs a rank
+            ranks[MARK.encode()] = max(ranks.values()) + len(special) + 1
+        pattern = rf"[^{MARK}\s]+{MARK}" if end else _LEADING_SPACE
+        self.encoding = Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        if not any(name in text for name in self.unusual):
+            try:
+                marked = self._marked(text) if self.marks_words else text
+                return self.encoding.encode_to_numpy(marked, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:  # its patterns give up on very long runs of white space
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _marked(self, text: str) -> str:
+        """The text as the file's normalizer leaves it, but for white space, with a mark after each word."""
+        if text.isascii():
+            return _ASCII_WORDS.sub(rf"\g<0>{MARK}", text.lower())
+        # Python lower-cases a sigma by its place in the word, the normalizer doesn't
+        lower = self.tokenizer.normalizer.normalize_str(text) if "\u03a3" in text else unicodedata.normalize("NFC", text).lower()
+        return _WORDS.sub(rf"\g<0>{MARK}", lower)
+
+
+def encode_texts(path: str, texts: pd.Series) -> list[bytes]:
+    """Ids of ``texts`` (null: none) by the worker's own encoder for a tokenizer file, loaded once."""
     if path not in _loaded:
-        _loaded[path] = PieceEncoder(path)
-    return _loaded[path]
-
-
-def encode_in_slices(path: str, texts: pd.Series, size: int = 100) -> list[bytes]:
-    """Ids of ``texts`` (null: none) with few texts' pieces held at a time."""
-    own, texts = encoder(path), texts.fillna("").tolist()
-    return [ids for i in range(0, len(texts), size) for ids in own.encode(texts[i : i + size])]
-
-
-def token_ids(text: Column, path: str) -> Column:
-    """The ids of a text column as little-endian unsigned 32-bit integers in a binary column."""
-
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(encode_in_slices(path, texts), dtype="object")
-
-    return ids(text)
+        _loaded[path] = TextEncoder(path)
+    return [_loaded[path].encode(t) for t in texts.fillna("")]

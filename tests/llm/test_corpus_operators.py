@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablewright.llm import chat_threads, fingerprints, licenses, mixing, near_dedup, packing, pii, quality_rules, sharding, token_files
-from tablewright.llm.tokens import PieceEncoder, tokenizer_path
+from tablewright.llm.tokens import TextEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, counts string"
 rng = random.Random(5)
@@ -47,13 +48,13 @@ def empty(spark):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_piecewise_encoding_equals_whole_texts(name):
-    parts = ["a", "B", "é", "́", " ", "  ", "\n", "\x00", "\x1c", "!", ",", "'s", "12", "<|endoftext|>", "中", "Σ", "İ", "\x85", "word.", " It"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
-    encoder = PieceEncoder(tokenizer_path(name), cached=400)
-    got = [ids for i in range(0, 3000, 50) for ids in encoder.encode(texts[i : i + 50])]
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert got == [np.array(e.ids, "<u4").tobytes() for e in whole]
+def test_encoding_equals_the_tokenizer(name):
+    parts = ["a", "B", "é", "\u0301", " ", "  ", "\n", "\x00", "\x01", "\x1c", "!", ",", "'s", "'S", "12", "<|endoftext|>", "中", "Σ", "İ", "\x85", "\xad", "word.", " It"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)] + ["ab" * 20_000, "\t" * 20_000, "x" + " " * 1_000_000 + "y", " The Nation's 1,000 unhappiest re-elections" * 50]
+    plain = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
+    encoder = TextEncoder(tokenizer_path(name))
+    for text, want in zip(texts, plain):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids, text[:50]
 
 
 def test_repeated_words_by_hand():
@@ -198,10 +199,10 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path, monkeypatch):
     token_files.write_token_files(docs, str(tmp_path / "t"), path)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "t")).collect(), key=lambda r: r.start)
     assert [r.doc_id or 0 for r in rows] == sorted(r[0] or 0 for r in ROWS)
-    encoder, at = PieceEncoder(path), 0
+    encoder, at = TextEncoder(path), 0
     text = {r[0]: r[1] or "" for r in ROWS}
     for r in rows:
-        assert r.start == at and r.ids == encoder.encode([text[r.doc_id]])[0] + b"\x01\0\0\0"
+        assert r.start == at and r.ids == encoder.encode(text[r.doc_id]) + b"\x01\0\0\0"
         at += r.n_tokens
     token_files.write_token_files(empty, str(tmp_path / "e"), path)
     assert token_files.read_token_files(spark, str(tmp_path / "e")).count() == 0
