@@ -11,14 +11,15 @@ The jobs form a small pipeline of checkpointed queries connected by tables:
   writes through the file sink, whose commit log makes the table exactly-once.
   Downstream queries read that table as a stream, so they see each update once.
 * The change log applies each micro-batch with the skew-safe batch operators on
-  top of a per-app state table (one row per app, kept as versions in the
-  checkpoint folder), so a hot app is spread over many tasks.
-* Update bursts merge each micro-batch into a session table (versions in the
-  target folder) with the same skew-safe scans.
+  top of a per-app state table (one row per app, in the checkpoint folder), so a
+  hot app is spread over many tasks.
+* Update bursts merge each micro-batch into a session table with the same
+  skew-safe scans.
 * Sinks written from ``foreachBatch`` put each micro-batch in its own
   ``batch_id=N`` folder, overwritten if the batch is re-run after a failure, so a
-  restart neither loses nor repeats rows. Keyed targets are written as whole
-  versions ``v=N``; readers take the latest complete version.
+  restart neither loses nor repeats rows. State and keyed targets are written as
+  changes: a micro-batch reads and writes only the apps it touches
+  (:func:`read_state`, :func:`write_state`).
 
 Every query takes its checkpoint folder as an argument; callers put it in the
 shared folder named by ``spark.checkpoint.dir``.
@@ -29,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +50,8 @@ from tablewright.session import child_dirs, exists, is_file
 from tablewright.sources.tables import PRICE_UPDATES
 
 FEED_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True) for f in PRICE_UPDATES.fields])
-VERSION_PREFIX = "v="
+# Micro-batches whose changes of state are read one by one before they are put together.
+WHOLE_EVERY = 20
 
 
 @dataclass
@@ -138,6 +141,54 @@ def start_dedupe(
     return trigger.apply(writer).start()
 
 
+# ---------------------------------------------------------------- state per app, kept as changes
+
+
+def _state_parts(spark: SparkSession, root: str, below: int | None) -> list[tuple[int, str]]:
+    """The newest complete ``whole=N`` folder under ``root`` and the complete ``changed=N`` ones after it."""
+    found: dict[str, list[int]] = {"whole": [], "changed": []}
+    for name in child_dirs(spark, root):
+        kind, _, number = name.partition("=")
+        if kind in found and (below is None or int(number) < below) and exists(spark, os.path.join(root, name, "_SUCCESS")):
+            found[kind].append(int(number))
+    whole = max(found["whole"], default=-1)
+    folders = [(whole, f"whole={whole}")] if whole >= 0 else []
+    folders += [(n, f"changed={n}") for n in sorted(found["changed"]) if n > whole]
+    return [(n, os.path.join(root, name)) for n, name in folders]
+
+
+def read_state(
+    spark: SparkSession, root: str, schema: T.StructType, below: int | None = None, touched: DataFrame | None = None
+) -> DataFrame:
+    """State after the last micro-batch, or after the last one before ``below``; only of ``touched`` apps, if given.
+
+    What an app's state is stands in the newest folder that has rows of it.
+    """
+    parts = [spark.read.schema(schema).parquet(path).withColumn("__batch", F.lit(n)) for n, path in _state_parts(spark, root, below)]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = reduce(DataFrame.union, parts)
+    if touched is not None:
+        rows = rows.join(touched.select("App").distinct(), "App", "left_semi")
+    if len(parts) > 1:
+        newest = rows.groupBy("App").agg(F.max("__batch").alias("__newest"))
+        rows = rows.join(newest, "App").where(F.col("__batch") == F.col("__newest"))
+    return rows.select(*schema.fieldNames())
+
+
+def write_state(spark: SparkSession, root: str, schema: T.StructType, changed: DataFrame, batch_id: int) -> None:
+    """Store the whole state of the apps in ``changed`` after micro-batch ``batch_id``.
+
+    A batch that is run again after a failure replaces what it wrote before. Every
+    ``WHOLE_EVERY`` batches the state of all apps is written in one piece, so that readers
+    never go through more changes than that.
+    """
+    changed.select(*schema.fieldNames()).write.mode("overwrite").parquet(os.path.join(root, f"changed={batch_id}"))
+    if len(_state_parts(spark, root, batch_id + 1)) > WHOLE_EVERY:
+        state = read_state(spark, root, schema, batch_id + 1)
+        state.write.mode("overwrite").parquet(os.path.join(root, f"whole={batch_id}"))
+
+
 # ---------------------------------------------------------------- change capture with per-app state
 
 AUDIT_STATE = T.StructType(
@@ -220,25 +271,20 @@ def start_price_audit(
 ) -> StreamingQuery:
     """Stream the de-duplicated feed into an append-only change log and a late-update table.
 
-    Each micro-batch is applied by :func:`audit_batch` against the per-app state of
-    the previous batch, kept as versions ``v=N`` under ``checkpoint/state``. A batch
-    re-run after a failure reads the same previous version and overwrites its own
-    outputs, so the log neither loses nor repeats rows.
+    Each micro-batch is applied by :func:`audit_batch` against the state of its apps
+    after the previous batch, kept under ``checkpoint/state``. A batch re-run after a
+    failure reads the same state and overwrites its own outputs, so the log neither
+    loses nor repeats rows.
     """
     valid = spark.readStream.schema(FEED_SCHEMA).parquet(deduped).where(F.col("NewPrice").isNotNull())
     state_root = os.path.join(checkpoint, "state")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, state_root, below=batch_id)
-        state = spark.read.schema(AUDIT_STATE).parquet(prev) if prev else spark.createDataFrame([], AUDIT_STATE)
+        state = read_state(spark, state_root, AUDIT_STATE, batch_id, batch)
         applied = audit_batch(batch, state, apps)
         applied.log.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
         applied.late.write.mode("overwrite").parquet(os.path.join(late_path, f"batch_id={batch_id}"))
-        merged = state.unionByName(applied.new_state).groupBy("App").agg(
-            F.max(F.struct("last_time", "last_seq", "last_price")).alias("r")
-        )
-        target = os.path.join(state_root, f"{VERSION_PREFIX}{batch_id}")
-        merged.select("App", "r.*").write.mode("overwrite").parquet(target)
+        write_state(spark, state_root, AUDIT_STATE, applied.new_state, batch_id)
         applied.release()
 
     writer = valid.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(checkpoint, "progress"))
@@ -287,17 +333,6 @@ def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed upsert of the current price
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    """Path of the newest complete version folder ``v=N`` under ``root`` (N < ``below`` if given)."""
-    versions = []
-    for name in child_dirs(spark, root):
-        if name.startswith(VERSION_PREFIX):
-            n = int(name[len(VERSION_PREFIX):])
-            if (below is None or n < below) and exists(spark, os.path.join(root, name, "_SUCCESS")):
-                versions.append(n)
-    return os.path.join(root, f"{VERSION_PREFIX}{max(versions)}") if versions else None
-
-
 CURRENT_PRICE = T.StructType(
     [
         T.StructField("App", T.StringType()),
@@ -323,19 +358,15 @@ def start_current_price(
     batch_best = feed.select("App", F.col("NewPrice").alias("Price"), "UpdatedTime", "seq")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, target, below=batch_id)
-        current = spark.read.schema(CURRENT_PRICE).parquet(prev) if prev else spark.createDataFrame([], CURRENT_PRICE)
-        merge_latest(current, batch).write.mode("overwrite").parquet(
-            os.path.join(target, f"{VERSION_PREFIX}{batch_id}")
-        )
+        current = read_state(spark, target, CURRENT_PRICE, batch_id, batch)
+        write_state(spark, target, CURRENT_PRICE, merge_latest(current, batch), batch_id)
 
     writer = batch_best.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
 def read_current_price(spark: SparkSession, target: str) -> DataFrame:
-    path = latest_version(spark, target)
-    return spark.read.schema(CURRENT_PRICE).parquet(path) if path else spark.createDataFrame([], CURRENT_PRICE)
+    return read_state(spark, target, CURRENT_PRICE)
 
 
 # ---------------------------------------------------------------- update bursts with per-app sessions
@@ -407,17 +438,14 @@ def start_sessions(
 ) -> StreamingQuery:
     """Group each app's updates into bursts separated by more than 30 quiet minutes.
 
-    Late updates are folded into the stored sessions and may merge two of them. The
-    session table is written as a new version ``v=N`` per micro-batch under
-    ``target``; a re-run batch rebuilds its version from the previous one.
+    Late updates are folded into the stored sessions and may merge two of them. Each
+    micro-batch writes all sessions of the apps it touches under ``target``.
     """
     feed = spark.readStream.schema(FEED_SCHEMA).parquet(deduped)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, target, below=batch_id)
-        state = spark.read.schema(SESSION_STATE).parquet(prev) if prev else spark.createDataFrame([], SESSION_STATE)
-        out = os.path.join(target, f"{VERSION_PREFIX}{batch_id}")
-        session_batch(batch, state).write.mode("overwrite").parquet(out)
+        state = read_state(spark, target, SESSION_STATE, batch_id, batch)
+        write_state(spark, target, SESSION_STATE, session_batch(batch, state), batch_id)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
@@ -425,8 +453,7 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The newest session table: one row per session with its number of distinct prices."""
-    path = latest_version(spark, target)
-    rows = spark.read.schema(SESSION_STATE).parquet(path) if path else spark.createDataFrame([], SESSION_STATE)
+    rows = read_state(spark, target, SESSION_STATE)
     return rows.select(
         "App", "session_start", "session_end", "updates", F.size("prices").cast("bigint").alias("distinct_prices")
     )

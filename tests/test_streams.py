@@ -173,3 +173,22 @@ def test_streams_on_a_feed_folder_without_files(spark, sf0001, tmp_path):
                 FS.current_price_upsert_stream, FS.attack_sessions):
         out = job(spark, str(data))
         assert out.count() == 0, job.__name__
+
+
+def test_state_is_written_by_changes(spark, tmp_path, monkeypatch):
+    from tablewright.streaming import feed
+
+    monkeypatch.setattr(feed, "WHOLE_EVERY", 3)
+    schema, root, want = "App string, n int", str(tmp_path / "state"), {}
+    fields = spark.createDataFrame([], schema).schema
+    for batch in range(9):
+        changed = {f"app{batch % 4}": [batch, -batch], f"new{batch}": [batch]}
+        rows = spark.createDataFrame([(a, n) for a, ns in changed.items() for n in ns], schema)
+        for _ in range(2 if batch == 5 else 1):  # one batch is run again
+            before = feed.read_state(spark, root, fields, batch, rows).collect()
+            assert sorted(map(tuple, before)) == sorted((a, n) for a in changed for n in want.get(a, []))
+            feed.write_state(spark, root, fields, rows, batch)
+        assert spark.read.parquet(f"{root}/changed={batch}").count() == 3
+        want |= changed
+    assert sorted(map(tuple, feed.read_state(spark, root, fields).collect())) == sorted((a, n) for a, ns in want.items() for n in ns)
+    assert len(feed._state_parts(spark, root, None)) <= 4
