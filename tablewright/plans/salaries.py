@@ -557,3 +557,31 @@ best AS (
 SELECT job_title, standard_title, n AS rows, CAST(title_rows AS BIGINT) AS title_rows
 FROM spelled JOIN best ON lower(clean) = title
 """
+
+
+def like_for_like_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, its mean pay against what its records' peers everywhere are paid.
+
+    Peers share the year, level and job title (whatever its case and spaces), so a location's
+    mix of work doesn't count for or against it. Rows are first summed per peer group and
+    location; only those sums are joined.
+    """
+    title = F.lower(F.trim(F.regexp_replace("job_title", " +", " "))).alias("title")
+    work = ["work_year", "experience_level", "title"]
+    rows = salaries(spark, data_dir).select("work_year", "experience_level", title, "company_location", "salary_in_usd")
+    local = rows.groupBy(*work, "company_location").agg(F.count(F.lit(1)).alias("n"), F.sum("salary_in_usd").alias("paid"))
+    peers = local.groupBy(*work).agg((F.sum("paid") / F.sum("n")).alias("usual"))
+    total = local.join(peers, work).groupBy("company_location").agg(
+        F.sum("n").alias("records"), F.sum("paid").alias("paid"), F.sum(F.col("n") * F.col("usual")).alias("expected")
+    )
+    means = total.select("company_location", "records", (F.col("paid") / F.col("records")).alias("mean_pay"), (F.col("expected") / F.col("records")).alias("expected_pay"))
+    return means.withColumn("pay_ratio", F.try_divide("mean_pay", "expected_pay"))
+
+
+LIKE_FOR_LIKE_PAY_SQL = """
+WITH r AS (SELECT *, lower(trim(regexp_replace(job_title, ' +', ' ', 'g'), ' ')) AS title FROM salaries),
+p AS (SELECT *, avg(salary_in_usd) OVER (PARTITION BY work_year, experience_level, title) AS usual FROM r)
+SELECT company_location, count(*)::BIGINT AS records, avg(salary_in_usd) AS mean_pay, avg(usual) AS expected_pay,
+  avg(salary_in_usd) / nullif(avg(usual), 0) AS pay_ratio
+FROM p GROUP BY company_location
+"""

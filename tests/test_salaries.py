@@ -30,6 +30,7 @@ CASES = [
     (S.duplicate_salary_rows, S.DUPLICATE_SALARY_ROWS_SQL),
     (S.top_paying_titles, S.TOP_PAYING_TITLES_SQL),
     (S.standard_job_titles, S.STANDARD_JOB_TITLES_SQL),
+    (S.like_for_like_pay, S.LIKE_FOR_LIKE_PAY_SQL),
 ]
 
 
