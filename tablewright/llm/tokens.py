@@ -20,7 +20,7 @@ import regex
 
 MARK = "\x01"
 # White space as the tokenizers' own pattern language has it; Python's has four control characters more.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CONTRACTED = "'s|'t|'re|'ve|'m|'ll|'d|"
 _LEADING_SPACE = _CONTRACTED + r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORDS = regex.compile(_CONTRACTED + rf"\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")

@@ -49,7 +49,7 @@ def empty(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_equals_the_tokenizer(name):
-    parts = ["a", "B", "é", "\u0301", " ", "  ", "\n", "\x00", "\x01", "\x1c", "!", ",", "'s", "'S", "12", "<|endoftext|>", "中", "Σ", "İ", "\x85", "\xad", "word.", " It"]
+    parts = ["a", "B", "é", "\u0301", " ", "  ", "\n", "\x00", "\x01", "\x1c", "!", ",", "'s", "'S", "12", "<|endoftext|>", "中", "Σ", "İ", "\x85", "\u1680", "\u2003", "\u2028", "\u3000", "\u200b", "\xad", "word.", " It"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)] + ["ab" * 20_000, "\t" * 20_000, "x" + " " * 1_000_000 + "y", " The Nation's 1,000 unhappiest re-elections" * 50]
     plain = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
     encoder = TextEncoder(tokenizer_path(name))
