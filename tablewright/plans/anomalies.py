@@ -1,110 +1,115 @@
 """Learning each app's normal price behaviour and flagging suspicious price updates.
 
-The model is one row per app, learnt from the de-duplicated feed and the apps table:
-
-* ``base_low``/``base_high``: the app's listed prices (several rows may share a name);
-* ``median`` and ``mad``: the median update price and the median absolute deviation
-  from it, both from mergeable quantile sketches (``percentile_approx``), so a hot
-  app is summarised by partial aggregation like any other;
-* ``hourly_rate``: its mean number of updates per hour in which it is updated.
-
-An update is scored against its app's row. Reasons: ``malformed`` (no price),
-``unknown_app`` (no listing with that exact name), ``price_outlier`` (robust z-score
-of the price above a threshold), ``to_zero`` (a listed paid app set to 0.00) and
-``burst`` (the app's updates in that hour far above its usual hourly rate).
-Scoring is a join of the updates with the model (one row per app), so it runs the
-same on a batch or on each micro-batch of a stream.
+What is normal comes from the days before an update, never from its own day or later:
+
+* the quartiles of the app's update prices, once it has had ``HISTORY`` of them. Half the
+  distance between the outer two takes the place of the median absolute deviation;
+* its mean number of updates per hour in which it is updated;
+* its listed prices (several rows may share a name).
+
+Reasons: ``malformed`` (no price), ``unknown_app`` (no listing with that exact name),
+``price_outlier`` (robust z-score of the price above a threshold), ``to_zero`` (a listed paid
+app set to 0.00) and ``burst`` (the app's updates in that hour far above its usual number).
+
+All of it is learnt from one table, the number of updates per app, hour and price. Such
+counts add up, so a stream appends those of each micro-batch, and scores don't depend on how
+the feed was cut into batches. Hours are those the feed's clock shows, whatever the session's
+time zone. A hot app's updates spread over tasks by hour.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.operators.sequence import wall_clock_micros
 from tablewright.plans.feed_streams import FeedPipeline, run_dedupe
 from tablewright.session import run_dir, table_path
 from tablewright.sources.tables import apps, price_updates
 from tablewright.streaming import feed as S
 
 Z_THRESHOLD = 6.0
-MAD_FLOOR = 0.05
+SPREAD_FLOOR = 0.05
+HISTORY = 5
 BURST_FACTOR = 5.0
 BURST_MIN = 10
+COUNTS_SCHEMA = "App string, hour long, NewPrice decimal(4,2), updates long"
 
 
-def learn_price_model(listings: DataFrame, feed: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """One row per app: listed price range, median and MAD of update prices, usual hourly rate."""
-    updates = feed.dropDuplicates(["seq"]).where(F.col("NewPrice").isNotNull())
-    p = F.col("NewPrice").cast("double")
-    centre = updates.groupBy("App").agg(F.percentile_approx(p, 0.5, accuracy).alias("median"))
-    spread = (
-        updates.join(centre, on="App", how="inner")
-        .groupBy("App")
-        .agg(
-            F.percentile_approx(F.abs(p - F.col("median")), 0.5, accuracy).alias("mad"),
-            F.first("median").alias("median"),
-        )
-    )
-    hours = updates.groupBy("App", F.date_trunc("hour", "UpdatedTime").alias("h")).agg(F.count(F.lit(1)).alias("n"))
-    rate = hours.groupBy("App").agg((F.sum("n") / F.count(F.lit(1))).alias("hourly_rate"))
-    listed = listings.groupBy("App").agg(
-        F.min("Price").cast("double").alias("base_low"), F.max("Price").cast("double").alias("base_high")
-    )
-    return listed.join(spread, on="App", how="full").join(rate, on="App", how="left")
+def _with_hour(updates: DataFrame) -> DataFrame:
+    return updates.withColumn("hour", F.floor(wall_clock_micros("UpdatedTime") / 3_600_000_000))
 
 
-def score_updates(feed: DataFrame, model: DataFrame) -> DataFrame:
-    """Every distinct update with its robust z-score, reasons and a ``suspicious`` flag."""
-    updates = feed.dropDuplicates(["seq"])
-    per_hour = updates.groupBy("App", F.date_trunc("hour", "UpdatedTime").alias("__h")).agg(
-        F.count(F.lit(1)).alias("hour_updates")
-    )
-    j = (
-        updates.withColumn("__h", F.date_trunc("hour", "UpdatedTime"))
-        .join(per_hour, on=["App", "__h"], how="inner")
-        .join(model, on="App", how="left")
-    )
+def count_updates(updates: DataFrame) -> DataFrame:
+    """Updates per app, hour and price; ``updates`` holds each update once."""
+    return _with_hour(updates).groupBy("App", "hour", "NewPrice").agg(F.count("*").alias("updates"))
+
+
+def learn_price_model(listings: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per app and hour with updates: their number, and what was normal before that day."""
+    day = F.floor(F.col("hour") / 24).alias("day")
+    earlier = Window.partitionBy("App").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    prices = counts.where(F.col("NewPrice").isNotNull()).groupBy("App", day, "NewPrice").agg(F.sum("updates").alias("n"))
+    # days without a price have to look back as well
+    days = counts.select("App", day, F.lit(None).cast("decimal(4,2)").alias("NewPrice"), F.lit(1).cast("long").alias("n")).distinct()
+    quartiles = F.percentile(F.col("NewPrice").cast("double"), [0.25, 0.5, 0.75], F.col("n")).over(earlier)
+    known = F.sum(F.when(F.col("NewPrice").isNotNull(), F.col("n"))).over(earlier) >= HISTORY
+    usual = prices.unionByName(days).withColumn("quartiles", F.when(known, quartiles)).where(F.col("NewPrice").isNull())
+
+    hours = counts.groupBy("App", "hour").agg(F.sum("updates").alias("hour_updates"))
+    rates = hours.groupBy("App", day).agg(F.sum("hour_updates").alias("n"), F.count("*").alias("hours"))
+    rates = rates.select("App", "day", (F.sum("n").over(earlier) / F.sum("hours").over(earlier)).alias("hourly_rate"))
+    listed = listings.groupBy("App").agg(F.max("Price").cast("double").alias("listed_price"))
+    normal = usual.select("App", "day", "quartiles").join(rates, ["App", "day"]).join(listed, "App", "left")
+    return hours.withColumn("day", day).join(normal, ["App", "day"]).drop("day")
+
+
+def score_updates(updates: DataFrame, model: DataFrame) -> DataFrame:
+    """Every update with its robust z-score, reasons and a ``suspicious`` flag."""
+    scored = _with_hour(updates).join(model, ["App", "hour"])
     p = F.col("NewPrice").cast("double")
-    scale = F.greatest(F.col("mad") * 1.4826, F.lit(MAD_FLOOR))
-    z = F.abs(p - F.col("median")) / scale
+    spread = F.greatest((F.col("quartiles")[2] - F.col("quartiles")[0]) / 2 * 1.4826, F.lit(SPREAD_FLOOR))
+    z = F.abs(p - F.col("quartiles")[1]) / spread
     checks = {
         "malformed": F.col("NewPrice").isNull(),
-        "unknown_app": F.col("base_high").isNull(),
-        "price_outlier": F.coalesce(z > Z_THRESHOLD, F.lit(False)),
-        "to_zero": F.coalesce((p == 0) & (F.col("base_high") > 0), F.lit(False)),
-        "burst": F.coalesce(
-            (F.col("hour_updates") > F.col("hourly_rate") * BURST_FACTOR) & (F.col("hour_updates") >= BURST_MIN),
-            F.lit(False),
-        ),
+        "unknown_app": F.col("listed_price").isNull(),
+        "price_outlier": z > Z_THRESHOLD,
+        "to_zero": (p == 0) & (F.col("listed_price") > 0),
+        "burst": (F.col("hour_updates") > F.col("hourly_rate") * BURST_FACTOR) & (F.col("hour_updates") >= BURST_MIN),
     }
     reasons = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]), lambda r: r.isNotNull())
-    return j.select(
+    return scored.select(
         "seq", "App", "NewPrice", "UpdatedTime", "hour_updates",
         F.round(z, 3).alias("robust_z"), reasons.alias("reasons"), (F.size(reasons) > 0).alias("suspicious"),
     )
 
 
 def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the per-app model from the whole feed and score every update with it."""
-    listings, feed = apps(spark, data_dir), price_updates(spark, data_dir)
-    model_path = os.path.join(run_dir(spark, "price_anomaly_model"), "model")
-    learn_price_model(listings, feed).write.parquet(model_path)
-    return score_updates(feed, spark.read.parquet(model_path))
+    """Every update of the feed, scored by what was normal for its app before that day."""
+    feed = price_updates(spark, data_dir).dropDuplicates(["seq"])
+    counts_path = os.path.join(run_dir(spark, "price_anomaly_model"), "counts")
+    count_updates(feed).write.parquet(counts_path)
+    return score_updates(feed, learn_price_model(apps(spark, data_dir), spark.read.parquet(counts_path)))
 
 
-def start_anomaly_scoring(
-    spark: SparkSession, deduped: str, model: DataFrame, target: str, checkpoint: str, trigger: S.Trigger = S.Trigger()
+def start_anomaly_alerts(
+    spark: SparkSession, deduped: str, listings: DataFrame, counts: str, alerts: str, checkpoint: str, trigger: S.Trigger = S.Trigger()
 ) -> StreamingQuery:
-    """Score updates of the de-duplicated feed table as they arrive; each micro-batch goes to ``batch_id=N``.
+    """Append each micro-batch's counts to ``counts`` and its suspicious updates to ``alerts``.
 
-    Burst counts see the updates of the micro-batch being scored.
+    Alerts know the updates up to their own micro-batch. Scores by all ``counts`` are final
+    for every day that is over and for which nothing arrives any more.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        score_updates(batch, model).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        count_updates(batch).write.mode("overwrite").parquet(os.path.join(counts, f"batch_id={batch_id}"))
+        so_far = spark.read.schema(f"{COUNTS_SCHEMA}, batch_id long").parquet(counts).where(F.col("batch_id") <= batch_id)
+        model = learn_price_model(listings, so_far.join(batch.select("App").distinct(), "App", "left_semi"))
+        found = score_updates(batch, model).where("suspicious")
+        found.write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
 
     stream = spark.readStream.schema(S.FEED_SCHEMA).parquet(deduped)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -112,13 +117,10 @@ def start_anomaly_scoring(
 
 
 def price_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed, de-duplicated by its stream, scored as it arrives against a learnt per-app model."""
+    """The feed as its streams de-duplicated and counted it, scored like ``price_anomaly_model``."""
     pipe = FeedPipeline(run_dir(spark, "price_anomaly_stream"))
-    model_path = pipe.path("model")
-    learn_price_model(apps(spark, data_dir), price_updates(spark, data_dir)).write.parquet(model_path)
+    listings, counts = apps(spark, data_dir), pipe.path("counts")
     run_dedupe(spark, table_path(data_dir, "price_updates"), pipe)
-    target = pipe.path("scores")
-    start_anomaly_scoring(
-        spark, pipe.deduped, spark.read.parquet(model_path), target, pipe.checkpoint("scores")
-    ).awaitTermination()
-    return spark.read.parquet(target).drop("batch_id")
+    start_anomaly_alerts(spark, pipe.deduped, listings, counts, pipe.path("alerts"), pipe.checkpoint("alerts")).awaitTermination()
+    model = learn_price_model(listings, spark.read.schema(COUNTS_SCHEMA).parquet(counts))
+    return score_updates(S.read_table(spark, pipe.deduped, S.FEED_SCHEMA), model)

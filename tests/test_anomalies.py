@@ -9,7 +9,8 @@ import random
 from pyspark.sql import functions as F
 
 from tablewright.plans import anomalies as M
-from tablewright.sources.tables import APPS, PRICE_UPDATES
+from tablewright.sources.tables import APPS, PRICE_UPDATES, apps, price_updates
+from tablewright.streaming import feed as S
 
 D = decimal.Decimal
 
@@ -48,10 +49,15 @@ def _made_up(spark):
     return spark.createDataFrame(listings, APPS), spark.createDataFrame(feed + feed[:5], PRICE_UPDATES), injected
 
 
+def _scores(listings, feed):
+    return M.score_updates(feed, M.learn_price_model(listings, M.count_updates(feed)))
+
+
 def test_injected_anomalies_are_flagged(spark):
     listings, feed, injected = _made_up(spark)
-    scores = M.score_updates(feed, M.learn_price_model(listings, feed)).cache()
-    assert scores.count() == feed.select("seq").distinct().count()
+    feed = feed.dropDuplicates(["seq"])
+    scores = _scores(listings, feed).cache()
+    assert scores.count() == feed.count()
     got = {r.seq: set(r.reasons) for r in scores.where("suspicious").collect()}
     for seq, label in injected.items():
         assert label in got.get(seq, set()), (seq, label)
@@ -60,10 +66,30 @@ def test_injected_anomalies_are_flagged(spark):
     assert false_alarms <= 0.02 * normal.count()
 
 
-def test_stream_scores_equal_batch_scores(spark, sf0001):
-    batch = M.price_anomaly_model(spark, sf0001)
-    stream = M.price_anomaly_stream(spark, sf0001)
-    cols = ["seq", "App", "robust_z", "suspicious"]
-    assert sorted(map(tuple, stream.select(cols).collect()), key=repr) == sorted(
-        map(tuple, batch.select(cols).collect()), key=repr
-    )
+def test_later_days_change_no_score(spark):
+    listings, feed, _ = _made_up(spark)
+    feed = feed.dropDuplicates(["seq"])
+    known = feed.where("UpdatedTime < '2024-03-04'")
+    cut = _scores(listings, known).collect()
+    whole = _scores(listings, feed).where("UpdatedTime < '2024-03-04'").collect()
+    assert cut and sorted(cut, key=lambda r: r.seq) == sorted(whole, key=lambda r: r.seq)
+
+
+def test_batches_and_time_zone_change_no_score(spark, sf0001, tmp_path):
+    """The feed cut into files that arrive one by one, in a session whose clock skips an hour in March."""
+    batch = sorted(M.price_anomaly_model(spark, sf0001).collect(), key=lambda r: r.seq)
+    assert sorted(M.price_anomaly_stream(spark, sf0001).collect(), key=lambda r: r.seq) == batch
+    feed = price_updates(spark, sf0001).dropDuplicates(["seq"])
+    listings, counts = apps(spark, sf0001), str(tmp_path / "counts")
+    for part in range(3):
+        feed.where(F.col("seq") % 3 == part).select(*S.FEED_SCHEMA.fieldNames()).write.mode("append").parquet(str(tmp_path / "feed"))
+        M.start_anomaly_alerts(spark, str(tmp_path / "feed"), listings, counts, str(tmp_path / "alerts"), str(tmp_path / "cp")).awaitTermination()
+    model = M.learn_price_model(listings, spark.read.schema(M.COUNTS_SCHEMA).parquet(counts))
+    assert sorted(M.score_updates(feed, model).collect(), key=lambda r: r.seq) == batch
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = M.count_updates(feed).select("hour").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == M.count_updates(feed).select("hour").distinct().count()
