@@ -9,12 +9,16 @@ on this convex dual find all tilts at once; each step is one aggregation over th
 documents by source and size. Rates are then rounded to whole copies: each document gets
 the whole part, and the remaining words of a source are filled from its documents in the
 order of a hash over their fractional part, which takes each about as often as its rate asks.
+What the next document in that order is too long for is filled with shorter ones, chosen so
+that their words come as near to the target as whole copies can.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -101,6 +105,8 @@ def solve_tilts(cells: DataFrame, targets: DataFrame) -> DataFrame:
         worst = state.agg(F.max("off")).first()[0]
         if worst is None or worst <= PRECISION:
             break
+    else:
+        raise ArithmeticError(f"no tilts within {PRECISION} of the targets after {NEWTON_STEPS} steps (off by {worst})")
     return state.select("source", "source_size", "target", "tilt")
 
 
@@ -115,12 +121,60 @@ def _order() -> Column:
     return F.when((part > 1e-9) & (F.col("size") > 0), uniform / part)
 
 
-def round_rates(sized: DataFrame, tilts: DataFrame) -> DataFrame:
-    """``tilts`` with ``last``, the end of each source's queue that is taken, and ``filler``.
+def best_fill(sizes: list[int], counts: list[int], room: int) -> list[int]:
+    """How many of each size to take, so that their sum is the largest that is at most ``room``."""
+    used = np.full(room + 1, -1, np.int64)  # the item that first reached each sum
+    reached = np.zeros(room + 1, bool)
+    reached[0] = True
+    items = []
+    for i in np.argsort(sizes)[::-1]:
+        left, many = min(counts[i], room // sizes[i]), 1
+        while left and not reached[room]:
+            many = min(many, left)  # 1, 2, 4, ... of a size give every number of it
+            step = many * sizes[i]
+            new = np.flatnonzero(reached[: room + 1 - step] & ~reached[step:]) + step
+            used[new], reached[new] = len(items), True
+            items.append((i, many))
+            left, many = left - many, many * 2
+    take, at = [0] * len(sizes), int(np.flatnonzero(reached)[-1])
+    while at:
+        i, many = items[used[at]]
+        take[i] += many
+        at -= many * sizes[i]
+    return take
+
+
+def fill_rest(queue: DataFrame) -> DataFrame:
+    """Columns ``fill_source``, ``fill_hash``, ``extra``: copies added to bring each source to its target.
+
+    ``queue`` has the ``copies`` taken so far. Only the number of documents of each size is
+    gathered per source, and only sizes that fit the words missing.
+    """
+    short = queue.groupBy("source").agg(F.floor(F.max("target") - F.sum(F.col("size") * F.col("copies")) + 1e-6).alias("short"))
+    short = short.withColumnRenamed("source", "short_source")
+    open_rows = queue.join(short, F.col("source").eqNullSafe(F.col("short_source"))).where((F.col("size") > 0) & (F.col("size") <= F.col("short")))
+    # rows equal in id and text are taken together
+    documents = open_rows.groupBy("source", "hash").agg(F.sum("size").alias("words"), F.max("copies").alias("copies"), F.max("short").alias("short"))
+    documents = documents.where((F.col("copies") < MAX_COPIES) & (F.col("words") <= F.col("short")))
+    units = stored(documents.select("source", "hash", "words", "short", F.explode(F.sequence(F.lit(1), (MAX_COPIES - F.col("copies")).cast("int"))).alias("nth")), "fill")
+
+    def choose(sizes: pd.DataFrame) -> pd.DataFrame:
+        take = best_fill(sizes["words"].tolist(), sizes["units"].tolist(), int(sizes["short"].iloc[0]))
+        return pd.DataFrame({"own": sizes["source"], "own_words": sizes["words"], "take": take})
+
+    sizes = units.groupBy("source", "words").agg(F.count("*").alias("units"), F.max("short").alias("short"))
+    chosen = sizes.groupBy("source").applyInPandas(choose, "own string, own_words long, take long")
+    place = F.row_number().over(Window.partitionBy("source", "words").orderBy("nth", "hash"))
+    wanted = units.join(chosen, F.col("source").eqNullSafe(F.col("own")) & (F.col("words") == F.col("own_words"))).withColumn("place", place)
+    filled = wanted.where(F.col("place") <= F.col("take")).groupBy(F.col("source").alias("fill_source"), F.col("hash").alias("fill_hash"))
+    return stored(filled.agg(F.count("*").alias("extra")), "filled")
+
+
+def round_rates(sized: DataFrame, tilts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``tilts`` with ``last``, the end of each source's queue that is taken, and the copies added after it.
 
     Words queued are summed by stretches of the queue, and only the stretch in which the
-    target is reached is put in order. ``filler`` is the hash of one more document, the
-    largest that still fits the words missing then.
+    target is reached is put in order.
     """
     own = tilts.withColumnRenamed("source", "own")
     queue = stored(
@@ -149,35 +203,29 @@ def round_rates(sized: DataFrame, tilts: DataFrame) -> DataFrame:
     ended = queue.join(ends, F.col("source").eqNullSafe(F.col("end_source")), "left")
     copies = F.col("whole") + F.when(F.col("order") <= F.coalesce("last", F.lit(float("inf"))), 1).otherwise(0)
     ended = ended.select("source", "size", "hash", "target", copies.alias("copies"))
-    short = ended.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("short")).withColumnRenamed("source", "short_source")
-    fitting = (F.col("size") <= F.col("short")) & (F.col("size") > 0) & (F.col("copies") < MAX_COPIES)
-    fillers = (
-        ended.join(short, F.col("source").eqNullSafe(F.col("short_source")))
-        .where(fitting)
-        .groupBy("source")
-        .agg(F.max(F.struct("size", "hash"))["hash"].alias("filler"))
-        .withColumnRenamed("source", "fill_source")
-    )
-    found = own.join(ends, F.col("own").eqNullSafe(F.col("end_source")), "left").join(fillers, F.col("own").eqNullSafe(F.col("fill_source")), "left")
-    return stored(found.select("own", "source_size", "target", "tilt", F.coalesce("last", F.lit(float("inf"))).alias("last"), "filler"), "mix")
+    found = own.join(ends, F.col("own").eqNullSafe(F.col("end_source")), "left")
+    plan = found.select("own", "source_size", "target", "tilt", F.coalesce("last", F.lit(float("inf"))).alias("last"))
+    return stored(plan, "mix"), fill_rest(ended)
 
 
 def _copies() -> Column:
     taken = F.coalesce(F.col("order") <= F.col("last"), F.lit(False)).cast("int")
-    filled = F.coalesce(F.col("hash") == F.col("filler"), F.lit(False)).cast("int")
-    return F.least(F.col("whole") + taken + filled, F.lit(MAX_COPIES)).cast("long")
+    return F.least(F.col("whole") + taken + F.coalesce("extra", F.lit(0)), F.lit(MAX_COPIES)).cast("long")
 
 
-def with_copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> tuple[DataFrame, DataFrame]:
+def with_copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> tuple[DataFrame, tuple[DataFrame, DataFrame]]:
     """The mix of a stored table with ``source``, ``size`` and ``hash``: its rows with ``copies``, and the plan by source."""
     cells = stored(sized.groupBy("source", "size").agg(F.count("*").alias("docs")), "sizes")
     plan = round_rates(sized, solve_tilts(cells, source_targets(cells, weights)))
     return apply_plan(sized, plan), plan
 
 
-def apply_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("own")))
-    return joined.withColumn("whole", _whole()).withColumn("order", _order()).withColumn("copies", _copies()).drop("whole", "order", "own")
+def apply_plan(sized: DataFrame, plan: tuple[DataFrame, DataFrame]) -> DataFrame:
+    rates, extra = plan
+    joined = sized.join(rates, F.col("source").eqNullSafe(F.col("own")))
+    joined = joined.join(extra, F.col("source").eqNullSafe(F.col("fill_source")) & (F.col("hash") == F.col("fill_hash")), "left")
+    copies = joined.withColumn("whole", _whole()).withColumn("order", _order()).withColumn("copies", _copies())
+    return copies.drop("whole", "order", "own", "fill_source", "fill_hash", "extra")
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:

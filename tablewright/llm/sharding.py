@@ -4,8 +4,9 @@ Documents are ordered by a key: a hash of the text, then a hash of the id. Equal
 together, and a text with very many copies can still be divided. Before any document moves,
 splitters are found on the keys alone: the exact bytes below a set of probes are counted on
 all partitions, and the probes close in on the key at which each part should end, until all
-splitters are within the tolerance. A splitter moves to the border between two texts when
-one is near enough, so copies stay in one shard unless they are large against it.
+splitters are within the tolerance. A splitter then moves to the nearest border between two
+texts if that is near enough. So copies that fill less than a tenth of a shard always stay
+together, and only larger groups can be divided.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from tablewright.llm.common import documents, free_name, stored, text_or_empty
 SHARDS = 40
 ROW_BYTES = 16
 TOLERANCE = 0.002
-TEXT_TOLERANCE = 0.01
+# A splitter moves this far, against a shard's bytes, to keep equal texts in one shard.
+TEXT_TOLERANCE = 0.05
 PROBES = 32
 # Shards larger than this are sorted in several pieces.
 PIECE_BYTES = 256 << 20

@@ -139,12 +139,29 @@ def test_mix_reaches_targets_and_reruns_agree(docs):
     assert sorted(map(str, first)) == sorted(map(str, again))
     sized = docs.select("doc_id", "source", mixing.word_count().alias("size"), F.xxhash64("doc_id", "text").alias("hash"))
     mixed, _ = mixing.with_copies(sized.cache())
-    total = {}
+    total, open_sizes = {}, {}
     for r in mixed.collect():
         taken, _ = total.get(r.source, (0, 0))
         total[r.source] = (taken + r["size"] * r.copies, r.target)
         assert 0 <= r.copies <= 3
+        if r.copies < 3 and r["size"] and r.doc_id != 3:  # two equal rows, taken together
+            open_sizes.setdefault(r.source, []).append(r["size"])
     assert sum(t for _, t in total.values()) == pytest.approx(mixed.agg(F.sum("size")).first()[0])
+    for source, (taken, target) in total.items():
+        # no further copy of any document fits
+        assert 0 <= target - taken + 1e-6 < min(open_sizes.get(source, [float("inf")])) + 1
+
+
+def test_best_fill_equals_all_choices():
+    for _ in range(200):
+        sizes = rng.sample(range(1, 40), 4)
+        counts, room = [rng.randint(1, 3) for _ in sizes], rng.randint(0, 90)
+        sums = {0}
+        for size, count in zip(sizes, counts):
+            sums = {s + k * size for s in sums for k in range(count + 1)}
+        take = mixing.best_fill(sizes, counts, room)
+        assert all(t <= c for t, c in zip(take, counts))
+        assert sum(t * s for t, s in zip(take, sizes)) == max(s for s in sums if s <= room)
 
 
 def test_shards_are_even_and_gapless(docs):
@@ -157,6 +174,17 @@ def test_shards_are_even_and_gapless(docs):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
 
 
+def test_small_groups_of_equal_texts_stay_together(spark):
+    # made-up copies: two to five of each text, and one text that fills more than a shard
+    texts = [(f"{i} " * 40, 2 + i % 4) for i in range(1500)] + [("large " * 30, 2500)]
+    rows = [(n * 10_000 + k, t) for n, (t, copies) in enumerate(texts) for k in range(copies)]
+    sharded = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=8).cache()
+    split = sharded.groupBy("text").agg(F.count_distinct("shard").alias("shards")).where("shards > 1").collect()
+    assert [r.text[:5] for r in split] == ["large"]
+    sizes = [r.b for r in sharded.groupBy("shard").agg(F.sum(sharding.document_bytes()).alias("b")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+
+
 def test_packing_fills_sequences(docs):
     lengths = [rng.randint(1, 100) for _ in range(3000)]
     bins = packing.improve(packing.best_fit(lengths, 100), lengths, 100)
