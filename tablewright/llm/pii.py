@@ -1,12 +1,15 @@
-"""Personal data: fixed patterns, and identifiers found through the labels they follow.
+"""Personal data: fixed patterns, and identifiers found through the words they follow.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form.
-Other identifiers have no fixed form but tend to follow a label, as in ``password=...``.
-Which labels announce identifiers is learned from the corpus by bootstrapping. Identifiers
-of known form are the seeds. A label is trusted as far as the values after it are known
-identifiers, and a value is trusted as far as the labels before it are. A few rounds over the
-table of labels and values settle both. The values after trusted labels are then marked,
-known or not. All steps are DataFrame expressions.
+Other identifiers have no fixed form but tend to follow the same words. Those are a label, as
+in ``password=...`` or ``"api_key": "..."``, or the last two or three words of running text,
+as in ``my account number is ...``. Which of them announce identifiers is learned from the
+corpus by bootstrapping. Identifiers of known form are the seeds. A label or context is
+trusted as far as the values after it are known identifiers, and a value is trusted as far as
+what stands before it is. A few rounds over the table of contexts and values settle both. The
+values after trusted ones are then marked, known or not. All steps are DataFrame expressions.
+
+Labels have 2 to 40 characters and values 6 or more; in running text a value has a digit.
 """
 
 from __future__ import annotations
@@ -29,9 +32,15 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-LABELLED = r"""(?<![\p{L}\p{N}_])([\p{L}_][\p{L}\p{N}_-]{1,39}+) ?[=:] ?["']?([^\s"',;]{6,}+)"""
-# Values that are taken as identifiers from the start, besides the kinds above: long mixed hex strings.
-SEED = r"\A(?:AKIA[0-9A-Z]{16}|(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}|[^@]++@(?=[^@]+\.[^@])[^@]++|\+?[0-9][0-9().-]{8,}[0-9])\z"
+LABELLED = r"""(?<![\p{L}\p{N}_])([\p{L}_][\p{L}\p{N}_-]{1,39}+)["']? ?[=:] ?["']?([^\s"',;]{6,}+)"""
+# In running text: a token with a digit, up to its last letter or digit, and the words before it.
+IN_TEXT = r""" ["']?((?=[^\s"',;0-9]*+[0-9])[^\s"',;]{5,}[\p{L}\p{N}=])"""
+WORDS_BEFORE = r"(?:[\p{L}_-]+ ){1,2}[\p{L}_-]+\z"
+CONTEXT_CHARS = 64
+# Values that are taken as identifiers from the start: access keys and long mixed hex strings,
+# and after labels also e-mail addresses and long numbers.
+SECRET = r"AKIA[0-9A-Z]{16}|(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}"
+SEED = rf"\A(?:{SECRET}|[^@]++@(?=[^@]+\.[^@])[^@]++|\+?[0-9][0-9().-]{{8,}}[0-9])\z"
 ROUNDS = 4
 TRUSTED = 0.8
 # Values a label is held to have had before that were no identifiers: a label needs evidence.
@@ -60,15 +69,26 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _before(gap: Column) -> Column:
+    return F.right(gap, F.lit(CONTEXT_CHARS))
+
+
+def _contexts(before: Column) -> Column:
+    """The last two and the last three words of running text, in lower case; empty if there are fewer than two."""
+    words = F.lower(F.regexp_extract(before, WORDS_BEFORE, 0))
+    return F.filter(F.array_distinct(F.array(F.substring_index(words, " ", -2), words)), lambda c: c != "")
+
+
 def _placed(text: Column, pattern: str, found: Column) -> Column:
-    """Matches of ``pattern`` with the code point each ends at, from the text between them."""
+    """Matches of ``pattern`` with what stands ``before`` each and the code point it ends at, from the text between them."""
     between = F.split(text, pattern, -1)
     pairs = F.arrays_zip(between.alias("gap"), found.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<match:string,end:int>>").alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<before:string,match:string,end:int>>").alias("out"))
 
     def step(state: Column, pair: Column) -> Column:
         at = state["at"] + F.char_length(pair["gap"]) + F.coalesce(F.char_length(pair["match"]), F.lit(0))
-        return F.struct(at.alias("at"), F.concat(state["out"], F.array(F.struct(pair["match"].alias("match"), at.alias("end")))).alias("out"))
+        found = F.struct(_before(pair["gap"]).alias("before"), pair["match"].alias("match"), at.alias("end"))
+        return F.struct(at.alias("at"), F.concat(state["out"], F.array(found)).alias("out"))
 
     return F.filter(F.aggregate(pairs, start, step, lambda s: s["out"]), lambda x: x["match"].isNotNull())
 
@@ -87,27 +107,42 @@ def form_spans(text: Column, kind: str) -> Column:
     return F.when(text.contains(mark) & text.rlike(pattern), spans).otherwise(F.array().cast(NO_SPANS))
 
 
-def trusted_labels(texts: DataFrame) -> DataFrame:
-    """Column ``label``: lower-case labels whose values are identifiers, learned from ``text``.
-
-    Each label and value counts once however often they stand together, so a value copied
-    many times proves no more than another.
-    """
+def _labelled_values(texts: DataFrame) -> DataFrame:
     values = F.arrays_zip(
         F.regexp_extract_all("text", F.lit(LABELLED), F.lit(1)).alias("label"), F.regexp_extract_all("text", F.lit(LABELLED), F.lit(2)).alias("value")
     )
     pairs = texts.where(F.col("text").rlike("[=:]")).select(F.explode(values).alias("pair"))
     pairs = pairs.select(F.lower("pair.label").alias("label"), F.col("pair.value").alias("value")).distinct()
-    graph = stored(pairs.withColumn("known", F.col("value").rlike(SEED).cast("double")), "labels")
+    return pairs.withColumn("known", F.col("value").rlike(SEED).cast("double"))
+
+
+def _values_in_text(texts: DataFrame) -> DataFrame:
+    gaps = F.transform(F.split("text", IN_TEXT, -1), _before)
+    values = F.arrays_zip(gaps.alias("before"), F.regexp_extract_all("text", F.lit(IN_TEXT), F.lit(1)).alias("value"))
+    pairs = texts.where(F.col("text").rlike("[0-9]")).select(F.explode(values).alias("pair")).where("pair.value IS NOT NULL")
+    pairs = pairs.select(F.explode(_contexts(F.col("pair.before"))).alias("label"), F.col("pair.value").alias("value")).distinct()
+    return pairs.withColumn("known", F.col("value").rlike(rf"\A(?:{SECRET})\z").cast("double"))
+
+
+def trusted_labels(texts: DataFrame) -> DataFrame:
+    """Column ``label``: lower-case labels and contexts before identifiers, learned from ``text``.
+
+    Contexts are the two or three words before a value in running text; a longer one is left
+    out if its last two words are trusted. Each context and value counts once however often
+    they stand together, so a value copied many times proves no more than another.
+    """
+    graph = stored(_labelled_values(texts).unionByName(_values_in_text(texts)), "labels")
     trust = graph.withColumn("trust", F.col("known"))
     for _ in range(ROUNDS):
         labels = trust.groupBy("label").agg((F.sum("trust") / (F.count("*") + DOUBT)).alias("label_trust"))
-        labels = stored(labels, "label_trust")
+        labels = stored(labels.where("label_trust >= 0.5"), "label_trust")
         # a value is wrong only if every trusted label before it is
-        backed = graph.join(labels.where(F.col("label_trust") >= 0.5), "label")
-        backed = backed.groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("label_trust"))))).alias("backed"))
+        backed = graph.join(labels, "label").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("label_trust"))))).alias("backed"))
         trust = graph.join(backed, "value", "left").withColumn("trust", F.greatest("known", F.coalesce("backed", F.lit(0.0))))
-    return labels.where(F.col("label_trust") >= TRUSTED).select("label")
+    trusted = labels.where(F.col("label_trust") >= TRUSTED).select("label")
+    ending = F.substring_index("label", " ", -2)
+    longer = trusted.where(ending != F.col("label")).select("label", ending.alias("ending"))
+    return trusted.join(longer.join(trusted.select(F.col("label").alias("ending")), "ending", "left_semi"), "label", "left_anti")
 
 
 def with_spans(docs: DataFrame, labels: DataFrame, name: str = "pii") -> DataFrame:
@@ -125,7 +160,13 @@ def with_spans(docs: DataFrame, labels: DataFrame, name: str = "pii") -> DataFra
     value = lambda x: F.char_length(F.regexp_extract(x["match"], LABELLED, 2))
     after = F.transform(F.filter(placed, lambda x: F.array_contains(known, label(x))), lambda x: _span(x["end"] - value(x), "secret", x["end"]))
     after = F.when(text.rlike("[=:]") & text.rlike(LABELLED), after).otherwise(F.array().cast(NO_SPANS))
-    spans = F.array_union(F.concat(*[form_spans(text, k) for k in KINDS]), after)
+    in_text = _placed(text, IN_TEXT, F.regexp_extract_all(text, F.lit(IN_TEXT), F.lit(0)))
+    announced = F.filter(in_text, lambda x: F.arrays_overlap(_contexts(x["before"]), known))
+    token = lambda x: F.char_length(F.regexp_extract(x["match"], IN_TEXT, 1))
+    told = F.transform(announced, lambda x: _span(x["end"] - token(x), "secret", x["end"]))
+    # texts are searched for values only if any context was learned
+    told = F.when(F.exists(known, lambda c: c.contains(" ")) & text.rlike("[0-9]"), told).otherwise(F.array().cast(NO_SPANS))
+    spans = F.array_union(F.concat(*[form_spans(text, k) for k in KINDS]), F.concat(after, told))
     return docs.withColumn(name, F.array_sort(spans)).drop(known)
 
 
