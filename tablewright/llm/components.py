@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger neighbours to
     its smallest one, then its smaller neighbours. Links shrink to stars around the roots
     in a number of rounds that grows with the logarithm of the largest component. Only
-    tables are shuffled; no component is gathered in one place. Nodes that appear in no
+    tables are shuffled; no component is gathered in one place. The joins are merge joins:
+    a broadcast in every round would fill the driver's memory. Nodes that appear in no
     link between two different nodes are not in the result.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
@@ -22,10 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = stored(large.where("a <> b").distinct(), "links")
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        joined = large.join(least, "a")
+        joined = large.join(least.hint("merge"), "a")
         small = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(joined.select("a", "least"))
         links = stored(small.where("a <> b").distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

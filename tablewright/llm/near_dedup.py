@@ -8,6 +8,9 @@ Hamming code on 31 of its bits, so every value lies within one bit of exactly on
 (the covering radius). A fingerprint is copied to every anchor within that radius plus the
 one bit allowed, which is at most 16 per half. Linked fingerprints then meet at an anchor,
 and only those that share an anchor are compared.
+
+Tables with a row per fingerprint or document are joined by merging, never broadcast: the
+driver would have to build each of them in its own memory.
 """
 
 from __future__ import annotations
@@ -119,7 +122,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least("own", j), F.greatest("own", j)))
     groups = (
-        copies.join(shared, "anchor")
+        copies.join(shared.hint("merge"), "anchor")
         .withColumn("blocks", blocks)
         .withColumn("own", own)
         .select("fingerprint", "anchor", F.explode(pairs).alias("pair"))
@@ -140,11 +143,11 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     """
     values = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected_components(fingerprint_links(values, max_bits))
-    rooted = values.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    rooted = values.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return rooted.join(smallest.hint("merge"), "root").select("fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -157,14 +160,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     name, keep_id, keep_print, copies = (free_name(docs, n) for n in ("fingerprint", "keep_id", "keep_print", "copies"))
     marked = stored(with_fingerprint(docs, name, shingle_words), "fingerprinted")
     prints = marked.select("doc_id", F.col(name).alias("fingerprint"))
-    named = prints.join(near_duplicate_groups(prints, max_bits), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    named = prints.join(near_duplicate_groups(prints, max_bits).hint("merge"), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     rows = named.groupBy("root", "doc_id", "fingerprint").agg(F.count("*").alias("rows"))
     keepers = rows.groupBy("root", "doc_id").agg(F.min(F.struct("fingerprint", "rows")).alias("keep"))
-    # stored, so that the join below is planned from the table's measured size
     keepers = stored(
         keepers.select(F.col("doc_id").alias(keep_id), F.col("keep.fingerprint").alias(keep_print), F.col("keep.rows").alias(copies)), "keepers"
     )
-    kept = marked.join(keepers, F.col("doc_id").eqNullSafe(F.col(keep_id)) & (F.col(name) == F.col(keep_print)))
+    kept = marked.join(keepers.hint("merge"), F.col("doc_id").eqNullSafe(F.col(keep_id)) & (F.col(name) == F.col(keep_print)))
     row = F.min(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("row")
     repeated = kept.where(F.col(copies) > 1).groupBy(keep_id, keep_print).agg(row).select("row.*")
     return kept.where(F.col(copies) == 1).select(*[F.col(f"`{c}`") for c in docs.columns]).union(repeated)
@@ -175,4 +177,4 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = stored(with_fingerprint(documents(spark, data_dir)).select("doc_id", "fingerprint"), "prints")
     groups = near_duplicate_groups(prints)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(groups, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")

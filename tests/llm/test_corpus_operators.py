@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewright.llm import chat_threads, fingerprints, licenses, mixing, near_dedup, packing, pii, quality_rules, sharding, token_files
+from tablewright.llm import chat_threads, common, components, fingerprints, licenses, mixing, near_dedup, packing, pii, quality_rules, sharding, token_files
 from tablewright.llm.tokens import TextEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, counts string"
@@ -279,3 +279,18 @@ def test_odd_and_empty_tables(spark, docs, empty):
     for job in jobs[:4]:
         assert job(docs).columns == docs.columns
     assert near_dedup.drop_near_duplicates(docs).where("doc_id in (1, 2, 3)").count() == 1
+
+
+def test_near_duplicate_groups_broadcast_no_table(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return common.stored(df, job)
+
+    monkeypatch.setattr(near_dedup, "stored", recorded)
+    monkeypatch.setattr(components, "stored", recorded)
+    prints = spark.createDataFrame([(i, i // 2 * 1_000_003 + i % 2) for i in range(40)], "doc_id long, fingerprint long")
+    recorded(near_dedup.near_duplicate_groups(prints), "groups")
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
