@@ -292,5 +292,7 @@ def test_near_duplicate_groups_broadcast_no_table(spark, monkeypatch):
     monkeypatch.setattr(components, "stored", recorded)
     prints = spark.createDataFrame([(i, i // 2 * 1_000_003 + i % 2) for i in range(40)], "doc_id long, fingerprint long")
     recorded(near_dedup.near_duplicate_groups(prints), "groups")
+    texts = spark.createDataFrame([(i, f"made up text {i // 2}") for i in range(40)], "doc_id long, text string")
+    recorded(near_dedup.drop_near_duplicates(texts), "kept")
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("BroadcastExchange" in plan for plan in plans)
