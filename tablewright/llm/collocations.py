@@ -13,7 +13,7 @@ hash can only be marked too often, so no frequent phrase is lost, and all counts
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import documents, stored
-from tablewright.llm.slot_marks import is_marked, marks, slots
+from tablewright.llm.slot_marks import frequent_marks, is_marked, slots
 from tablewright.llm.word_hashes import WordHashes, mix
 
 LEAST_COUNT = 10
@@ -34,6 +34,9 @@ BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 # A packed phrase has this many bits for each word's id in its task; a trie takes this many words at once.
 ID_BITS = 21
 STEP = 1_000_000
+# Phrases and words that a task keeps for all languages together.
+TASK_PHRASES = 1_500_000
+TASK_WORDS = 1_000_000
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -55,7 +58,7 @@ class PhraseTrie:
     the first phrase of each container's range.
     """
 
-    def __init__(self, burst: int = 100_000, limit: int = 1_500_000) -> None:
+    def __init__(self, burst: int = 100_000, limit: int = TASK_PHRASES) -> None:
         self.burst, self.limit = burst, limit
         self.starts, self.containers = [0], [Counter()]
 
@@ -68,8 +71,14 @@ class PhraseTrie:
         for i in reversed(range(len(self.containers))):
             if len(self.containers[i]) > self.burst:
                 self._burst(i)
-        while sum(map(len, self.containers)) > self.limit:
-            yield self._leave(max(range(len(self.containers)), key=lambda i: len(self.containers[i])))
+        while len(self) > self.limit:
+            yield self.leave_largest()
+
+    def __len__(self) -> int:
+        return sum(map(len, self.containers))
+
+    def leave_largest(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._leave(max(range(len(self.containers)), key=lambda i: len(self.containers[i])))
 
     def _burst(self, i: int) -> None:
         """Split a container at the first word, or else the second, that halves it best."""
@@ -138,6 +147,10 @@ class LanguageCounter:
         text = [b" ".join(names[i - 1] for i in ids if i).decode(errors="replace") for ids in zip(*levels)]
         return _run(self.lang, text, counts)
 
+    def shrink(self) -> pd.DataFrame:
+        """The trie's largest subtree, which leaves."""
+        return self._rows(*self.trie.leave_largest())
+
     def finish(self) -> Iterator[pd.DataFrame]:
         """All that is left, and the number of words under the empty phrase."""
         for run in self.trie.leave_all():
@@ -146,6 +159,14 @@ class LanguageCounter:
         self.ids, self.words = {}, 0
 
 
+def keep_within(counters: Collection[LanguageCounter], phrases: int, words: int) -> Iterator[pd.DataFrame]:
+    """What has to leave so that all languages of a task together stay within these numbers."""
+    while sum(len(c.trie) for c in counters) > phrases:
+        yield max(counters, key=lambda c: len(c.trie)).shrink()
+    while sum(len(c.ids) for c in counters) > words:
+        yield from max(counters, key=lambda c: len(c.ids)).finish()
+
+
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
     """Languages with the words of some of their texts, a break after each text."""
     for frame in frames:
@@ -163,17 +184,15 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]
 def mark_frequent(texts: DataFrame, least: int) -> np.ndarray:
     """A bitmap of the slots in which at least ``least`` words or pairs of one language fall."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(frames: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         hashes = WordHashes()
         for lang, words in _batches(frames):
-            found = hashes.of(words)
-            inside = found != np.uint64(hashes[b"\n"])
-            one, two = word_and_pair_slots(found, xxhash.xxh64_intdigest(lang.encode()) >> 1)
-            slot, n = np.unique(np.concatenate((one[inside], two[inside[:-1] & inside[1:]])), return_counts=True)
-            yield pd.DataFrame({"slot": slot, "n": n})
+            hashed = hashes.of(words)
+            inside = hashed != np.uint64(hashes[b"\n"])
+            one, two = word_and_pair_slots(hashed, xxhash.xxh64_intdigest(lang.encode()) >> 1)
+            yield np.concatenate((one[inside], two[inside[:-1] & inside[1:]]))
 
-    frequent = texts.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return marks(frequent)
+    return frequent_marks(texts, found, least)
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -190,6 +209,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
             if lang not in counters:
                 counters[lang] = LanguageCounter(lang, marked.value)
             yield from counters[lang].add(words, hashes)
+            yield from keep_within(counters.values(), TASK_PHRASES, TASK_WORDS)
         for counter in counters.values():
             yield from counter.finish()
 

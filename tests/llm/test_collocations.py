@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tablewright.llm import collocations
+from tablewright.llm import collocations, slot_marks
 
 
 def _plain(rows, least, top, covered):
@@ -64,5 +65,31 @@ def test_trie_counts_exactly_and_keeps_subtrees_together():
     assert counts == Counter(np.concatenate(phrases).tolist()) and len(trie.containers) > 3
 
 
+def test_languages_of_a_task_share_its_memory():
+    counters = [collocations.LanguageCounter(lang, np.full(1 << 24, 255, np.uint8)) for lang in ("en", "de", "fr")]
+    hashes, got, expected = collocations.WordHashes(), Counter(), Counter()
+    for start in range(0, 900, 30):
+        for counter in counters:
+            words = [b"w%d" % (i % 200) for i in range(start, start + 30)]
+            runs = [*counter.add(words, hashes), *collocations.keep_within(counters, 300, 150)]
+            assert sum(len(c.trie) for c in counters) <= 300 and sum(len(c.ids) for c in counters) <= 150
+            expected.update((counter.lang, " ".join(w.decode() for w in words[i : i + k])) for k in (1, 2, 3) for i in range(31 - k))
+            for run in runs:
+                got.update({(r.lang, r.phrase): r.n for r in run.itertuples() if r.phrase})
+    for run in (run for counter in counters for run in counter.finish()):
+        got.update({(r.lang, r.phrase): r.n for r in run.itertuples() if r.phrase})
+    assert got == expected
+
+
+@pytest.mark.parametrize("least", [1, 10, 300])
+def test_frequent_marks_add_up_over_tasks(spark, least):
+    rng = np.random.default_rng(least)
+    values = np.minimum(rng.zipf(1.3, 20_000), 1 << 26)
+    marked = slot_marks.frequent_marks(spark.createDataFrame(pd.DataFrame({"v": values})).repartition(5), lambda frames: (f["v"].to_numpy() for f in frames), least)
+    slot, n = np.unique(values, return_counts=True)
+    assert (slot_marks.is_marked(marked, slot) == (n >= least)).all()
+    assert np.bitwise_count(marked).sum() == (n >= least).sum()
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
