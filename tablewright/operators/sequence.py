@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "__bucket"
+# Keys whose rows are cut by the minute; those of any other key fit one task.
+HOT_KEYS = 1000
 
 
 def wall_clock_micros(col: str) -> Column:
@@ -33,6 +35,21 @@ def minute_bucket(col: str) -> Column:
     return F.floor(wall_clock_micros(col) / 60_000_000)
 
 
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The keys with the most rows, ``HOT_KEYS`` at most; any with over a thousandth of all rows is among them."""
+    top = F.call_function("approx_top_k", F.col(key), F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
+    return [r["item"] for r in df.select(top.alias("top")).first()["top"] or []]
+
+
+def hot_bucket(key: str, hot: list, col: str) -> Column:
+    """The minute of ``col`` for keys in ``hot``, and a single bucket for every other key.
+
+    Most keys have few rows, each in a minute of its own. Cut by the minute, their bucket
+    summary would be as large as the table.
+    """
+    return F.when(F.col(key).isin(hot), minute_bucket(col)).otherwise(F.lit(0).cast("long"))
+
+
 def packed_order(time_col: str, id_col: str) -> Column:
     """One decimal(38,0) that orders exactly like ``(time_col, id_col)``.
 

@@ -6,8 +6,8 @@ share of its rows on a few apps. Updates apply in ``(UpdatedTime, seq)`` order a
 set the price of every apps row with exactly that name.
 
 Building blocks come from :mod:`tablewright.operators.changes`; the ordered scan
-per app is bucketed by the minute of ``UpdatedTime`` so that a hot app is spread
-over many tasks. Jobs that the audit writes (backup snapshot, change log, new
+per app is bucketed by the minute of ``UpdatedTime`` for the apps with most updates, so
+that a hot app is spread over many tasks. Jobs that the audit writes (backup snapshot, change log, new
 table version, rejects) go under the session's checkpoint folder.
 
 Each query has a DuckDB statement beside it (``*_SQL``) over views ``apps`` and
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import changes
 from tablewright.operators.ranking import top_k
-from tablewright.operators.sequence import minute_bucket, max_before_in_key, packed_order
+from tablewright.operators.sequence import hot_bucket, hot_keys, max_before_in_key, packed_order
 from tablewright.session import run_dir
 from tablewright.sources.named_tables import NamedTables
 from tablewright.sources.tables import apps, price_updates
@@ -49,8 +49,11 @@ def valid_updates(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("NewPrice").isNotNull())
 
 
-def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The change log of applying ``feed`` to ``base``: one row per effective change per row."""
+def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] = (), hot: list | None = None) -> DataFrame:
+    """The change log of applying ``feed`` to ``base``: one row per effective change per row.
+
+    ``hot`` names the apps with most updates, if they are known already.
+    """
     log = changes.change_log(
         base,
         valid_updates(feed),
@@ -58,7 +61,7 @@ def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] =
         "Price",
         "NewPrice",
         ORDER,
-        minute_bucket("UpdatedTime"),
+        hot_bucket(KEY, hot_keys(feed, KEY) if hot is None else hot, "UpdatedTime"),
         "OldPrice",
         carry=carry,
         distinct_on=ID,
@@ -327,18 +330,18 @@ FROM apps a LEFT JOIN l ON a.App = l.App
 """
 
 
-def late_updates(feed: DataFrame) -> DataFrame:
+def late_updates(feed: DataFrame, hot: list | None = None) -> DataFrame:
     """Updates that arrived after a later update (by ``(UpdatedTime, seq)``) of the same app.
 
     Only valid updates count on either side. For each update, the largest
     ``(UpdatedTime, seq)`` among valid updates of its app that arrived earlier (by
-    ``(ArrivedTime, seq)``) is found with a skew-safe running maximum bucketed by
-    arrival hour, over the packed order key so that the bucket summary is a hash
+    ``(ArrivedTime, seq)``) is found with a skew-safe running maximum, over the packed order key so that the bucket summary is a hash
     aggregate; the update is late when that maximum exceeds its own.
     """
     v = valid_updates(feed)
     key = packed_order("UpdatedTime", ID)
-    scanned = max_before_in_key(v, KEY, ARRIVAL, key, minute_bucket("ArrivedTime"), "__seen", distinct_on=ID)
+    bucket = hot_bucket(KEY, hot_keys(feed, KEY) if hot is None else hot, "ArrivedTime")
+    scanned = max_before_in_key(v, KEY, ARRIVAL, key, bucket, "__seen", distinct_on=ID)
     late = scanned.where(F.col("__seen") > key)
     return late.select(
         ID, KEY, "NewPrice", "UpdatedTime", "ArrivedTime",
@@ -369,14 +372,14 @@ def replay_late_updates(base: DataFrame, feed: DataFrame, root: str) -> DataFram
     update and base row where the two differ. Base rows equal in name and price have the
     same history, so it is worked out once and repeated for each of them.
     """
-    spark = feed.sparkSession
+    spark, hot = feed.sparkSession, hot_keys(feed, KEY)
     quarantine, replayed = os.path.join(root, "late_updates"), os.path.join(root, "replayed_price_log")
-    late_updates(feed).write.parquet(quarantine)
+    late_updates(feed, hot).write.parquet(quarantine)
     late = spark.read.parquet(quarantine).select(ID, F.lit(True).alias("late"))
     listed = base.groupBy(KEY, "Price").agg(F.count("*").alias("listings")).withColumn("listed", F.col("Price"))
     carry = ("listed", "listings")
-    price_change_log(listed, feed, carry).write.parquet(replayed)
-    first = price_change_log(listed, feed.join(late, ID, "left_anti"), carry).alias("f")
+    price_change_log(listed, feed, carry, hot).write.parquet(replayed)
+    first = price_change_log(listed, feed.join(late, ID, "left_anti"), carry, hot).alias("f")
     second = spark.read.parquet(replayed).alias("s")
     same_update = (F.col(f"f.{ID}") == F.col(f"s.{ID}")) & F.col("f.listed").eqNullSafe(F.col("s.listed"))
     either = [F.coalesce(f"f.{c}", f"s.{c}").alias(c) for c in (ID, KEY, "NewPrice", "UpdatedTime", "listings")]

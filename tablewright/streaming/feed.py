@@ -38,9 +38,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.sequence import (
+    hot_bucket,
+    hot_keys,
     join_per_bucket,
     max_before_in_key,
-    minute_bucket,
     packed_order,
     previous_in_key,
     sum_before_in_key,
@@ -236,9 +237,9 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
         F.lit(STATE_ARRIVAL.isoformat(sep=" ")).cast("timestamp_ntz").alias("ArrivedTime"),
         F.lit(True).alias("__state"),
     )
-    key = packed_order(*ORDER)
+    key, hot = packed_order(*ORDER), hot_keys(updates, "App")
     scanned = max_before_in_key(
-        rows.unionByName(stored), "App", ARRIVAL, key, minute_bucket("ArrivedTime"), "__seen"
+        rows.unionByName(stored), "App", ARRIVAL, key, hot_bucket("App", hot, "ArrivedTime"), "__seen"
     ).withColumn("__late", F.coalesce(F.col("__seen") > key, F.lit(False)) & ~F.col("__state"))
     scanned = scanned.persist()
     late = scanned.where("__late").select(
@@ -247,7 +248,7 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
     )
     kept = scanned.where(~F.col("__late")).select("App", "NewPrice", *ORDER, "__state")
     seqd = previous_in_key(
-        kept, "App", ORDER, "NewPrice", minute_bucket("UpdatedTime"), "__prev", "__first",
+        kept, "App", ORDER, "NewPrice", hot_bucket("App", hot, "UpdatedTime"), "__prev", "__first",
         order_key=packed_order(*ORDER), keep_bucket=True,
     )
     base = apps.select("App", F.col("Price").alias("__base"))
@@ -408,7 +409,7 @@ def session_batch(updates: DataFrame, state: DataFrame, gap_seconds: int = 30 *
         F.col("prices").alias("p"), F.lit(0).alias("__kind"), F.lit(0).cast("bigint").alias("__id"),
     )
     order = ["s", "__kind", "__id"]
-    bucket = minute_bucket("s")
+    bucket = hot_bucket("App", hot_keys(updates, "App"), "s")
     intervals = stored.unionByName(points)
     a = max_before_in_key(intervals, "App", order, F.col("e"), bucket, "__end_before")
     gap = wall_clock_micros("s") - wall_clock_micros("__end_before")

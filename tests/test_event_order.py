@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import mean_order
+from tablewright.operators import sequence
 from tablewright.plans.prices import price_change_log
 from tablewright.sources.tables import PRICE_UPDATES
 from tablewright.streaming.feed import SESSION_STATE, session_batch
@@ -50,3 +52,17 @@ def test_means_that_doubles_cannot_tell_apart(spark):
     df = spark.createDataFrame(rows, "id int, total long, n long").withColumn("mean", mean_order(F.col("total"), F.col("n")))
     got = {r.id: tuple(r.mean) for r in df.collect()}
     assert got[1] > got[2] and got[1] == got[3]
+
+
+def test_only_keys_with_many_rows_are_cut_by_the_minute(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "HOT_KEYS", 2)
+    rows = [(f"k{i % 7 if i % 2 else i % 4 // 2}", i, i * 7919 % 300) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, i long, v long").withColumn("t", F.expr("timestamp_ntz '2024-03-01' + make_interval(0, 0, 0, 0, 0, cast(i as int))"))
+    hot = sequence.hot_keys(df, "k")
+    assert sorted(hot) == ["k0", "k1"]
+    bucket = sequence.hot_bucket("k", hot, "t")
+    counts = dict(df.groupBy("k").agg(F.count_distinct(bucket)).collect())
+    assert {k: n for k, n in counts.items() if k not in hot} == {f"k{i}": 1 for i in range(2, 7)} and min(counts[k] for k in hot) > 100
+    found = sequence.max_before_in_key(df, "k", ["t", "i"], F.col("v"), bucket, "before").select("i", "before")
+    window = Window.partitionBy("k").orderBy("t", "i").rowsBetween(Window.unboundedPreceding, -1)
+    assert sorted(found.collect()) == sorted(df.select("i", F.max("v").over(window)).collect())
