@@ -20,7 +20,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes
@@ -131,18 +131,16 @@ def daily_prices(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Every ``base`` row once per ``day`` of the feed, with its price at the end of that day.
 
     A day is a date on which a valid update was made. ``listed`` is the price in ``base``.
-    An app's last update of each day holds until its next one, so the feed is reduced to one
-    row per app and day before it meets the table.
+    An app's last update of each day holds until its next one. The feed is reduced to one row
+    per app before it meets the table, so each row of ``base`` is moved once and not once a day.
     """
     last = valid_updates(feed).groupBy(KEY, F.to_date("UpdatedTime").alias("day"))
-    last = last.agg(F.max(F.struct(*ORDER, "NewPrice"))["NewPrice"].alias("price"))
+    last = last.agg(F.max_by("NewPrice", packed_order(*ORDER)).alias("price"))
     days = last.agg(F.array_sort(F.collect_set("day"))).scalar()  # as many as the calendar has
-    following = F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))
-    holds = last.withColumns({"until": following, "days": days})
-    held = F.filter("days", lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))
-    holds = holds.select(KEY, F.explode(held).alias("day"), "price")
-    rows = base.withColumnRenamed("Price", "listed").withColumn("day", F.explode(days)).join(holds, [KEY, "day"], "left")
-    return rows.select("day", "listed", *[F.coalesce("price", "listed").alias("Price") if c == "Price" else c for c in base.columns])
+    prices = last.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("day", "price"))).alias("prices"))
+    rows = base.withColumnRenamed("Price", "listed").join(prices, KEY, "left").withColumn("day", F.explode(days))
+    price = F.try_element_at(F.filter("prices", lambda p: p["day"] <= F.col("day")), F.lit(-1))["price"]
+    return rows.select("day", "listed", *[F.coalesce(price, "listed").alias("Price") if c == "Price" else c for c in base.columns])
 
 
 def publish_daily_prices(tables: NamedTables, name: str, base: DataFrame, feed: DataFrame) -> None:

@@ -154,3 +154,9 @@ def test_replay_of_one_late_update(spark, tmp_path):
     got = P.replay_late_updates(base, feed, str(tmp_path)).select("seq", "late", "logged_old_price", "replayed_old_price", "effect")
     want = [(2, True, None, price("2.00"), "added"), (3, False, None, price("3.00"), "added")]
     assert sorted(map(tuple, got.collect())) == sorted(want * 2)
+
+
+def test_listings_are_joined_before_they_are_repeated_by_day(spark, sf0001):
+    rows = P.daily_prices(apps(spark, sf0001), price_updates(spark, sf0001))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
