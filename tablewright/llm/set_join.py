@@ -130,8 +130,12 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _links(members: DataFrame, by: list[str], percent: int) -> DataFrame:
-    """Spanning links ``a``, ``b`` of each group of ``members`` (``set_id``, ``shingles``)."""
+def _links(places: DataFrame, texts: DataFrame, by: list[str], percent: int) -> DataFrame:
+    """Spanning links ``a``, ``b`` of each group of ``places`` (``set_id``, ``text_hash``).
+
+    ``texts`` has the ``shingles`` of each ``text_hash``, repeated where texts are. They are by far the
+    largest data here, so they move twice only: to what is known of their text, and on to its groups.
+    """
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
     def linked(groups: pd.Series) -> pd.Series:
@@ -142,6 +146,7 @@ def _links(members: DataFrame, by: list[str], percent: int) -> DataFrame:
             found.append([{"a": ids[a], "b": ids[b]} for a, b in pairs])
         return pd.Series(found)
 
+    members = texts.groupBy("text_hash").agg(F.first("shingles").alias("shingles")).join(places.hint("merge"), "text_hash")
     groups = members.groupBy(*by).agg(F.collect_list(F.struct("set_id", "shingles")).alias("sets")).where("size(sets) > 1")
     return groups.select(F.inline(linked("sets")))
 
@@ -150,22 +155,24 @@ def _blocks(sets: Column, shingles: Column) -> Column:
     return F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES)).cast("int")
 
 
-def compare_groups(members: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links that join all linked sets of each ``meeting``; ``members`` has ``set_id``, ``meeting``, ``size``, ``shingles``.
+def compare_groups(places: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Links that join all linked sets of each ``meeting``; ``places`` has ``set_id``, ``text_hash``, ``meeting``, ``size``.
+
+    ``texts`` has the ``shingles`` of each ``text_hash``.
 
     A group over the block limits is first dealt into blocks at random, which joins most of
     what belongs together. Then every two blocks are compared whose sets aren't all joined
     already: sets joined with many others get blocks of their own for that.
     """
-    sizes = members.groupBy("meeting").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"))
-    dealt = members.join(sizes, "meeting").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    links = stored(_links(dealt, ["meeting", "block"], percent), "set_links")
+    sizes = places.groupBy("meeting").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    dealt = places.join(sizes, "meeting").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    links = stored(_links(dealt, texts, ["meeting", "block"], percent), "set_links")
     large = dealt.where("blocks > 1")
     if large.isEmpty():
         return links
     roots = connected_components(links)
     large = large.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "meeting", "size", "shingles", F.coalesce("root", "set_id").alias("root")
+        "set_id", "text_hash", "meeting", "size", F.coalesce("root", "set_id").alias("root")
     )
     joined = large.groupBy("meeting", "root").agg(_blocks(2 * F.count("*"), 2 * F.sum("size")).alias("own"), F.count("*").alias("n"), F.sum("size").alias("s"))
     # whoever fills less than half a block shares blocks with others, under no root
@@ -181,9 +188,9 @@ def compare_groups(members: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = large.join(home.select("meeting", "root", "home"), ["meeting", "root"]).join(
         blocks.withColumnRenamed("meeting", "m").withColumnRenamed("home", "h"), (F.col("meeting") == F.col("m")) & F.col("home").eqNullSafe(F.col("h"))
     )
-    placed = placed.select("set_id", "shingles", "m", "h", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("b"))
+    placed = placed.select("set_id", "text_hash", "m", "h", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("b"))
     met = placed.join(pairs, (F.col("m") == F.col("meeting")) & F.col("h").eqNullSafe(F.col("home")) & (F.col("b") == F.col("block")))
-    return links.union(stored(_links(met, ["meeting", "pair"], percent), "set_links"))
+    return links.union(stored(_links(met, texts, ["meeting", "pair"], percent), "set_links"))
 
 
 def _fewer_meetings(entries: DataFrame) -> DataFrame:
@@ -229,7 +236,8 @@ def similar_sets(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_W
 
     entries = sets.select("set_id", F.explode(marked("keys")).alias("key")).distinct()
     meetings = stored(_fewer_meetings(entries.join(shared, "key").select("set_id", "least").distinct()), "meetings")
-    wanted = stored(sets.join(meetings.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash")), "wanted")
+    chosen = sets.join(meetings.select("set_id").distinct(), "set_id").groupBy("set_id")
+    wanted = stored(chosen.agg(F.min("text_hash").alias("text_hash"), F.max("n_shingles").alias("size")), "wanted")
     marked_texts = spark.sparkContext.broadcast(marks(wanted.select(slot_column(F.col("text_hash")).alias("slot"))))
 
     @F.pandas_udf("binary")
@@ -237,9 +245,8 @@ def similar_sets(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_W
         words, chosen = WordHashes(), is_marked(marked_texts.value, slots(hashes.to_numpy()))
         return pd.Series([shingle_set(t, words, width).tobytes() if c else None for t, c in zip(texts, chosen)], dtype=object)
 
-    members = stored(docs.select(text_hash.alias("text_hash"), shingles_of(text, text_hash).alias("shingles")), "members").where("shingles is not null")
-    members = members.join(wanted, "text_hash").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    roots = connected_components(compare_groups(members.join(meetings, "set_id").withColumn("size", F.octet_length("shingles") / 8), percent))
+    texts = stored(docs.select(text_hash.alias("text_hash"), shingles_of(text, text_hash).alias("shingles")), "texts").where("shingles is not null")
+    roots = connected_components(compare_groups(meetings.join(wanted, "set_id"), texts, percent))
     return sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", "set_id", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root")
     )

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm import set_join
 from tablewright.llm.word_hashes import WordHashes
@@ -77,3 +78,14 @@ def test_linked_sets_share_a_key():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert set_join.similar_sets(docs).count() == 0
+
+
+def test_shingles_move_twice(spark):
+    """To their text's places and on to the groups, however small the tables are."""
+    places = spark.range(4).selectExpr("id AS set_id", "id AS text_hash", "1L AS meeting", "0 AS block")
+    texts = spark.range(8).select((F.col("id") % 4).alias("text_hash"), F.lit(np.arange(3, dtype=np.uint64).tobytes()).alias("shingles"))
+    links = set_join._links(places, texts, ["meeting", "block"], 90)
+    assert links.count() == 3
+    plan = links._jdf.queryExecution().sparkPlan().toString() + links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
