@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.sequence import join_per_bucket, previous_in_key
+from tablewright.operators.sequence import cut_rows, join_per_bucket, previous_in_key
 from tablewright.operators.updates import update_from
 
 
@@ -69,16 +69,16 @@ def change_log(
     Columns: ``key``, ``carry`` (copied from the base row), ``old_name``,
     ``new_value`` and ``order``. ``updates`` must be valid (non-NULL new values);
     ``distinct_on`` drops repeated deliveries of one update. ``bucket`` splits a
-    key's updates for the ordered scan and must not decrease along ``order``;
+    hot key's updates for the ordered scan (:func:`.sequence.hot_bucket`);
     ``order_key`` is an optional single column ordered like ``order``.
     """
     feed = updates.select(key, new_value, *order)
     seqd = previous_in_key(
         feed, key, order, new_value, bucket, "__prev", "__first",
-        distinct_on=distinct_on, order_key=order_key, keep_bucket=True,
+        distinct_on=distinct_on, order_key=order_key, keep_bucket=True, whole_keys=True,
     )
     rows = base.select(key, F.col(value).alias("__base_value"), *carry)
-    joined = join_per_bucket(seqd, rows, key)
+    joined = join_per_bucket(seqd, rows, key, cut_rows(feed, key, bucket))
     old = F.when(F.col("__first"), F.col("__base_value")).otherwise(F.col("__prev"))
     out = joined.select(key, *carry, old.alias(old_name), new_value, *order)
     return out.where(~F.col(old_name).eqNullSafe(F.col(new_value)))

@@ -339,7 +339,7 @@ def late_updates(feed: DataFrame, hot: list | None = None) -> DataFrame:
     v = valid_updates(feed)
     key = packed_order("UpdatedTime", ID)
     bucket = hot_bucket(KEY, hot_keys(feed, KEY) if hot is None else hot, "ArrivedTime")
-    scanned = max_before_in_key(v, KEY, ARRIVAL, key, bucket, "__seen", distinct_on=ID)
+    scanned = max_before_in_key(v, KEY, ARRIVAL, key, bucket, "__seen", distinct_on=ID, whole_keys=True)
     late = scanned.where(F.col("__seen") > key)
     return late.select(
         ID, KEY, "NewPrice", "UpdatedTime", "ArrivedTime",

@@ -13,8 +13,8 @@ The jobs form a small pipeline of checkpointed queries connected by tables:
 * The change log applies each micro-batch with the skew-safe batch operators on
   top of a per-app state table (one row per app, in the checkpoint folder), so a
   hot app is spread over many tasks.
-* Update bursts merge each micro-batch into a session table with the same
-  skew-safe scans.
+* Update bursts merge each micro-batch into a session table, after its updates
+  were put together per app, half hour and price.
 * Sinks written from ``foreachBatch`` put each micro-batch in its own
   ``batch_id=N`` folder, overwritten if the batch is re-run after a failure, so a
   restart neither loses nor repeats rows. State and keyed targets are written as
@@ -32,12 +32,13 @@ import os
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.sequence import (
+    cut_rows,
     hot_bucket,
     hot_keys,
     join_per_bucket,
@@ -239,7 +240,7 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
     )
     key, hot = packed_order(*ORDER), hot_keys(updates, "App")
     scanned = max_before_in_key(
-        rows.unionByName(stored), "App", ARRIVAL, key, hot_bucket("App", hot, "ArrivedTime"), "__seen"
+        rows.unionByName(stored), "App", ARRIVAL, key, hot_bucket("App", hot, "ArrivedTime"), "__seen", whole_keys=True
     ).withColumn("__late", F.coalesce(F.col("__seen") > key, F.lit(False)) & ~F.col("__state"))
     scanned = scanned.persist()
     late = scanned.where("__late").select(
@@ -247,14 +248,15 @@ def audit_batch(updates: DataFrame, state: DataFrame, apps: DataFrame) -> AuditB
         (F.unix_timestamp("ArrivedTime") - F.unix_timestamp("UpdatedTime")).cast("bigint").alias("delay_seconds"),
     )
     kept = scanned.where(~F.col("__late")).select("App", "NewPrice", *ORDER, "__state")
+    bucket = hot_bucket("App", hot, "UpdatedTime")
     seqd = previous_in_key(
-        kept, "App", ORDER, "NewPrice", hot_bucket("App", hot, "UpdatedTime"), "__prev", "__first",
-        order_key=packed_order(*ORDER), keep_bucket=True,
+        kept, "App", ORDER, "NewPrice", bucket, "__prev", "__first",
+        order_key=packed_order(*ORDER), keep_bucket=True, whole_keys=True,
     )
     base = apps.select("App", F.col("Price").alias("__base"))
     old = F.when(F.col("__first"), F.col("__base")).otherwise(F.col("__prev"))
     log = (
-        join_per_bucket(seqd.where(~F.col("__state")), base, "App")
+        join_per_bucket(seqd.where(~F.col("__state")), base, "App", cut_rows(kept, "App", bucket))
         .select("App", old.alias("OldPrice"), "NewPrice", *ORDER)
         .where(~F.col("OldPrice").eqNullSafe(F.col("NewPrice")))
     )
