@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import changes
 from tablewright.operators.ranking import top_k
-from tablewright.operators.sequence import hot_bucket, hot_keys, max_before_in_key, packed_order
+from tablewright.operators.sequence import (
+    BUCKET,
+    cut_rows,
+    hot_bucket,
+    hot_keys,
+    join_per_bucket,
+    last_before_in_key,
+    max_before_in_key,
+    packed_order,
+)
 from tablewright.session import run_dir
 from tablewright.sources.named_tables import NamedTables
 from tablewright.sources.tables import apps, price_updates
@@ -49,11 +58,8 @@ def valid_updates(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("NewPrice").isNotNull())
 
 
-def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] = (), hot: list | None = None) -> DataFrame:
-    """The change log of applying ``feed`` to ``base``: one row per effective change per row.
-
-    ``hot`` names the apps with most updates, if they are known already.
-    """
+def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The change log of applying ``feed`` to ``base``: one row per effective change per row."""
     log = changes.change_log(
         base,
         valid_updates(feed),
@@ -61,7 +67,7 @@ def price_change_log(base: DataFrame, feed: DataFrame, carry: tuple[str, ...] =
         "Price",
         "NewPrice",
         ORDER,
-        hot_bucket(KEY, hot_keys(feed, KEY) if hot is None else hot, "UpdatedTime"),
+        hot_bucket(KEY, hot_keys(feed, KEY), "UpdatedTime"),
         "OldPrice",
         carry=carry,
         distinct_on=ID,
@@ -365,31 +371,38 @@ FROM s WHERE seen > (UpdatedTime, seq)
 def replay_late_updates(base: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     """What applying the late updates in their place changes in the price log.
 
-    The late updates go to a quarantine table. The log without them is compared with the
-    log of all updates in order, which is written as the replayed log. One row is returned per
-    update and base row where the two differ. Base rows equal in name and price have the
-    same history, so it is worked out once and repeated for each of them.
+    The late updates go to a quarantine table. One ordered scan of the feed and the quarantine
+    gives each update both its old prices: after all earlier updates, and after those that were
+    not late. The replayed log is written with them; rows of it that are not ``replayed`` are
+    changes that the replay takes back. One row is returned per update and base row where the
+    old prices differ. Base rows equal in name and price have the same history, so it is worked
+    out once and repeated for each of them.
     """
     spark, hot = feed.sparkSession, hot_keys(feed, KEY)
-    quarantine, replayed = os.path.join(root, "late_updates"), os.path.join(root, "replayed_price_log")
+    quarantine, log = os.path.join(root, "late_updates"), os.path.join(root, "replayed_price_log")
     late_updates(feed, hot).write.parquet(quarantine)
-    late = spark.read.parquet(quarantine).select(ID, F.lit(True).alias("late"))
-    listed = base.groupBy(KEY, "Price").agg(F.count("*").alias("listings")).withColumn("listed", F.col("Price"))
-    carry = ("listed", "listings")
-    price_change_log(listed, feed, carry, hot).write.parquet(replayed)
-    first = price_change_log(listed, feed.join(late, ID, "left_anti"), carry, hot).alias("f")
-    second = spark.read.parquet(replayed).alias("s")
-    same_update = (F.col(f"f.{ID}") == F.col(f"s.{ID}")) & F.col("f.listed").eqNullSafe(F.col("s.listed"))
-    either = [F.coalesce(f"f.{c}", f"s.{c}").alias(c) for c in (ID, KEY, "NewPrice", "UpdatedTime", "listings")]
-    before, after = F.col("logged_old_price"), F.col("replayed_old_price")
-    differing = (
-        first.join(second, same_update, "full")
-        .select(*either, F.col("f.OldPrice").alias("logged_old_price"), F.col("s.OldPrice").alias("replayed_old_price"))
-        .where(~before.eqNullSafe(after))
+    columns, bucket = [KEY, "NewPrice", *ORDER], hot_bucket(KEY, hot, "UpdatedTime")
+    late = spark.read.parquet(quarantine).select(*columns, F.lit(True).alias("late"))
+    both = valid_updates(feed).select(*columns, F.lit(False).alias("late")).union(late).withColumn(BUCKET, bucket)
+    placed = both.where(F.col(KEY).isNotNull() & F.col(BUCKET).isNotNull()).repartition(KEY, BUCKET)
+    placed = placed.groupBy(*columns, BUCKET).agg(F.max("late").alias("late"))
+    earlier = {"after_all": F.col("NewPrice"), "after_timely": F.when(~F.col("late"), F.col("NewPrice"))}
+    scanned = last_before_in_key(placed, KEY, ORDER, earlier, packed_order(*ORDER))
+    listed = base.groupBy(KEY, "Price").agg(F.count("*").alias("listings"))
+    joined = join_per_bucket(scanned, listed, KEY, cut_rows(valid_updates(feed), KEY, bucket)).withColumns(
+        {"OldPrice": F.coalesce("after_all", "Price"), "first_old_price": F.coalesce("after_timely", "Price")}
     )
+    replayed = ~F.col("OldPrice").eqNullSafe(F.col("NewPrice"))
+    logged = ~F.col("late") & ~F.col("first_old_price").eqNullSafe(F.col("NewPrice"))
+    joined = joined.select(
+        *columns, "late", "listings", "OldPrice", replayed.alias("replayed"), F.when(logged, F.col("first_old_price")).alias("logged_old_price"), logged.alias("logged")
+    )
+    joined.where("replayed or logged").drop("logged").write.parquet(log)
+    before, after = F.col("logged_old_price"), F.col("replayed_old_price")
+    differing = spark.read.parquet(log).withColumn("replayed_old_price", F.when(F.col("replayed"), F.col("OldPrice"))).where(~before.eqNullSafe(after))
     effect = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("altered")
-    return differing.join(late, ID, "left").select(
-        ID, KEY, "NewPrice", "UpdatedTime", F.coalesce("late", F.lit(False)).alias("late"), before, after, effect.alias("effect"),
+    return differing.select(
+        ID, KEY, "NewPrice", "UpdatedTime", "late", before, after, effect.alias("effect"),
         F.explode(F.sequence(F.lit(1), F.col("listings").cast("int"))).alias("listing"),
     ).drop("listing")
 

@@ -29,3 +29,15 @@ def _feed(spark, rows):
 def test_only_keys_with_over_a_thousandth_of_the_rows_are_hot(spark):
     df = spark.range(9000).select(F.when(F.col("id") < 100, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 3000)).alias("k"))
     assert hot_keys(df, "k") == ["hot"]
+
+
+def test_one_scan_gives_both_logs(spark, tmp_path):
+    base = spark.createDataFrame([("a", "5.00")], "App string, Price string").withColumn("Price", F.col("Price").cast("decimal(4,2)"))
+    feed = _feed(spark, [(1, "a", "1.00", 0, 0), (2, "a", "2.00", 60, 9000), (3, "a", "1.00", 120, 0), (4, "a", "3.00", 180, 0)])
+    assert feed.schema.names == PRICE_UPDATES.names
+    got = replay_late_updates(base, feed, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.late, str(r.logged_old_price), str(r.replayed_old_price), r.effect) for r in got] == [
+        (2, True, "None", "1.00", "added"), (3, False, "None", "2.00", "added"),
+    ]
+    log = spark.read.parquet(str(tmp_path / "replayed_price_log")).orderBy("seq").collect()
+    assert [(r.seq, str(r.logged_old_price), str(r.OldPrice)) for r in log] == [(1, "5.00", "5.00"), (2, "None", "1.00"), (3, "None", "2.00"), (4, "1.00", "1.00")]
