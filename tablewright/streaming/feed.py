@@ -45,7 +45,6 @@ from tablewright.operators.sequence import (
     max_before_in_key,
     packed_order,
     previous_in_key,
-    sum_before_in_key,
     wall_clock_micros,
 )
 from tablewright.session import child_dirs, exists, is_file
@@ -392,48 +391,28 @@ def session_batch(updates: DataFrame, state: DataFrame, gap_seconds: int = 30 *
 
     Stored sessions and new updates are intervals; sorted by start within an app, an
     interval opens a new session when it starts more than ``gap_seconds`` after the
-    latest end before it. The latest end before and the running count of openings
-    come from skew-safe bucketed scans, so one app's rows are spread over many tasks.
-    Only apps with new updates are recomputed; the others keep their stored rows.
+    latest end before it. Updates within one slice of time as long as the gap can't be
+    apart, so they are first put together per slice and price. However many updates a hot
+    app has, the scan then sees no more of it than the calendar has slices and it has prices.
     """
-    touched = updates.select("App").distinct()
-    points = updates.select(
-        "App",
-        F.col("UpdatedTime").alias("s"),
-        F.col("UpdatedTime").alias("e"),
-        F.lit(1).cast("bigint").alias("n"),
-        F.when(F.col("NewPrice").isNotNull(), F.array("NewPrice")).otherwise(F.array().cast("array<decimal(4,2)>")).alias("p"),
-        F.lit(1).alias("__kind"),
-        F.col("seq").alias("__id"),
-    )
-    stored = state.join(touched, on="App", how="left_semi").select(
-        "App", F.col("session_start").alias("s"), F.col("session_end").alias("e"), F.col("updates").alias("n"),
-        F.col("prices").alias("p"), F.lit(0).alias("__kind"), F.lit(0).cast("bigint").alias("__id"),
-    )
-    order = ["s", "__kind", "__id"]
-    bucket = hot_bucket("App", hot_keys(updates, "App"), "s")
-    intervals = stored.unionByName(points)
-    a = max_before_in_key(intervals, "App", order, F.col("e"), bucket, "__end_before")
-    gap = wall_clock_micros("s") - wall_clock_micros("__end_before")
-    a = a.withColumn("__opens", F.when(F.col("__end_before").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    b = sum_before_in_key(a, "App", order, F.col("__opens"), bucket, "__opened_before")
-    b = b.withColumn("__session", F.col("__opened_before") + F.col("__opens"))
-    sessions = b.groupBy("App", "__session").agg(
-        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("updates")
+    slices = F.floor(wall_clock_micros("UpdatedTime") / (gap_seconds * 1_000_000)).alias("slice")
+    known = updates.where(F.col("App").isNotNull() & F.col("UpdatedTime").isNotNull())
+    points = known.groupBy("App", slices, F.col("NewPrice").alias("price")).agg(
+        F.min("UpdatedTime").alias("s"), F.max("UpdatedTime").alias("e"), F.count(F.lit(1)).alias("n")
     )
-    prices = (
-        b.select("App", "__session", F.explode("p").alias("price"))
-        .groupBy("App", "__session", "price")
-        .agg(F.count(F.lit(1)).alias("__k"))
-        .groupBy("App", "__session")
-        .agg(F.collect_list("price").alias("prices"))
-    )
-    fresh = sessions.join(prices, on=["App", "__session"], how="left").select(
-        "App", "session_start", "session_end", "updates",
-        F.coalesce(F.col("prices"), F.array().cast("array<decimal(4,2)>")).alias("prices"),
-    )
-    kept = state.join(touched, on="App", how="left_anti")
-    return kept.unionByName(fresh)
+    stored = state.select(
+        "App", F.col("session_start").alias("s"), F.col("session_end").alias("e"), "updates", F.posexplode_outer("prices").alias("place", "price")
+    ).withColumn("n", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("updates")).otherwise(0))
+    columns = ["App", "s", "e", "n", "price"]
+    by_start = Window.partitionBy("App").orderBy("s", "e")
+    end_before = F.max("e").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    gap = wall_clock_micros("s") - wall_clock_micros("end_before")
+    opens = F.when(F.col("end_before").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+    intervals = stored.select(*columns).union(points.select(*columns)).withColumn("end_before", end_before).withColumn("opens", opens)
+    session = F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    return intervals.withColumn("session", session).groupBy("App", "session").agg(
+        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("updates"), F.collect_set("price").alias("prices")
+    ).drop("session")
 
 
 def start_sessions(

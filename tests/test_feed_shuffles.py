@@ -26,6 +26,28 @@ def _feed(spark, rows):
     return df.select("seq", "App", F.col("price").cast("decimal(4,2)").alias("NewPrice"), times[0].alias("UpdatedTime"), times[1].alias("ArrivedTime"))
 
 
+def test_sessions_in_batches_equal_a_plain_scan(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice("aaab"), rng.choice(["1.00", "2.00", None]), rng.randrange(0, 400_000, 100), 0) for i in range(600)]
+    batches = [_feed(spark, rows[i::3]) for i in range(3)]
+    state = spark.createDataFrame([], S.SESSION_STATE)
+    assert _shuffles(S.session_batch(batches[0], state)) == 2
+    for batch in batches:
+        state = spark.createDataFrame(S.session_batch(batch, state).collect(), S.SESSION_STATE)
+    want = []
+    for app in "ab":
+        last = None
+        for _, _, price, at, _ in sorted((r for r in rows if r[1] == app), key=lambda r: r[3]):
+            if last is None or at - last > 1800:
+                want.append([app, at, at, 0, set()])
+            last = want[-1][2] = at
+            want[-1][3] += 1
+            want[-1][4] |= {price} - {None}
+    start = dt.datetime(2024, 3, 1)
+    got = [[r.App, (r.session_start - start).total_seconds(), (r.session_end - start).total_seconds(), r.updates, set(map(str, r.prices))] for r in state.collect()]
+    assert sorted(got, key=lambda r: r[:2]) == want and len(want) > 20
+
+
 def test_only_keys_with_over_a_thousandth_of_the_rows_are_hot(spark):
     df = spark.range(9000).select(F.when(F.col("id") < 100, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 3000)).alias("k"))
     assert hot_keys(df, "k") == ["hot"]
