@@ -45,31 +45,39 @@ def _with_hour(updates: DataFrame) -> DataFrame:
 
 def count_updates(updates: DataFrame) -> DataFrame:
     """Updates per app, hour and price; ``updates`` holds each update once."""
-    return _with_hour(updates).groupBy("App", "hour", "NewPrice").agg(F.count("*").alias("updates"))
+    hourly = updates if "hour" in updates.columns else _with_hour(updates)
+    return hourly.groupBy("App", "hour", "NewPrice").agg(F.count("*").alias("updates"))
+
+
+def _once_by_hour(feed: DataFrame) -> DataFrame:
+    """Each update once, where the other updates of its app and hour are: counts and scores need no further shuffle."""
+    return _with_hour(feed).repartition("App", "hour").dropDuplicates(["App", "hour", "seq"])
 
 
 def learn_price_model(listings: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row per app and hour with updates: their number, and what was normal before that day."""
-    day = F.floor(F.col("hour") / 24).alias("day")
+    """One row per app and hour with updates: their number, and what was normal before that day.
+
+    An app's counts are no more than the calendar has hours and it has prices, so they are
+    moved to one task each, once, and all that is learnt comes from windows over them.
+    """
+    in_hour = Window.partitionBy("App", "hour")
     earlier = Window.partitionBy("App").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    prices = counts.where(F.col("NewPrice").isNotNull()).groupBy("App", day, "NewPrice").agg(F.sum("updates").alias("n"))
-    # days without a price have to look back as well
-    days = counts.select("App", day, F.lit(None).cast("decimal(4,2)").alias("NewPrice"), F.lit(1).cast("long").alias("n")).distinct()
-    quartiles = F.percentile(F.col("NewPrice").cast("double"), [0.25, 0.5, 0.75], F.col("n")).over(earlier)
-    known = F.sum(F.when(F.col("NewPrice").isNotNull(), F.col("n"))).over(earlier) >= HISTORY
-    usual = prices.unionByName(days).withColumn("quartiles", F.when(known, quartiles)).where(F.col("NewPrice").isNull())
-
-    hours = counts.groupBy("App", "hour").agg(F.sum("updates").alias("hour_updates"))
-    rates = hours.groupBy("App", day).agg(F.sum("hour_updates").alias("n"), F.count("*").alias("hours"))
-    rates = rates.select("App", "day", (F.sum("n").over(earlier) / F.sum("hours").over(earlier)).alias("hourly_rate"))
+    rows = counts.repartition("App").withColumns({
+        "day": F.floor(F.col("hour") / 24),
+        "hour_updates": F.sum("updates").over(in_hour),
+        "new_hour": (F.row_number().over(in_hour.orderBy("NewPrice")) == 1).cast("int"),
+    })
+    quartiles = F.percentile(F.col("NewPrice").cast("double"), [0.25, 0.5, 0.75], F.col("updates")).over(earlier)
+    known = F.sum(F.when(F.col("NewPrice").isNotNull(), F.col("updates"))).over(earlier) >= HISTORY
+    rate = F.sum("updates").over(earlier) / F.sum("new_hour").over(earlier)
+    normal = rows.withColumns({"quartiles": F.when(known, quartiles), "hourly_rate": rate}).where("new_hour = 1")
     listed = listings.groupBy("App").agg(F.max("Price").cast("double").alias("listed_price"))
-    normal = usual.select("App", "day", "quartiles").join(rates, ["App", "day"]).join(listed, "App", "left")
-    return hours.withColumn("day", day).join(normal, ["App", "day"]).drop("day")
+    return normal.select("App", "hour", "hour_updates", "quartiles", "hourly_rate").join(listed, "App", "left")
 
 
 def score_updates(updates: DataFrame, model: DataFrame) -> DataFrame:
     """Every update with its robust z-score, reasons and a ``suspicious`` flag."""
-    scored = _with_hour(updates).join(model, ["App", "hour"])
+    scored = (updates if "hour" in updates.columns else _with_hour(updates)).join(model, ["App", "hour"])
     p = F.col("NewPrice").cast("double")
     spread = F.greatest((F.col("quartiles")[2] - F.col("quartiles")[0]) / 2 * 1.4826, F.lit(SPREAD_FLOOR))
     z = F.abs(p - F.col("quartiles")[1]) / spread
@@ -89,7 +97,7 @@ def score_updates(updates: DataFrame, model: DataFrame) -> DataFrame:
 
 def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the feed, scored by what was normal for its app before that day."""
-    feed = price_updates(spark, data_dir).dropDuplicates(["seq"])
+    feed = _once_by_hour(price_updates(spark, data_dir))
     counts_path = os.path.join(run_dir(spark, "price_anomaly_model"), "counts")
     count_updates(feed).write.parquet(counts_path)
     return score_updates(feed, learn_price_model(apps(spark, data_dir), spark.read.parquet(counts_path)))

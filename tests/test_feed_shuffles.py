@@ -48,6 +48,11 @@ def test_sessions_in_batches_equal_a_plain_scan(spark):
     assert sorted(got, key=lambda r: r[:2]) == want and len(want) > 20
 
 
+def test_the_price_model_moves_the_counts_once(spark):
+    counts, listings = spark.createDataFrame([], M.COUNTS_SCHEMA), spark.createDataFrame([], APPS)
+    assert _shuffles(M.learn_price_model(listings, counts)) == 2  # the counts and the listings
+
+
 def test_only_keys_with_over_a_thousandth_of_the_rows_are_hot(spark):
     df = spark.range(9000).select(F.when(F.col("id") < 100, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 3000)).alias("k"))
     assert hot_keys(df, "k") == ["hot"]
