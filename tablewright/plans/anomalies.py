@@ -115,7 +115,7 @@ def start_anomaly_alerts(
     def write(batch: DataFrame, batch_id: int) -> None:
         count_updates(batch).write.mode("overwrite").parquet(os.path.join(counts, f"batch_id={batch_id}"))
         so_far = spark.read.schema(f"{COUNTS_SCHEMA}, batch_id long").parquet(counts).where(F.col("batch_id") <= batch_id)
-        model = learn_price_model(listings, so_far.join(batch.select("App").distinct(), "App", "left_semi"))
+        model = learn_price_model(listings, so_far.join(so_far.where(F.col("batch_id") == batch_id).select("App").distinct(), "App", "left_semi"))
         found = score_updates(batch, model).where("suspicious")
         found.write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
 
