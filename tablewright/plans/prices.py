@@ -340,13 +340,14 @@ def late_updates(feed: DataFrame, hot: list | None = None) -> DataFrame:
     Only valid updates count on either side. For each update, the largest
     ``(UpdatedTime, seq)`` among valid updates of its app that arrived earlier (by
     ``(ArrivedTime, seq)``) is found with a skew-safe running maximum, over the packed order key so that the bucket summary is a hash
-    aggregate; the update is late when that maximum exceeds its own.
+    aggregate; the update is late when that maximum exceeds its own. A repeated delivery can't
+    exceed its own copies, so only late updates have to be freed of repeats.
     """
     v = valid_updates(feed)
     key = packed_order("UpdatedTime", ID)
     bucket = hot_bucket(KEY, hot_keys(feed, KEY) if hot is None else hot, "ArrivedTime")
-    scanned = max_before_in_key(v, KEY, ARRIVAL, key, bucket, "__seen", distinct_on=ID, whole_keys=True)
-    late = scanned.where(F.col("__seen") > key)
+    scanned = max_before_in_key(v, KEY, ARRIVAL, key, bucket, "__seen", whole_keys=True)
+    late = scanned.where(F.col("__seen") > key).dropDuplicates([KEY, ID])
     return late.select(
         ID, KEY, "NewPrice", "UpdatedTime", "ArrivedTime",
         (F.unix_timestamp("ArrivedTime") - F.unix_timestamp("UpdatedTime")).cast("bigint").alias("delay_seconds"),

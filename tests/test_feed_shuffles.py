@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.sequence import hot_keys
 from tablewright.plans import anomalies as M
-from tablewright.plans.prices import replay_late_updates
+from tablewright.plans.prices import late_updates, replay_late_updates
 from tablewright.sources.tables import APPS, PRICE_UPDATES
 from tablewright.streaming import feed as S
 
@@ -68,3 +68,12 @@ def test_one_scan_gives_both_logs(spark, tmp_path):
     ]
     log = spark.read.parquet(str(tmp_path / "replayed_price_log")).orderBy("seq").collect()
     assert [(r.seq, str(r.logged_old_price), str(r.OldPrice)) for r in log] == [(1, "5.00", "5.00"), (2, "None", "1.00"), (3, "None", "2.00"), (4, "1.00", "1.00")]
+
+
+def test_only_late_updates_are_freed_of_repeats(spark):
+    rows = [(1, "a", "1.00", 0, 500), (2, "a", "2.00", 60, 0), (3, "b", "1.00", 0, 500)]
+    late = late_updates(_feed(spark, rows * 3))
+    assert [r.seq for r in late.collect()] == [1]
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Window ") :].split("Aggregate")[0]
+    assert "Relation" in below or "RDD" in below  # the scan reads the updates as they come
