@@ -9,6 +9,7 @@ from itertools import combinations
 from math import prod
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators.dependencies import column_dependencies
 from tablewright.plans import restaurant_choices as C
@@ -57,3 +58,41 @@ def test_empty_tables(spark):
     assert C.dishes_together(listings).count() == 0
     rows = column_dependencies(listings, listings.columns).collect()
     assert len(rows) == 9 and {(r.groups, r.violations) for r in rows} == {(0, 0)}
+
+
+@pytest.mark.parametrize("place_rows,frequent_rows", [(50, 20), (50, 60), (1000, 1000), (50, 0)])
+def test_dependencies_with_frequent_and_rare_values(spark, place_rows, frequent_rows):
+    rng = random.Random(11)
+    rows = [(rng.choice("xxxxy"), rng.choice([None, "", "a", "b"]), rng.randint(0, 9) ** 2, rng.randint(0, 150), str(rng.randint(0, 40))) for _ in range(400)]
+    rows += rows[:40]
+    got = column_dependencies(spark.createDataFrame(rows, "a string, b string, c int, d int, e string"), list("abcde"), place_rows, frequent_rows)
+    want = {}
+    for determinant in [d for size in (1, 2) for d in combinations(range(5), size)]:
+        for c in set(range(5)) - set(determinant):
+            groups = {}
+            for r in rows:
+                groups.setdefault(tuple(r[m] for m in determinant), Counter())[r[c]] += 1
+            want[",".join("abcde"[m] for m in determinant), "abcde"[c]] = (len(groups), sum(g.total() - max(g.values()) for g in groups.values()))
+    assert {(r.determinant, r.dependent): (r.groups, r.violations) for r in got.collect()} == want
+
+
+def test_dependencies_move_a_row_once_per_column(spark, tmp_path):
+    columns = list("abcdef")
+    spark.range(500).select(*[F.col("id").cast("string").alias(c) for c in columns]).write.parquet(str(tmp_path / "t"))
+    got = column_dependencies(spark.read.parquet(str(tmp_path / "t")), columns)
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan()
+    moved, todo = [], [plan]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+            continue
+        if node.nodeName().endswith("QueryStage"):
+            todo.append(node.plan())
+            continue
+        if node.nodeName() == "Exchange":
+            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    assert 500 <= max(moved) <= 500 * len(columns)
