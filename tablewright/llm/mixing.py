@@ -148,7 +148,8 @@ def fill_rest(queue: DataFrame) -> DataFrame:
     """Columns ``fill_source``, ``fill_hash``, ``extra``: copies added to bring each source to its target.
 
     ``queue`` has the ``copies`` taken so far. Only the number of documents of each size is
-    gathered per source, and only sizes that fit the words missing.
+    gathered per source, and only sizes that fit the words missing. The documents themselves
+    are joined by merging, as a broadcast would bring them all into the driver's memory.
     """
     short = queue.groupBy("source").agg(F.floor(F.max("target") - F.sum(F.col("size") * F.col("copies")) + 1e-6).alias("short"))
     short = short.withColumnRenamed("source", "short_source")
@@ -165,7 +166,7 @@ def fill_rest(queue: DataFrame) -> DataFrame:
     sizes = units.groupBy("source", "words").agg(F.count("*").alias("units"), F.max("short").alias("short"))
     chosen = sizes.groupBy("source").applyInPandas(choose, "own string, own_words long, take long")
     place = F.row_number().over(Window.partitionBy("source", "words").orderBy("nth", "hash"))
-    wanted = units.join(chosen, F.col("source").eqNullSafe(F.col("own")) & (F.col("words") == F.col("own_words"))).withColumn("place", place)
+    wanted = units.join(chosen.hint("merge"), F.col("source").eqNullSafe(F.col("own")) & (F.col("words") == F.col("own_words"))).withColumn("place", place)
     filled = wanted.where(F.col("place") <= F.col("take")).groupBy(F.col("source").alias("fill_source"), F.col("hash").alias("fill_hash"))
     return stored(filled.agg(F.count("*").alias("extra")), "filled")
 

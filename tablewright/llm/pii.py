@@ -129,7 +129,8 @@ def trusted_labels(texts: DataFrame) -> DataFrame:
 
     Contexts are the two or three words before a value in running text; a longer one is left
     out if its last two words are trusted. Each context and value counts once however often
-    they stand together, so a value copied many times proves no more than another.
+    they stand together, so a value copied many times proves no more than another. Contexts
+    and values grow with the corpus, so they are joined by merging and never broadcast.
     """
     graph = stored(_labelled_values(texts).unionByName(_values_in_text(texts)), "labels")
     trust = graph.withColumn("trust", F.col("known"))
@@ -137,8 +138,8 @@ def trusted_labels(texts: DataFrame) -> DataFrame:
         labels = trust.groupBy("label").agg((F.sum("trust") / (F.count("*") + DOUBT)).alias("label_trust"))
         labels = stored(labels.where("label_trust >= 0.5"), "label_trust")
         # a value is wrong only if every trusted label before it is
-        backed = graph.join(labels, "label").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("label_trust"))))).alias("backed"))
-        trust = graph.join(backed, "value", "left").withColumn("trust", F.greatest("known", F.coalesce("backed", F.lit(0.0))))
+        backed = graph.join(labels.hint("merge"), "label").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("label_trust"))))).alias("backed"))
+        trust = graph.join(backed.hint("merge"), "value", "left").withColumn("trust", F.greatest("known", F.coalesce("backed", F.lit(0.0))))
     trusted = labels.where(F.col("label_trust") >= TRUSTED).select("label")
     ending = F.substring_index("label", " ", -2)
     longer = trusted.where(ending != F.col("label")).select("label", ending.alias("ending"))

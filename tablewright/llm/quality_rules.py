@@ -119,7 +119,8 @@ def select_cutoffs(scored: DataFrame, labels: DataFrame, max_risk: float = MAX_R
     ``scored`` has ``doc_id``, ``stratum`` and ``score`` of documents that pass the base
     rules; ``labels`` has ``doc_id`` and ``quality`` (1 is good). A document with several
     labels is good only if all say so; rows without a label, or with a null id, are unused.
-    Only counts per stratum and score leave the table of labelled documents. A score is
+    Only counts per stratum and score leave the table of labelled documents, which is joined
+    by merging: to broadcast it, the driver would need a row per label in memory. A score is
     rejected when it is above the cutoff; strata without a proven cutoff are not returned.
     """
 
@@ -128,7 +129,7 @@ def select_cutoffs(scored: DataFrame, labels: DataFrame, max_risk: float = MAX_R
         return pd.Series([binomial_tail(int(k), int(n), max_risk) for k, n in zip(rejected, good)], dtype="float64")
 
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    cells = scored.join(good, "doc_id").groupBy("stratum", "score").count()
+    cells = scored.join(good.hint("merge"), "doc_id").groupBy("stratum", "score").count()
     totals = cells.groupBy("stratum").agg(F.sum("count").alias("good"), F.map_from_entries(F.collect_list(F.struct("score", "count"))).alias("by_score"))
     strata = F.count("*").over(Window.partitionBy(F.lit(0)))
     tried = totals.withColumn("strata", strata).select(

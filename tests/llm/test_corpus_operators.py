@@ -296,3 +296,23 @@ def test_near_duplicate_groups_broadcast_no_table(spark, monkeypatch):
     recorded(near_dedup.drop_near_duplicates(texts), "kept")
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_growing_tables_are_not_broadcast(spark, monkeypatch):
+    plans = {}
+
+    def recorded(df, job):
+        plans.setdefault(job, []).append(df._jdf.queryExecution().executedPlan().toString())
+        return common.stored(df, job)
+
+    for module in (quality_rules, pii, mixing):
+        monkeypatch.setattr(module, "stored", recorded)
+    # made-up texts with made-up passwords
+    rows = [(i, f"password=made{i}up{i} " + "word " * (10 + i), "en", "ab"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    quality_rules.keep_good(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    recorded(pii.trusted_labels(docs), "trusted_labels")
+    mixing.mix_documents(docs)
+    for job in ("cutoffs", "label_trust", "filled"):  # the jobs that join labels, values and documents
+        assert any("SortMergeJoin" in plan for plan in plans[job]), job
+        assert not any("BroadcastExchange" in plan for plan in plans[job]), job
